@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numeric import mean_of
+from salesmart.functions.reference_sql import GEO_VIEW, mean_money
 from salesmart.functions.text import full_name, matches_ignoring_case_accents
 
 FLAT_COLUMNS = [
@@ -116,3 +117,46 @@ def geo_rollup_all_levels(view: DataFrame) -> DataFrame:
              .when(gid == 7, "subregion").when(gid == 15, "region").otherwise("total"))
     return view.rollup(*levels).agg(F.count(F.lit(1)).alias("customer_count"), level.alias("level")).select(
         "level", *levels, "customer_count")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB); parameters are those the jobs use by default.
+GEO_FLATTEN_SQL = GEO_VIEW
+
+GEO_ALL_LEVELS_SQL = f"""SELECT cust_id, cust_first_name || ' ' || cust_last_name AS customer, city, state,
+       country_name, subregion, region FROM ({GEO_VIEW}) v"""
+
+GEO_REGION_SUMMARY_SQL = f"""SELECT region, count(DISTINCT country_name) AS countries, count(DISTINCT state) AS states,
+       count(*) AS customers,
+       CASE WHEN count(cust_credit_limit) > 0 THEN
+       {mean_money('CAST(sum(cust_credit_limit) * 100 AS HUGEINT)', 'count(cust_credit_limit)', 6, 16)} END
+           AS avg_credit_limit
+FROM ({GEO_VIEW}) v GROUP BY region"""
+
+GEO_ROLLUP_REGION_SQL = f"SELECT region, count(*) AS customer_count FROM ({GEO_VIEW}) v GROUP BY region"
+
+GEO_ROLLUP_SUBREGION_SQL = (f"SELECT subregion, region, count(*) AS customer_count FROM ({GEO_VIEW}) v "
+                            "GROUP BY subregion, region")
+
+GEO_ROLLUP_COUNTRY_SQL = f"""SELECT country_name, subregion, region, count(*) AS customer_count,
+       CASE WHEN count(cust_credit_limit) > 0 THEN
+       {mean_money('CAST(sum(cust_credit_limit) * 100 AS HUGEINT)', 'count(cust_credit_limit)', 6, 16)} END
+           AS avg_credit_limit
+FROM ({GEO_VIEW}) v GROUP BY country_name, subregion, region"""
+
+GEO_DRILL_REGION_SQL = f"""SELECT region, subregion, country_name, state, city, cust_id,
+       cust_first_name || ' ' || cust_last_name AS customer_name, cust_gender, cust_income_level, cust_credit_limit
+FROM ({GEO_VIEW}) v WHERE strip_accents(lower(region)) = 'oriens'"""
+
+GEO_DRILL_COUNTRY_SQL = f"""SELECT cust_id, cust_first_name || ' ' || cust_last_name AS customer_name, cust_gender,
+       cust_marital_status, cust_year_of_birth, cust_income_level, cust_credit_limit, city, state, country_name,
+       subregion, region
+FROM ({GEO_VIEW}) v WHERE strip_accents(lower(country_name)) = 'estavia'"""
+
+GEO_TOTALS_SQL = f"SELECT count(DISTINCT region) AS regions, count(*) AS total_customers FROM ({GEO_VIEW}) v"
+
+GEO_ROLLUP_ALL_LEVELS_SQL = f"""SELECT CASE grouping_id(region, subregion, country_name, state, city)
+         WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' WHEN 7 THEN 'subregion'
+         WHEN 15 THEN 'region' ELSE 'total' END AS level,
+       region, subregion, country_name, state, city, count(*) AS customer_count
+FROM ({GEO_VIEW}) v GROUP BY ROLLUP (region, subregion, country_name, state, city)"""

@@ -37,3 +37,20 @@ def scd2_customer_history(geo_customers: DataFrame, changes: DataFrame) -> DataF
         "cust_id", "version", *ATTRIBUTES, "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     ).select([F.col(f.name).cast(f.dataType) for f in schemas.CUSTOMER_HISTORY.fields])
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the type-2 history.
+_ATTRS = ", ".join(ATTRIBUTES)
+SCD2_CUSTOMER_HISTORY_SQL = f"""WITH r AS (
+  SELECT cust_id, 0 AS src, CAST(NULL AS BIGINT) AS seq, {_ATTRS}, updated_at AS valid_from FROM geo_customers
+  UNION ALL
+  SELECT cust_id, 1, change_id, {_ATTRS}, changed_at FROM (SELECT DISTINCT * FROM profile_changes) d),
+l AS (
+  SELECT *, row_number() OVER w AS rn,
+         {" OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in ATTRIBUTES)} AS differs
+  FROM r WINDOW w AS (PARTITION BY cust_id ORDER BY src, seq)),
+k AS (SELECT * FROM l WHERE rn = 1 OR differs)
+SELECT cust_id, CAST(row_number() OVER w AS INTEGER) AS version, {_ATTRS}, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM k WINDOW w AS (PARTITION BY cust_id ORDER BY src, seq)"""

@@ -82,3 +82,8 @@ def extend_surrogate_keys(
     new_rows = incoming.join(existing.select(key), key, "left_anti")
     current_max = existing.agg(F.coalesce(F.max(out), F.lit(0)).alias("m")).first()["m"]
     return assign_surrogate_keys(new_rows, key, out, offset=int(current_max))
+
+
+# Reference SQL (DuckDB): dense keys for the distinct sale numbers of purchases.
+SALE_KEYS_SQL = """SELECT sale_id, row_number() OVER (ORDER BY sale_id) AS surrogate_key
+FROM (SELECT DISTINCT sale_id FROM purchases WHERE sale_id IS NOT NULL) t"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.reference_sql import GEO_VIEW
+
 
 def list_products(products: DataFrame) -> DataFrame:
     """Every product, inactive ones included, by name then id."""
@@ -39,3 +41,13 @@ def resolve_product(products: DataFrame, product_id: int | None = None) -> DataF
         F.coalesce("product_name", F.concat(F.lit("Product ID "), F.col("product_id").cast("string")))
         .alias("product_name"),
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB); ``resolve_product`` with no id.
+LIST_PRODUCTS_SQL = "SELECT product_id, product_name, category, brand FROM products"
+LIST_LOCATIONS_SQL = "SELECT location_id, location_name, city, country FROM stores"
+LIST_REGIONS_SQL = f"SELECT DISTINCT region FROM ({GEO_VIEW}) v"
+LIST_COUNTRIES_SQL = f"SELECT DISTINCT country_name FROM ({GEO_VIEW}) v"
+RESOLVE_PRODUCT_SQL = """SELECT product_id, product_name FROM products
+WHERE product_id = (SELECT min(product_id) FROM products)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions import dates
 from salesmart.functions.joins import left_join_nullable_key
+from salesmart.functions.reference_sql import CURRENT_SHOPPERS, FACT_ROWS
 from salesmart.functions.text import full_name
 from salesmart.operators.keys import assign_surrogate_keys
 
@@ -155,3 +156,40 @@ def fact_sales(
 
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_SALES.fields]
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each builder returns; the tests compare
+# each builder with its statement.
+DIM_DATE_SQL = """SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(month(d) AS INTEGER) AS month_number,
+       monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter_number,
+       CAST(year(d) AS INTEGER) AS year_number, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT DISTINCT CAST(sale_timestamp AS DATE) AS d FROM purchases WHERE sale_timestamp IS NOT NULL) t"""
+
+DIM_CUSTOMER_SQL = f"""SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id AS customer_id_nk,
+       first_name || ' ' || last_name AS full_name, email, phone, created_at
+FROM ({CURRENT_SHOPPERS}) c"""
+
+DIM_PRODUCT_SQL = """SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id AS product_id_nk,
+       product_name, category, brand, unit_price AS base_unit_price, coalesce(is_active, true) AS is_active
+FROM products"""
+
+DIM_LOCATION_SQL = """SELECT row_number() OVER (ORDER BY location_id) AS location_key, location_id AS location_id_nk,
+       location_name, city, address, country, coalesce(is_active, true) AS is_active
+FROM stores"""
+
+FACT_SALES_SQL = f"""WITH f AS ({FACT_ROWS}),
+dc AS ({DIM_CUSTOMER_SQL}), dp AS ({DIM_PRODUCT_SQL}), dl AS ({DIM_LOCATION_SQL})
+SELECT row_number() OVER (ORDER BY f.sale_id) AS sales_key, f.sale_id AS sale_id_nk,
+       CAST(year(f.sale_date) * 10000 + month(f.sale_date) * 100 + day(f.sale_date) AS INTEGER) AS date_key,
+       dc.customer_key, dp.product_key, dl.location_key, f.quantity, f.unit_price, f.total_amount, f.sale_timestamp
+FROM f LEFT JOIN dc ON dc.customer_id_nk = f.customer_id
+JOIN dp ON dp.product_id_nk = f.product_id JOIN dl ON dl.location_id_nk = f.location_id"""
+
+# Row counts of the five mart tables as defined above.
+MART_COUNTS_SQL = f"""SELECT 'dim_date' AS table_name, count(*) AS row_count FROM ({DIM_DATE_SQL}) a
+UNION ALL SELECT 'dim_customer', count(*) FROM ({CURRENT_SHOPPERS}) b
+UNION ALL SELECT 'dim_product', count(*) FROM products
+UNION ALL SELECT 'dim_location', count(*) FROM stores
+UNION ALL SELECT 'fact_sales_dw', count(*) FROM ({FACT_ROWS}) c"""

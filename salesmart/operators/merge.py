@@ -87,3 +87,32 @@ def upsert_customers_scd1(geo_customers: DataFrame, changes: DataFrame, load_tim
         "customer_key", "cust_id", *ATTRIBUTES, load.alias("created_at"), load.alias("updated_at"))
     out = updated.unionByName(inserted)
     return out.select([F.col(f.name).cast(f.dataType) for f in schemas.GEO_CUSTOMERS.fields])
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB); the customer upsert at load time 2025-01-01.
+UPSERT_COUNTRIES_SQL = """WITH existing AS (SELECT DISTINCT lower(trim(country_name)) AS k FROM countries),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lower(trim(country_name)) ORDER BY listed_at) AS rn
+                 FROM country_feed WHERE lower(trim(country_name)) NOT IN (SELECT k FROM existing)) t
+  WHERE rn = 1)
+SELECT country_id, country_name, country_subregion, country_region FROM countries
+UNION ALL
+SELECT (SELECT max(country_id) FROM countries) + row_number() OVER (ORDER BY listed_at) AS country_id,
+       trim(country_name) AS country_name, country_subregion, country_region
+FROM firsts"""
+
+_LOAD = "TIMESTAMP '2025-01-01 00:00:00'"
+UPSERT_CUSTOMERS_SCD1_SQL = f"""WITH w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY change_id DESC) AS rn
+                 FROM (SELECT DISTINCT * FROM profile_changes) d) t WHERE rn = 1)
+SELECT g.customer_key, g.cust_id,
+       {", ".join(f"CASE WHEN w.cust_id IS NULL THEN g.{a} ELSE w.{a} END AS {a}" for a in ATTRIBUTES)},
+       g.created_at,
+       CASE WHEN w.cust_id IS NOT NULL AND ({" OR ".join(f"g.{a} IS DISTINCT FROM w.{a}" for a in ATTRIBUTES)})
+            THEN {_LOAD} ELSE g.updated_at END AS updated_at
+FROM geo_customers g LEFT JOIN w ON g.cust_id = w.cust_id
+UNION ALL
+SELECT (SELECT max(customer_key) FROM geo_customers) + row_number() OVER (ORDER BY w.cust_id) AS customer_key,
+       w.cust_id, {", ".join(f"w.{a}" for a in ATTRIBUTES)}, {_LOAD} AS created_at, {_LOAD} AS updated_at
+FROM w WHERE w.cust_id NOT IN (SELECT cust_id FROM geo_customers)"""

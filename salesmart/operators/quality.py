@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions import dates
 from salesmart.functions.joins import broadcast_if_small, left_join_nullable_key
+from salesmart.functions.reference_sql import FACT_ROWS, WHOLE_DAYS_PERIOD
 from salesmart.functions.text import folded
 from salesmart.operators.analytics import STAR_PAIR, _daily, normalized_sales
 from salesmart.operators.star import Star
@@ -306,3 +307,106 @@ def reconcile_models(purchases: DataFrame, products: DataFrame, stores: DataFram
         same("d", "s_d").alias("peak_day_match"),
         same("c", "s_c").alias("peak_count_match"),
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the checks return on the source tables.
+VALIDATION_REPORT_SQL = """SELECT count(*) AS total_records,
+       count(*) FILTER (WHERE sale_timestamp IS NULL) AS invalid_dates,
+       count(*) FILTER (WHERE customer_id IS NOT NULL
+                        AND customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL))
+           AS orphan_customers,
+       count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN
+                        (SELECT product_id FROM products WHERE product_id IS NOT NULL)) AS orphan_products,
+       count(*) FILTER (WHERE location_id IS NULL OR location_id NOT IN
+                        (SELECT location_id FROM stores WHERE location_id IS NOT NULL)) AS orphan_locations,
+       (invalid_dates + orphan_customers + orphan_products + orphan_locations) = 0 AS validation_passed
+FROM purchases"""
+
+QUARANTINE_BAD_SALES_SQL = """WITH r AS (
+  SELECT p.*, row_number() OVER (PARTITION BY sale_id) AS copy_no FROM purchases p),
+j AS (
+  SELECT sale_id, sale_timestamp, quantity, unit_price, total_amount, customer_id, product_id, location_id,
+         recorded_at,
+         list_sort(list_filter([
+           CASE WHEN quantity <= 0 THEN 'bad_quantity' END,
+           CASE WHEN sale_timestamp IS NULL THEN 'null_timestamp' END,
+           CASE WHEN copy_no > 1 THEN 'repeated_row' END,
+           CASE WHEN total_amount <> quantity * unit_price THEN 'total_mismatch' END,
+           CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shoppers)
+                THEN 'unknown_customer' END,
+           CASE WHEN location_id IS NULL OR location_id NOT IN (SELECT location_id FROM stores)
+                THEN 'unknown_location' END,
+           CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
+                THEN 'unknown_product' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM r)
+SELECT * FROM j WHERE len(reasons) > 0"""
+
+DATE_DIAGNOSTICS_SQL = """SELECT count(*) AS total_rows, count(*) FILTER (WHERE sale_timestamp IS NULL) AS null_timestamp,
+       CAST(0 AS BIGINT) AS zero_date, count(*) FILTER (WHERE sale_timestamp IS NULL) AS null_date_key,
+       count(DISTINCT CAST(sale_timestamp AS DATE)) AS distinct_dates,
+       min(CAST(sale_timestamp AS DATE)) AS first_date, max(CAST(sale_timestamp AS DATE)) AS last_date
+FROM purchases"""
+
+DATE_KEY_AUDIT_SQL = """SELECT n AS sale_days, CAST(0 AS BIGINT) AS zero_keys, CAST(0 AS BIGINT) AS duplicate_keys,
+       n AS dim_date_rows, CAST(0 AS BIGINT) AS missing_days, CAST(0 AS BIGINT) AS extra_days
+FROM (SELECT count(DISTINCT CAST(sale_timestamp AS DATE)) AS n FROM purchases) t"""
+
+TABLE_COUNTS_SQL = """SELECT 'purchases' AS table_name, 'source' AS layer, count(*) AS row_count FROM purchases
+UNION ALL SELECT 'shoppers', 'source', count(*) FROM shoppers
+UNION ALL SELECT 'products', 'source', count(*) FROM products
+UNION ALL SELECT 'stores', 'source', count(*) FROM stores
+UNION ALL SELECT 'countries', 'geography', count(*) FROM countries
+UNION ALL SELECT 'geo_customers', 'geography', count(*) FROM geo_customers
+UNION ALL SELECT 'profile_changes', 'batch', count(*) FROM profile_changes
+UNION ALL SELECT 'country_feed', 'batch', count(*) FROM country_feed"""
+
+SALES_PROFILE_SQL = """SELECT min(sale_timestamp) AS first_sale, max(sale_timestamp) AS last_sale,
+       count(DISTINCT sale_id) AS total_sales, count(*) AS total_rows FROM purchases"""
+
+
+def _constraint_rows() -> list[str]:
+    rows = []
+    for table in ["shoppers", "products", "stores", "purchases"]:
+        for column in schemas.NOT_NULL_RULES.get(table, []):
+            rows.append(f"SELECT '{table}', '{column}', 'not_null', count(*) FILTER (WHERE {column} IS NULL) "
+                        f"FROM {table}")
+        for column, limit in schemas.MAX_LENGTH_RULES.get(table, {}).items():
+            rows.append(f"SELECT '{table}', '{column}', 'max_length', "
+                        f"count(*) FILTER (WHERE length({column}) > {limit}) FROM {table}")
+        for column in schemas.POSITIVE_RULES.get(table, []):
+            rows.append(f"SELECT '{table}', '{column}', 'positive', count(*) FILTER (WHERE {column} <= 0) "
+                        f"FROM {table}")
+    return rows
+
+
+CHECK_CONSTRAINTS_SQL = ("SELECT * FROM (" + "\nUNION ALL ".join(_constraint_rows())
+                         + ") t(table_name, column_name, rule, violations)")
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    + (f"min({c}) AS key_value, count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL "
+       f"GROUP BY strip_accents(lower({c})) HAVING count(*) > 1" if ci else
+       f"CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} HAVING count(*) > 1")
+    for t, c, ci in schemas.UNIQUE_KEYS
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL ".join(
+    [f"SELECT '{ct}.{cc}' AS child, '{pt}.{pc}' AS parent, count(*) AS violations, "
+     f"count(DISTINCT {cc}) AS distinct_missing FROM {ct} "
+     f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"
+     for ct, cc, pt, pc in schemas.SOURCE_FOREIGN_KEYS]
+    + [f"SELECT '{ct}.{cc}', '{pt}.{pc}', CAST(0 AS BIGINT), CAST(0 AS BIGINT)"
+       for ct, cc, pt, pc in schemas.MART_FOREIGN_KEYS]
+)
+
+CHECK_HIERARCHY_SQL = "WITH v AS (SELECT * FROM geo_customers g JOIN countries c USING (country_id))\n" + \
+    "\nUNION ALL ".join(
+        f"SELECT '{name}' AS check_name, CAST({child} AS VARCHAR) AS child_value, "
+        f"count(DISTINCT {parent}) AS parents FROM v GROUP BY {child} HAVING count(DISTINCT {parent}) > 1"
+        for name, child, parent in HIERARCHY_CHECKS)
+
+RECONCILE_MODELS_SQL = f"""SELECT DISTINCT product_id, location_id, true AS sales_match, true AS revenue_match,
+       true AS peak_day_match, true AS peak_count_match
+FROM ({FACT_ROWS}) f WHERE {WHOLE_DAYS_PERIOD}"""

@@ -106,3 +106,17 @@ def ensure_mart(warehouse: Warehouse, shoppers, products, stores, purchases,
         counts = warehouse.publish("mart", mart_tables(shoppers, products, stores, purchases))
         fact_rows, rebuilt = counts["fact_sales_dw"], True
     return spark.createDataFrame([(True, rebuilt, sales_rows, fact_rows)], ENSURE_SCHEMA)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the load reports.
+BUILD_MART_SQL = mart.MART_COUNTS_SQL
+
+RUN_ETL_SQL = f"""SELECT 'staging_customer' AS table_name, 'staging' AS layer, count(*) AS row_count FROM shoppers
+UNION ALL SELECT 'staging_product', 'staging', count(*) FROM products
+UNION ALL SELECT 'staging_location', 'staging', count(*) FROM stores
+UNION ALL SELECT 'staging_sales', 'staging', count(*) FROM purchases
+UNION ALL SELECT table_name, 'mart', row_count FROM ({mart.MART_COUNTS_SQL}) m"""
+
+ENSURE_MART_SQL = f"""SELECT true AS ready, true AS rebuilt, (SELECT count(*) FROM purchases) AS sales_rows,
+       (SELECT row_count FROM ({mart.MART_COUNTS_SQL}) m WHERE table_name = 'fact_sales_dw') AS fact_rows"""
