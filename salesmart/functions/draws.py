@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def draw(seed: int, stream: str, row_id: Column) -> Column:
     """A non-negative 63-bit integer drawn for ``row_id`` from stream ``stream``."""
-    return F.xxhash64(F.lit(int(seed)), F.lit(stream), row_id) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(int(seed)), F.lit(stream), row_id).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def uniform_int(seed: int, stream: str, row_id: Column, n: Column | int) -> Column:

@@ -366,4 +366,99 @@ def scd2_customer_history(spark, source_dir, output: str | None = None):
 
 
 
+# ------------------------------------------------------------- streaming
+def _stream_target(spark, purpose: str) -> tuple[str, str]:
+    root = config.scratch_path(spark, purpose)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def incremental_fact_load(spark, source_dir, pattern="purchases.parquet", files_per_trigger=None,
+                          target: str | None = None, checkpoint: str | None = None):
+    """Stream the purchases files of ``source_dir`` into a fact table; return
+    the fact once everything that has arrived is loaded."""
+    from salesmart.streaming import common, fact_load
+
+    t = tables(spark, source_dir)
+    default_target, default_checkpoint = _stream_target(spark, "fact_stream")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    dims = {"dim_customer": mart.dim_customer(t.shoppers), "dim_product": mart.dim_product(t.products),
+            "dim_location": mart.dim_location(t.stores)}
+    for name, df in dims.items():
+        write_counted(df, f"{target}/{name}", mode="overwrite")
+    written = {name: spark.read.parquet(f"{target}/{name}") for name in dims}
+    stream = common.purchases_stream(spark, source_dir, pattern, files_per_trigger)
+    query = fact_load.start_fact_load(stream, target, checkpoint, written["dim_customer"],
+                                      written["dim_product"], written["dim_location"])
+    query.awaitTermination()
+    return fact_load.loaded_fact(spark, target)
+
+
+def streaming_daily_sales(spark, source_dir, pattern="purchases.parquet", files_per_trigger=None,
+                          target: str | None = None, checkpoint: str | None = None):
+    """Stream the purchases files of ``source_dir`` into running daily sales
+    per store; return the table once everything that has arrived is applied."""
+    from salesmart.streaming import common, daily_sales
+
+    t = tables(spark, source_dir)
+    default_target, default_checkpoint = _stream_target(spark, "daily_stream")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    stream = common.purchases_stream(spark, source_dir, pattern, files_per_trigger)
+    query = daily_sales.start_daily_sales(stream, t.stores, target, checkpoint)
+    query.awaitTermination()
+    return daily_sales.daily_sales_table(spark, target)
+
+
+# ------------------------------------------------------------ generation
+def _registered_customers(spark, source_dir) -> int:
+    return tables(spark, source_dir).shoppers.select("customer_id").distinct().count()
+
+
+def generate_customers(spark, source_dir, n=None, seed=7, load_time=DEFAULT_LOAD_TIME):
+    """Synthetic customers; by default as many as the data set registers."""
+    from salesmart.operators import generate
+
+    count = n if n is not None else _registered_customers(spark, source_dir)
+    return generate.generate_customers(spark, count, seed, load_time)
+
+
+def generate_sales(spark, source_dir, n=None, seed=7, as_of=DEFAULT_LOAD_TIME):
+    """Synthetic sales over the data set's customers and catalogue; by
+    default ten per registered customer."""
+    from salesmart.operators import generate
+
+    t = tables(spark, source_dir)
+    count = n if n is not None else 10 * _registered_customers(spark, source_dir)
+    return generate.generate_sales(t.shoppers, t.products, t.stores, count, seed, as_of)
+
+
+def load_sample_data(spark, source_dir, n_customers=None, n_sales=None, seed=7, as_of=DEFAULT_LOAD_TIME,
+                     warehouse: Warehouse | None = None):
+    """A demo data set over the catalogue of ``source_dir``; by default as
+    many customers as it registers and ten sales each."""
+    t = tables(spark, source_dir)
+    customers = n_customers if n_customers is not None else _registered_customers(spark, source_dir)
+    sales = n_sales if n_sales is not None else 10 * customers
+    wh = warehouse or fresh_warehouse(spark, "sample")
+    return pipeline.load_sample_data(wh, t.products, t.stores, customers, sales, seed, as_of)
+
+
+# ------------------------------------------------------------------- SQL
+DEFAULT_STATEMENT = """SELECT p.category, count(*) AS purchase_rows, sum(s.total_amount) AS revenue
+FROM purchases s JOIN products p ON p.product_id = s.product_id
+WHERE s.sale_timestamp >= :since
+GROUP BY p.category"""
+
+
+def run_sql(spark, source_dir, statement=DEFAULT_STATEMENT, args=None, prefix=""):
+    """A caller-written statement over the data set's tables, registered as
+    temporary views under their names (optionally prefixed)."""
+    from salesmart.sources.storage import run_sql as run
+
+    t = tables(spark, source_dir)
+    names = ["purchases", "shoppers", "products", "stores", "countries", "country_feed",
+             "geo_customers", "profile_changes"]
+    bound = args if args is not None else {"since": dt.datetime(2024, 1, 1)}
+    return run(spark, {n: t.table(n) for n in names}, statement, bound, prefix)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

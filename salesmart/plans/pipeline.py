@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from salesmart.operators import mart, quality, staging
 from salesmart.operators.star import Star
-from salesmart.plans.warehouse import Warehouse
+from salesmart.plans.warehouse import Warehouse, stored_schema
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 LAYER_COUNT_SCHEMA = StructType([
@@ -120,3 +120,32 @@ UNION ALL SELECT table_name, 'mart', row_count FROM ({mart.MART_COUNTS_SQL}) m""
 
 ENSURE_MART_SQL = f"""SELECT true AS ready, true AS rebuilt, (SELECT count(*) FROM purchases) AS sales_rows,
        (SELECT row_count FROM ({mart.MART_COUNTS_SQL}) m WHERE table_name = 'fact_sales_dw') AS fact_rows"""
+
+
+def load_sample_data(warehouse: Warehouse, products: DataFrame, stores: DataFrame, n_customers: int = 100,
+                     n_sales: int = 1000, seed: int = 0, as_of: dt.datetime | None = None) -> DataFrame:
+    """A complete demo data set in one job: empty the source tables and the
+    mart, load the catalogue, generate customers and sales over them, build
+    the mart and report the rows of every table."""
+    from salesmart import schemas
+    from salesmart.operators import generate
+
+    spark = warehouse.spark
+    as_of = as_of or dt.datetime(2025, 1, 1)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.SAMPLE_TABLES.items()}
+    warehouse.publish("sample", empty)
+    warehouse.publish("mart", {name: spark.createDataFrame([], stored_schema(name)) for name in MART_ORDER})
+
+    def conform(df: DataFrame, schema) -> DataFrame:
+        return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    source_counts = warehouse.publish("sample", {
+        "product": conform(products, schemas.PRODUCTS),
+        "location": conform(stores, schemas.STORES),
+        "customer": generate.generate_customers(spark, n_customers, seed, as_of),
+        "sales": lambda w: generate.generate_sales(w["customer"], w["product"], w["location"], n_sales, seed, as_of),
+    })
+    sample = {name: warehouse.table("sample", name) for name in schemas.SAMPLE_TABLES}
+    mart_counts = warehouse.publish(
+        "mart", mart_tables(sample["customer"], sample["product"], sample["location"], sample["sales"]))
+    return _counts_frame(spark, {**source_counts, **mart_counts})

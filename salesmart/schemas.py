@@ -195,6 +195,9 @@ FACT_SALES = _schema(
 # The fact is stored partitioned by calendar month (yyyymm) so date ranges prune.
 FACT_PARTITION = "sale_month"
 
+# The demo data set's sales: purchases without the arrival time.
+SALES = StructType([f for f in PURCHASES.fields if f.name != "recorded_at"])
+
 QUARANTINE = StructType(
     PURCHASES.fields + [StructField("reasons", ArrayType(StringType(), False), True)]
 )
@@ -220,8 +223,12 @@ MART_TABLES = {
     "dim_location": DIM_LOCATION,
     "fact_sales_dw": FACT_SALES,
 }
+# Tables of the demo data set (``load_sample_data``), named as the
+# transactional system names them.
+SAMPLE_TABLES = {"customer": SHOPPERS, "product": PRODUCTS, "location": STORES, "sales": SALES}
 ALL_TABLES = {
     **SOURCE_TABLES,
+    **SAMPLE_TABLES,
     **GEOGRAPHY_TABLES,
     **BATCH_TABLES,
     **STAGING_TABLES,
