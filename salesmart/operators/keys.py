@@ -32,15 +32,18 @@ def assign_surrogate_keys(
     out: str = "surrogate_key",
     offset: int = 0,
     ranges: int | None = None,
+    large: bool = False,
 ) -> DataFrame:
     """One row per distinct ``key`` (the first copy of repeated rows) with
     ``out`` = ``offset`` + its 1-based position in ascending ``key`` order.
 
-    NULL keys are dropped: a NULL has no place in the order. Large inputs are
-    checkpointed to the session's checkpoint folder as part of the call.
+    NULL keys are dropped: a NULL has no place in the order. Inputs of more
+    than ``SINGLE_TASK_MAX_ROWS`` rows, or any input when ``large`` is set
+    (which skips the size check), are checkpointed to the session's
+    checkpoint folder as part of the call.
     """
     df = df.filter(F.col(key).isNotNull())
-    if fits_in_broadcast(df, SINGLE_TASK_MAX_ROWS):
+    if not large and fits_in_broadcast(df, SINGLE_TASK_MAX_ROWS):
         # Bounded input: a single ordered window is cheaper than a checkpoint.
         order = Window.orderBy(key)
         return df.dropDuplicates([key]).withColumn(

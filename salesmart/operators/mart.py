@@ -137,7 +137,7 @@ def fact_sales(
     with_customer = left_join_nullable_key(
         loadable_sales(purchases, dim_product, dim_location), customers, "customer_id"
     )
-    keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key")
+    keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key", large=True)
     fact = keyed.select(
         "sales_key",
         F.col("sale_id").alias("sale_id_nk"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions import dates
-from salesmart.functions.joins import broadcast_if_small, left_join_nullable_key
+from salesmart.functions.joins import left_join_nullable_key
 from salesmart.functions.reference_sql import FACT_ROWS, WHOLE_DAYS_PERIOD
 from salesmart.functions.text import folded
 from salesmart.operators.analytics import STAR_PAIR, _daily, normalized_sales
@@ -76,7 +76,9 @@ def quarantine_bad_sales(purchases: DataFrame, shoppers: DataFrame, products: Da
         .select("sale_id", "_first")
     )
     flagged = _with_lookups(rows, shoppers, products, stores)
-    flagged = left_join_nullable_key(flagged, broadcast_if_small(copies), "sale_id")
+    # The copy groups are few; adaptive execution sees their real size after
+    # the aggregate and broadcasts them when they fit, else sort-merges.
+    flagged = left_join_nullable_key(flagged, copies, "sale_id")
     checks = {
         "bad_quantity": F.coalesce(F.col("quantity") <= 0, F.lit(False)),
         "null_timestamp": F.col("sale_timestamp").isNull(),

@@ -4,7 +4,7 @@ import pytest
 
 from salesmart.operators import analytics
 from salesmart.plans import jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
     ("sales_summary", analytics.SALES_SUMMARY_SQL),
@@ -27,6 +27,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sql, sf001)
+def test_matches_reference_sql(spark, scale, name, sql):
+    folder = data_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), sql, folder)
