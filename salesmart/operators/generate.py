@@ -41,7 +41,8 @@ def _pick(values: list[str], index) -> F.Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
 
 
-def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.datetime) -> DataFrame:
+def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.datetime,
+                       partitions: int | None = None) -> DataFrame:
     """``n`` customers with ids 1..n, names from fixed lists, unique e-mail
     addresses (the id is part of the address) and phones of at most 20
     characters."""
@@ -53,7 +54,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.dat
         "+1-555-%03d-%04d",
         uniform_int(seed, "phone_a", row_id, 1000), uniform_int(seed, "phone_b", row_id, 10000))
     load = F.lit(load_time).cast("timestamp_ntz")
-    rows = spark.range(1, int(n) + 1).select(
+    rows = spark.range(1, int(n) + 1, numPartitions=partitions).select(
         row_id.alias("customer_id"),
         first.alias("first_name"),
         last.alias("last_name"),
@@ -73,7 +74,7 @@ def _indexed(df: DataFrame, key: str, *extra: str) -> tuple[DataFrame, int]:
 
 
 def generate_sales(shoppers: DataFrame, products: DataFrame, stores: DataFrame, n: int, seed: int,
-                   as_of: dt.datetime) -> DataFrame:
+                   as_of: dt.datetime, partitions: int | None = None) -> DataFrame:
     """``n`` sales with ids 1..n over the given customers, products and stores.
 
     Customer, product and store are each uniform over the distinct ids; the
@@ -97,7 +98,7 @@ def generate_sales(shoppers: DataFrame, products: DataFrame, stores: DataFrame,
         uniform_int(seed, "hour", row_id, 24).cast("int"),
         uniform_int(seed, "minute", row_id, 60).cast("int"), F.lit(0))
     factor = ((F.lit(8000) + uniform_int(seed, "discount", row_id, 2001)) / F.lit(10000)).cast("decimal(5,4)")
-    draws = spark.range(1, int(n) + 1).select(
+    draws = spark.range(1, int(n) + 1, numPartitions=partitions).select(
         row_id.alias("sale_id"),
         ts.alias("sale_timestamp"),
         weighted_choice(seed, "quantity", row_id, QUANTITY_WEIGHTS).cast("int").alias("quantity"),

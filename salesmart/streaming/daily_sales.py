@@ -81,3 +81,11 @@ def daily_sales_table(spark: SparkSession, target: str) -> DataFrame:
         F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         F.sum("daily_revenue").cast("decimal(22,2)").alias("daily_revenue"),
     ).select(*DAILY_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final daily table once every row is read.
+STREAMING_DAILY_SALES_SQL = """SELECT location_id, CAST(sale_timestamp AS DATE) AS sale_date, count(*) AS number_of_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(total_amount) AS DECIMAL(22,2)) AS daily_revenue
+FROM (SELECT DISTINCT * FROM purchases
+      WHERE sale_timestamp IS NOT NULL AND location_id IN (SELECT location_id FROM stores)) s
+GROUP BY location_id, CAST(sale_timestamp AS DATE)"""
