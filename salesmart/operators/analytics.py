@@ -522,6 +522,10 @@ DAILY_SALES_SQL = f"""WITH s AS (SELECT * FROM ({KNOWN_SALES}) k WHERE {NORMALIZ
 d AS ({_DAILY})
 {_DAILY_SELECT}"""
 
+DAILY_SALES_STAR_SQL = f"""WITH s AS (SELECT * FROM ({FACT_ROWS}) f WHERE {WHOLE_DAYS_PERIOD}),
+d AS ({_DAILY})
+{_DAILY_SELECT}"""
+
 _PEAK = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, location_id
            ORDER BY number_of_sales DESC, daily_revenue DESC, sale_date) AS rk FROM daily) x WHERE rk = 1"""
 

@@ -350,6 +350,10 @@ DATE_DIAGNOSTICS_SQL = """SELECT count(*) AS total_rows, count(*) FILTER (WHERE
        min(CAST(sale_timestamp AS DATE)) AS first_date, max(CAST(sale_timestamp AS DATE)) AS last_date
 FROM purchases"""
 
+EARLY_SALE_DATES_SQL = """SELECT d AS sale_date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key
+FROM (SELECT DISTINCT CAST(sale_timestamp AS DATE) AS d FROM purchases WHERE sale_timestamp IS NOT NULL) t
+ORDER BY d LIMIT 20"""
+
 DATE_KEY_AUDIT_SQL = """SELECT n AS sale_days, CAST(0 AS BIGINT) AS zero_keys, CAST(0 AS BIGINT) AS duplicate_keys,
        n AS dim_date_rows, CAST(0 AS BIGINT) AS missing_days, CAST(0 AS BIGINT) AS extra_days
 FROM (SELECT count(DISTINCT CAST(sale_timestamp AS DATE)) AS n FROM purchases) t"""

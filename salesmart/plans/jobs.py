@@ -134,6 +134,10 @@ def daily_stats_star(spark, source_dir, start=None, end=None, product_id=None, l
     return analytics.daily_stats_star(star_for(spark, source_dir), start, end, product_id, location_id)
 
 
+def daily_sales_star(spark, source_dir, start=None, end=None, product_id=None, location_id=None):
+    return analytics.daily_sales_star(star_for(spark, source_dir), start, end, product_id, location_id)
+
+
 def pair_report(spark, source_dir, start=None, end=None, product_id=None, location_id=None):
     return analytics.pair_report(star_for(spark, source_dir), start, end, product_id, location_id)
 

@@ -10,6 +10,7 @@ CASES = [
     ("sales_summary", analytics.SALES_SUMMARY_SQL),
     ("sales_summary_star", analytics.SALES_SUMMARY_STAR_SQL),
     ("daily_sales", analytics.DAILY_SALES_SQL),
+    ("daily_sales_star", analytics.DAILY_SALES_STAR_SQL),
     ("peak_day", analytics.PEAK_DAY_SQL),
     ("peak_day_star", analytics.PEAK_DAY_STAR_SQL),
     ("daily_stats", analytics.DAILY_STATS_SQL),

@@ -21,6 +21,7 @@ CASES = [
     ("quarantine_bad_sales", quality.QUARANTINE_BAD_SALES_SQL),
     ("date_diagnostics", quality.DATE_DIAGNOSTICS_SQL),
     ("date_key_audit", quality.DATE_KEY_AUDIT_SQL),
+    ("early_sale_dates", quality.EARLY_SALE_DATES_SQL),
     ("table_counts", quality.TABLE_COUNTS_SQL),
     ("sales_profile", quality.SALES_PROFILE_SQL),
     ("check_constraints", quality.CHECK_CONSTRAINTS_SQL),
