@@ -35,9 +35,11 @@ def known_sales(purchases: DataFrame, products: DataFrame, stores: DataFrame,
     copies and count once.
 
     The catalogue semi-joins run first (broadcast when the planner's size
-    statistics allow), then one hash shuffle on ``sale_id`` removes copies.
-    ``sale_id`` is close to unique, so that shuffle is even whatever the skew
-    of products or stores.
+    statistics allow), then one hash shuffle removes copies. Copies are
+    identical rows, so a ``distinct`` over just the needed columns removes
+    them and the shuffle carries nothing else; the rows include ``sale_id``,
+    which is close to unique, so the shuffle is even whatever the skew of
+    products or stores.
     """
     cols = columns or SALE_COLUMNS
     rows = (
@@ -45,7 +47,7 @@ def known_sales(purchases: DataFrame, products: DataFrame, stores: DataFrame,
         .join(products.select("product_id"), "product_id", "left_semi")
         .join(stores.select("location_id"), "location_id", "left_semi")
     )
-    return rows.dropDuplicates(["sale_id"])
+    return rows.distinct()
 
 
 def normalized_sales(purchases: DataFrame, products: DataFrame, stores: DataFrame,
@@ -451,7 +453,7 @@ def approx_distinct_buyers(purchases, stores, rsd: float = 0.01) -> DataFrame:
         purchases.filter(F.col("sale_timestamp").isNotNull() & F.col("customer_id").isNotNull())
         .select("sale_id", "sale_timestamp", "customer_id", "location_id")
         .join(stores.select("location_id"), "location_id", "left_semi")
-        .dropDuplicates(["sale_id"])
+        .distinct()
     )
     agg = rows.groupBy(
         "location_id",
@@ -474,7 +476,7 @@ def sale_amount_quantiles(purchases, products, accuracy: int = 10_000) -> DataFr
         purchases.filter(F.col("sale_timestamp").isNotNull())
         .select("sale_id", "sale_timestamp", "total_amount", "product_id")
         .join(products.select("product_id"), "product_id", "left_semi")
-        .dropDuplicates(["sale_id"])
+        .distinct()
         .join(products.select("product_id", "category"), "product_id")
     )
     q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75, 0.9, 0.99], accuracy)

@@ -150,8 +150,13 @@ def fact_sales(
         "total_amount",
         "sale_timestamp",
     )
-    return _conform(fact, schemas.FACT_SALES).withColumn(
-        schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp"))
+    # Within each task, rows go out month by month (the storage partitions)
+    # and, inside a month, by product and store, so the Parquet row groups of
+    # a month hold narrow product and store ranges that readers can skip.
+    return (
+        _conform(fact, schemas.FACT_SALES)
+        .withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
+        .sortWithinPartitions(schemas.FACT_PARTITION, "product_key", "location_key", "sale_id_nk")
     )
 
 

@@ -23,11 +23,14 @@ class Star:
     dim_location: DataFrame
 
     @classmethod
-    def from_warehouse(cls, warehouse, layer: str = "mart") -> "Star":
-        row = warehouse.current(layer)
-        if row is None:
-            raise LookupError(f"no committed {layer} in {warehouse.root}")
-        v = row["version"]
+    def from_warehouse(cls, warehouse, layer: str = "mart", version: str | None = None) -> "Star":
+        """The newest committed star of ``warehouse`` (or the given version)."""
+        if version is None:
+            row = warehouse.current(layer)
+            if row is None:
+                raise LookupError(f"no committed {layer} in {warehouse.root}")
+            version = row["version"]
+        v = version
         return cls(
             fact=warehouse.table(layer, "fact_sales_dw", v),
             dim_date=warehouse.table(layer, "dim_date", v),
@@ -47,13 +50,24 @@ class Star:
         start_d, end_d = dates.check_period(start, end)
         fact = self.fact.filter(dates.fact_in_period(start_d, end_d))
         if product_id is not None:
-            keys = self.dim_product.filter(F.col("product_id_nk") == F.lit(product_id))
-            fact = fact.join(keys.select("product_key"), "product_key", "left_semi")
+            fact = fact.filter(F.col("product_key").isin(
+                self.surrogate_keys(self.dim_product, "product_id_nk", "product_key", product_id)))
         if location_id is not None:
-            keys = self.dim_location.filter(F.col("location_id_nk") == F.lit(location_id))
-            fact = fact.join(keys.select("location_key"), "location_key", "left_semi")
+            fact = fact.filter(F.col("location_key").isin(
+                self.surrogate_keys(self.dim_location, "location_id_nk", "location_key", location_id)))
         return fact
 
+    @staticmethod
+    def surrogate_keys(dim: DataFrame, natural: str, surrogate: str, value) -> list[int]:
+        """The surrogate key of one natural id, looked up in the dimension.
+
+        A natural id has at most one row, so the lookup returns at most one
+        value (capped anyway); as a literal the key then reaches the Parquet
+        reader of the fact, where row-group statistics skip other products.
+        """
+        rows = dim.filter(F.col(natural) == F.lit(value)).select(surrogate).limit(2).collect()
+        return [r[0] for r in rows]
+
     def product_ids(self) -> DataFrame:
         return self.dim_product.select(
             "product_key", F.col("product_id_nk").alias("product_id"),

@@ -62,7 +62,8 @@ def star_for(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     if current is None or current["fingerprint"] != fp:
         t = tables(spark, source_dir)
         pipeline.build_mart(wh, t.shoppers, t.products, t.stores, t.purchases, fingerprint=fp)
-    return Star.from_warehouse(wh)
+        current = wh.current("mart")
+    return Star.from_warehouse(wh, version=current["version"])
 
 
 def _geo(spark, source_dir) -> DataFrame:

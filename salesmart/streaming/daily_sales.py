@@ -35,7 +35,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
         batch.filter(F.col("sale_timestamp").isNotNull())
         .select("sale_id", "sale_timestamp", "quantity", "total_amount", "location_id")
         .join(stores.select("location_id"), "location_id", "left_semi")
-        .dropDuplicates(["sale_id"])
+        .distinct()
         .withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
     )
     earlier = earlier_rows(spark, ledger_path(target), months_of(rows), batch_id)

@@ -58,7 +58,20 @@ def test_no_python_in_query_plans(spark, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_fact_is_deduplicated_by_one_exchange_on_sale_id(spark):
+def test_repeated_rows_meet_in_one_even_shuffle(spark):
     plan = plan_of(jobs.sales_summary(spark, data_dir("sf0.001")))
-    exchanges = re.findall(r"Exchange\n.*?Arguments: (.*?)\n", plan, flags=re.S)
-    assert any("hashpartitioning(sale_id" in e for e in exchanges), exchanges
+    shuffles = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    # One shuffle brings copies together on keys that include sale_id; the
+    # other groups the pre-aggregated pairs.
+    assert any("sale_id" in s for s in shuffles), shuffles
+    assert len(shuffles) == 2, shuffles
+
+
+def test_single_pair_star_query_pushes_surrogate_keys(spark):
+    folder = data_dir("sf0.001")
+    pair = jobs.top_pairs_by_count(spark, folder).first()
+    plan = plan_of(jobs.sales_summary_star(spark, folder, product_id=pair.product_id,
+                                           location_id=pair.location_id))
+    fact = scans(plan, "fact_sales_dw")
+    pushed = re.search(r"PushedFilters: \[(.*)\]", fact[0]).group(1)
+    assert "product_key" in pushed and "location_key" in pushed
