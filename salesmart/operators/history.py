@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.operators.keys import assign_surrogate_keys
 
 ATTRIBUTES = schemas.GEO_ATTRIBUTES
 
@@ -19,23 +20,44 @@ def scd2_customer_history(geo_customers: DataFrame, changes: DataFrame) -> DataF
     it. A change that repeats the current values equals the current version,
     so comparing each row with the row just before it gives the same answer
     as comparing with the last version. Repeated change rows count once.
+
+    No customer's history is gathered in one task: every row gets its global
+    position in (customer, source, change) order from the range-partitioned
+    dense-key operator, and "the row before" and "the next version" are
+    equi-joins on positions, which spread evenly however many changes one
+    customer has. Only the one-row-per-customer first-version table is joined
+    on ``cust_id``.
     """
     base = geo_customers.select(
         "cust_id", F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_seq"),
         *ATTRIBUTES, F.col("updated_at").alias("valid_from"))
-    steps = changes.dropDuplicates(["change_id"]).select(
+    steps = changes.select(
         "cust_id", F.lit(1).alias("_src"), F.col("change_id").alias("_seq"),
         *ATTRIBUTES, F.col("changed_at").alias("valid_from"))
-    rows = base.unionByName(steps)
-    order = Window.partitionBy("cust_id").orderBy("_src", "_seq")
+    rows = base.unionByName(steps).withColumn("_order", F.struct("cust_id", "_src", "_seq"))
+    # Repeated change rows share their order key and collapse into one.
+    positioned = assign_surrogate_keys(rows, "_order", "_pos")
     values = F.struct(*ATTRIBUTES)
-    starts = rows.withColumn("_prev", F.lag(values).over(order)).filter(
-        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(values))
-    versions = starts.withColumn("version", F.row_number().over(order).cast("int")).withColumn(
-        "valid_to", F.lead("valid_from").over(order))
+    before = positioned.select(
+        (F.col("_pos") + 1).alias("_pos"), F.col("cust_id").alias("_prev_cust"), values.alias("_prev"))
+    starts = positioned.join(before, "_pos", "left").filter(
+        F.col("_prev_cust").isNull()
+        | (F.col("_prev_cust") != F.col("cust_id"))
+        | ~F.col("_prev").eqNullSafe(values))
+    ranked = assign_surrogate_keys(starts.drop("_order", "_prev", "_prev_cust"), "_pos", "_rank")
+    first = ranked.groupBy("cust_id").agg(F.min("_rank").alias("_first"))
+    following = ranked.select(
+        (F.col("_rank") - 1).alias("_rank"), F.col("cust_id").alias("_next_cust"),
+        F.col("valid_from").alias("_next_from"))
+    versions = ranked.join(first, "cust_id").join(following, "_rank", "left")
+    same_customer = F.coalesce(F.col("_next_cust") == F.col("cust_id"), F.lit(False))
     return versions.select(
-        "cust_id", "version", *ATTRIBUTES, "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        "cust_id",
+        (F.col("_rank") - F.col("_first") + 1).cast("int").alias("version"),
+        *ATTRIBUTES,
+        "valid_from",
+        F.when(same_customer, F.col("_next_from")).alias("valid_to"),
+        (~same_customer).alias("is_current"),
     ).select([F.col(f.name).cast(f.dataType) for f in schemas.CUSTOMER_HISTORY.fields])
 
 

@@ -39,3 +39,12 @@ def test_extension_keeps_old_keys_and_continues(spark):
     incoming = spark.range(5, 25).select(F.col("id").alias("k"))
     new = _keys(extend_surrogate_keys(old, incoming, "k", "sk"), "k", "sk")
     assert new == {k: 10 + i + 1 for i, k in enumerate([5, 6, 7, 8, 9, 20, 21, 22, 23, 24])}
+
+
+def test_composite_keys_with_nulls_number_the_same_on_both_paths(spark):
+    rows = spark.range(0, 3000).select(
+        (F.col("id") % 7).alias("c"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id")).alias("s"))
+    rows = rows.withColumn("o", F.struct("c", "s"))
+    small = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k").select("o", "k").collect()}
+    large = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k", large=True).select("o", "k").collect()}
+    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
