@@ -31,6 +31,13 @@ def check_period(start, end) -> tuple[dt.date, dt.date]:
     return start_d, end_d
 
 
+def trailing_period(as_of, days: int) -> tuple[dt.date, dt.date]:
+    """The ``days`` days up to and including ``as_of``'s date, e.g. the last
+    730 days for the sales queries or the last 30 for a dashboard."""
+    end_d = as_date(as_of)
+    return end_d - dt.timedelta(days=int(days)), end_d
+
+
 def date_key(day: Column) -> Column:
     """yyyymmdd as an integer, e.g. 20240305, from a date or timestamp."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")

@@ -244,8 +244,7 @@ def _product_or_first(star: Star, product_id) -> DataFrame:
 
 
 def _monthly(star: Star, product_id) -> DataFrame:
-    product = _product_or_first(star, product_id).select("product_key")
-    rows = star.fact.join(product, "product_key", "left_semi")
+    rows = Star.restrict(star.fact, _product_or_first(star, product_id), "product_key")
     calendar = star.dim_date.select("date_key", "year_number", "month_number", "month_name")
     return (
         rows.join(calendar, "date_key")
@@ -301,7 +300,8 @@ def top_sales(star: Star, product_name: str, city: str, country: str | None = No
     if country is not None:
         stores = stores.filter(matches_ignoring_case_accents("country", country))
     rows = (
-        star.fact.join(products.select("product_key", "product_name"), "product_key")
+        Star.restrict(Star.restrict(star.fact, products, "product_key"), stores, "location_key")
+        .join(products.select("product_key", "product_name"), "product_key")
         .join(stores.select("location_key", "city", "country"), "location_key")
     )
     return (

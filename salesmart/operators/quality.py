@@ -53,6 +53,30 @@ def validation_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame
     )
 
 
+def invalid_dates(sales: DataFrame) -> DataFrame:
+    """Staged sales with no sale time, as one count."""
+    return sales.agg(F.count_if(F.col("sale_timestamp").isNull()).alias("invalid_dates"))
+
+
+def orphan_customers(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Sales naming a customer id that no shopper has; guests are not orphans."""
+    named = sales.select("customer_id").filter(F.col("customer_id").isNotNull())
+    return named.join(shoppers.select("customer_id").distinct(), "customer_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("orphan_customers"))
+
+
+def orphan_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales naming no known product (a NULL product counts)."""
+    return sales.select("product_id").join(products.select("product_id").distinct(), "product_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("orphan_products"))
+
+
+def orphan_locations(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales naming no known store (a NULL store counts)."""
+    return sales.select("location_id").join(stores.select("location_id").distinct(), "location_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("orphan_locations"))
+
+
 REASONS = ["bad_quantity", "null_timestamp", "repeated_row", "total_mismatch",
            "unknown_customer", "unknown_location", "unknown_product"]
 

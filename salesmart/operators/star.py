@@ -57,6 +57,20 @@ class Star:
                 self.surrogate_keys(self.dim_location, "location_id_nk", "location_key", location_id)))
         return fact
 
+    @staticmethod
+    def restrict(fact: DataFrame, dim_rows: DataFrame, key: str, max_keys: int = 10_000) -> DataFrame:
+        """Keep fact rows whose ``key`` is among the keys of ``dim_rows``.
+
+        Up to ``max_keys`` keys become a literal IN list, which reaches the
+        Parquet reader and skips row groups of the clustered fact; more keys
+        fall back to a semi-join, broadcast or shuffled as the planner sees
+        fit. The lookup reads at most ``max_keys + 1`` rows.
+        """
+        keys = [r[0] for r in dim_rows.select(key).limit(max_keys + 1).collect()]
+        if len(keys) <= max_keys:
+            return fact.filter(F.col(key).isin(keys))
+        return fact.join(dim_rows.select(key), key, "left_semi")
+
     @staticmethod
     def surrogate_keys(dim: DataFrame, natural: str, surrogate: str, value) -> list[int]:
         """The surrogate key of one natural id, looked up in the dimension.

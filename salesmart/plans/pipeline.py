@@ -91,16 +91,20 @@ ENSURE_SCHEMA = StructType([
 
 def ensure_mart(warehouse: Warehouse, shoppers, products, stores, purchases,
                 force: bool = False) -> DataFrame:
-    """Make the star ready for queries. Nothing is built when there are no
-    sales. The mart is rebuilt when a mart table is missing, when ``force`` is
+    """Make the star ready for queries. With no sales nothing is built (only
+    missing mart tables are created, empty) and the star is not ready. The
+    mart is rebuilt when a mart table is missing, when ``force`` is
     set, or when the fact's row count differs from the sales row count;
     otherwise it is left untouched. Returns one status row."""
     spark = warehouse.spark
     sales_rows = purchases.count()
+    complete = warehouse.has("mart", MART_ORDER)
     if sales_rows == 0:
-        return spark.createDataFrame([(False, False, 0, None)], ENSURE_SCHEMA)
+        if not complete:
+            reset_tables(warehouse)
+        fact_rows = Star.from_warehouse(warehouse).fact.count()
+        return spark.createDataFrame([(False, False, 0, fact_rows)], ENSURE_SCHEMA)
     rebuilt = False
-    complete = warehouse.has("mart", MART_ORDER)
     fact_rows = Star.from_warehouse(warehouse).fact.count() if complete else None
     if force or not complete or fact_rows != sales_rows:
         counts = warehouse.publish("mart", mart_tables(shoppers, products, stores, purchases))
@@ -122,6 +126,20 @@ ENSURE_MART_SQL = f"""SELECT true AS ready, true AS rebuilt, (SELECT count(*) FR
        (SELECT row_count FROM ({mart.MART_COUNTS_SQL}) m WHERE table_name = 'fact_sales_dw') AS fact_rows"""
 
 
+def reset_tables(warehouse: Warehouse, include_sources: bool = False) -> DataFrame:
+    """Empty the mart (and, with ``include_sources``, the demo source tables)
+    by publishing empty versions; earlier versions stay readable by version."""
+    from salesmart import schemas
+
+    spark = warehouse.spark
+    counts = warehouse.publish(
+        "mart", {name: spark.createDataFrame([], stored_schema(name)) for name in MART_ORDER})
+    if include_sources:
+        counts.update(warehouse.publish(
+            "sample", {name: spark.createDataFrame([], schema) for name, schema in schemas.SAMPLE_TABLES.items()}))
+    return _counts_frame(spark, counts)
+
+
 def load_sample_data(warehouse: Warehouse, products: DataFrame, stores: DataFrame, n_customers: int = 100,
                      n_sales: int = 1000, seed: int = 0, as_of: dt.datetime | None = None) -> DataFrame:
     """A complete demo data set in one job: empty the source tables and the
@@ -132,9 +150,7 @@ def load_sample_data(warehouse: Warehouse, products: DataFrame, stores: DataFram
 
     spark = warehouse.spark
     as_of = as_of or dt.datetime(2025, 1, 1)
-    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.SAMPLE_TABLES.items()}
-    warehouse.publish("sample", empty)
-    warehouse.publish("mart", {name: spark.createDataFrame([], stored_schema(name)) for name in MART_ORDER})
+    reset_tables(warehouse, include_sources=True)
 
     def conform(df: DataFrame, schema) -> DataFrame:
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])

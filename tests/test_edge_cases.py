@@ -105,3 +105,29 @@ def test_quarantine_partitions_rows(spark):
     assert reasons[2] == ["repeated_row"]
     assert bad.count() + clean.count() == len(doubled)
     assert sorted(r.sale_id for r in clean.collect()) == [1, 2, 3, 4, 6, 7]
+
+
+def test_single_checks_agree_with_the_report(t):
+    assert quality.invalid_dates(t["purchases"]).first()[0] == 1
+    assert quality.orphan_customers(t["purchases"], t["shoppers"]).first()[0] == 1
+    assert quality.orphan_products(t["purchases"], t["products"]).first()[0] == 1
+    assert quality.orphan_locations(t["purchases"], t["stores"]).first()[0] == 1
+
+
+def test_trailing_period_covers_the_days_up_to_as_of():
+    from salesmart.functions.dates import trailing_period
+    assert trailing_period(dt.datetime(2024, 12, 31, 15, 0), 730) == (dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+
+
+def test_ensure_mart_without_sales_creates_empty_tables(spark, t):
+    import tempfile
+    from salesmart.plans.pipeline import ensure_mart
+    from salesmart.plans.warehouse import Warehouse
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ensure-") + "/wh")
+    empty = t["purchases"].limit(0)
+    row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], empty).first()
+    assert (row.ready, row.rebuilt, row.sales_rows, row.fact_rows) == (False, False, 0, 0)
+    row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"]).first()
+    assert (row.ready, row.rebuilt, row.sales_rows, row.fact_rows) == (True, True, 10, 7)
+    row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"]).first()
+    assert row.rebuilt  # 7 fact rows never equal 10 purchases rows

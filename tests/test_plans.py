@@ -75,3 +75,9 @@ def test_single_pair_star_query_pushes_surrogate_keys(spark):
     fact = scans(plan, "fact_sales_dw")
     pushed = re.search(r"PushedFilters: \[(.*)\]", fact[0]).group(1)
     assert "product_key" in pushed and "location_key" in pushed
+
+
+def test_name_filtered_star_query_pushes_keys(spark):
+    plan = plan_of(jobs.top_sales(spark, data_dir("sf0.001")))
+    pushed = re.search(r"PushedFilters: \[(.*)\]", scans(plan, "fact_sales_dw")[0]).group(1)
+    assert "product_key" in pushed and "location_key" in pushed
