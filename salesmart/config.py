@@ -13,9 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Writes of one partition of a partitioned table are idempotent only with
-    # dynamic overwrite; the streaming loads rely on it.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
