@@ -37,17 +37,36 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def months_of(df: DataFrame, column: str = schemas.FACT_PARTITION) -> list[int]:
-    """The distinct month partitions of a batch: one value per month."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+class BatchExtent:
+    """Where a micro-batch's sales lie: its month partitions and sale-id range.
+    One small aggregate; the month list is bounded by the calendar."""
 
+    def __init__(self, df: DataFrame, id_column: str = "sale_id"):
+        row = df.agg(
+            F.array_sort(F.collect_set(schemas.FACT_PARTITION)).alias("months"),
+            F.min(id_column).alias("lo"),
+            F.max(id_column).alias("hi"),
+        ).first()
+        self.months = [m for m in (row["months"] or []) if m is not None]
+        self.lo, self.hi = row["lo"], row["hi"]
 
-def earlier_rows(spark: SparkSession, path: str, months: list[int], batch_id: int) -> DataFrame | None:
-    """Rows written by earlier batches in the given months (partition pruned)."""
+
+def earlier_rows(spark: SparkSession, path: str, extent: BatchExtent, batch_id: int,
+                 id_column: str) -> DataFrame | None:
+    """Rows written by earlier batches that could repeat a sale of this batch.
+
+    Only the batch's months are read (partition pruning), and only row groups
+    whose sale-id statistics overlap the batch's range (the range is a pushed
+    filter; files are written sorted by sale id). A copy of a sale has the
+    same id and month, so it is always within both.
+    """
     existing = read_if_exists(spark, path)
-    if existing is None or not months:
+    if existing is None or not extent.months:
         return None
-    return existing.filter(F.col(schemas.FACT_PARTITION).isin(months) & (F.col(BATCH) < F.lit(batch_id)))
+    return existing.filter(
+        F.col(schemas.FACT_PARTITION).isin(extent.months)
+        & (F.col(BATCH) < F.lit(batch_id))
+        & F.col(id_column).between(extent.lo, extent.hi))
 
 
 def write_batch_partitions(df: DataFrame, path: str, *partition_by: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import schemas
 from salesmart.functions import dates
-from salesmart.streaming.common import BATCH, earlier_rows, months_of, read_if_exists, write_batch_partitions
+from salesmart.streaming.common import BATCH, BatchExtent, earlier_rows, read_if_exists, write_batch_partitions
 
 DAILY_COLUMNS = ["location_id", "sale_date", "number_of_sales", "total_quantity", "daily_revenue"]
 
@@ -38,11 +38,12 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
         .distinct()
         .withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
     )
-    earlier = earlier_rows(spark, ledger_path(target), months_of(rows), batch_id)
+    earlier = earlier_rows(spark, ledger_path(target), BatchExtent(rows), batch_id, "sale_id")
     if earlier is not None:
         rows = rows.join(earlier.select("sale_id"), "sale_id", "left_anti")
     write_batch_partitions(
-        rows.select("sale_id", schemas.FACT_PARTITION, F.lit(int(batch_id)).alias(BATCH)),
+        rows.select("sale_id", schemas.FACT_PARTITION, F.lit(int(batch_id)).alias(BATCH))
+        .sortWithinPartitions(schemas.FACT_PARTITION, "sale_id"),
         ledger_path(target), schemas.FACT_PARTITION, BATCH)
     # Evaluated again for the partials: the ledger read above excludes this
     # batch's own partition, so both outputs describe the same set of sales.

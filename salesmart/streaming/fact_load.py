@@ -18,7 +18,7 @@ from salesmart.functions import dates
 from salesmart.functions.joins import left_join_nullable_key
 from salesmart.operators import mart
 from salesmart.operators.keys import assign_surrogate_keys
-from salesmart.streaming.common import BATCH, earlier_rows, months_of, read_if_exists, write_batch_partitions
+from salesmart.streaming.common import BATCH, BatchExtent, earlier_rows, read_if_exists, write_batch_partitions
 
 KEY_BITS = 40
 
@@ -37,8 +37,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
     customers = dim_customer.select(F.col("customer_id_nk").alias("customer_id"), "customer_key")
     rows = left_join_nullable_key(mart.loadable_sales(batch, dim_product, dim_location), customers, "customer_id")
     rows = rows.withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
-    months = months_of(rows)
-    earlier = earlier_rows(spark, fact_path(target), months, batch_id)
+    earlier = earlier_rows(spark, fact_path(target), BatchExtent(rows), batch_id, "sale_id_nk")
     if earlier is not None:
         rows = rows.join(earlier.select(F.col("sale_id_nk").alias("sale_id")), "sale_id", "left_anti")
     keyed = assign_surrogate_keys(rows, "sale_id", "sales_key", offset=int(batch_id) << KEY_BITS)
@@ -46,7 +45,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
         "sales_key", F.col("sale_id").alias("sale_id_nk"), dates.date_key(F.col("sale_timestamp")).alias("date_key"),
         "customer_key", "product_key", "location_key", "quantity", "unit_price", "total_amount", "sale_timestamp",
         schemas.FACT_PARTITION, F.lit(int(batch_id)).alias(BATCH),
-    )
+    ).sortWithinPartitions(schemas.FACT_PARTITION, "sale_id_nk")
     write_batch_partitions(fact, fact_path(target), schemas.FACT_PARTITION, BATCH)
 
     days = batch.filter(F.col("sale_timestamp").isNotNull()).select(
