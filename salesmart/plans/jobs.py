@@ -230,8 +230,13 @@ def quarantine_bad_sales(spark, source_dir, output: str | None = None):
     return spark.read.parquet(f"{out}/quarantined_sales")
 
 
-def date_diagnostics(spark, source_dir):
-    return quality.date_diagnostics(tables(spark, source_dir).purchases)
+def date_diagnostics(spark, source_dir, preview_output: str | None = None):
+    """The bad-date breakdown; the 20 earliest sale dates with their keys are
+    written beside it as a preview (a fresh folder by default)."""
+    purchases = tables(spark, source_dir).purchases
+    out = preview_output or config.scratch_path(spark, "date_preview")
+    write_counted(quality.early_dates(purchases, 20), out)
+    return quality.date_diagnostics(purchases)
 
 
 def early_sale_dates(spark, source_dir, n=20):
@@ -346,20 +351,36 @@ def resolve_product(spark, source_dir, product_id=None):
 
 
 # ----------------------------------------------------------- dimensions
-def upsert_countries(spark, source_dir, output: str | None = None):
-    """The new country list, written as a snapshot and read back."""
+def _geography_now(spark, source_dir, warehouse: Warehouse | None) -> tuple[Warehouse, dict]:
+    """The geography tables in effect: the warehouse's newest committed
+    geography version when there is one, else the data set's own tables."""
+    wh = warehouse or fresh_warehouse(spark, "geography")
+    current = wh.current("geography")
+    if current is None:
+        t = tables(spark, source_dir)
+        return wh, {"countries": t.countries, "geo_customers": t.geo_customers}
+    return wh, {n: wh.table("geography", n, current["version"]) for n in current["row_counts"]}
+
+
+def upsert_countries(spark, source_dir, warehouse: Warehouse | None = None):
+    """Publish the country list with the feed applied as the new geography
+    version (customers carried over) and return it as stored."""
     t = tables(spark, source_dir)
-    out = output or config.scratch_path(spark, "countries")
-    write_counted(merge.upsert_countries(t.countries, t.country_feed), out)
-    return spark.read.parquet(out)
+    wh, now = _geography_now(spark, source_dir, warehouse)
+    wh.publish("geography", {"countries": merge.upsert_countries(now["countries"], t.country_feed),
+                             "geo_customers": now["geo_customers"]})
+    return wh.table("geography", "countries")
 
 
-def upsert_customers_scd1(spark, source_dir, load_time=DEFAULT_LOAD_TIME, output: str | None = None):
-    """The new geography customer dimension, written as a snapshot and read back."""
+def upsert_customers_scd1(spark, source_dir, load_time=DEFAULT_LOAD_TIME, warehouse: Warehouse | None = None):
+    """Publish the geography customers with the change batch applied as the
+    new geography version (countries carried over) and return them as stored."""
     t = tables(spark, source_dir)
-    out = output or config.scratch_path(spark, "geo_customers")
-    write_counted(merge.upsert_customers_scd1(t.geo_customers, t.profile_changes, load_time), out)
-    return spark.read.parquet(out)
+    wh, now = _geography_now(spark, source_dir, warehouse)
+    wh.publish("geography", {
+        "geo_customers": merge.upsert_customers_scd1(now["geo_customers"], t.profile_changes, load_time),
+        "countries": now["countries"]})
+    return wh.table("geography", "geo_customers")
 
 
 def scd2_customer_history(spark, source_dir, output: str | None = None):

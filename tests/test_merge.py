@@ -86,3 +86,18 @@ def test_history_starts_versions_only_on_real_changes(spark):
         (100, 3, "B", dt.datetime(2025, 1, 4), None, True),
         (700, 1, "N", dt.datetime(2025, 1, 6), None, True),
     ]
+
+
+def test_upserts_replace_the_current_geography_version(spark):
+    import tempfile
+    from salesmart.plans import jobs
+    from salesmart.plans.warehouse import Warehouse
+    from tests.conftest import data_dir, rows_of_spark
+
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="geo-") + "/wh")
+    first = rows_of_spark(jobs.upsert_customers_scd1(spark, folder, warehouse=wh))
+    assert rows_of_spark(jobs.upsert_customers_scd1(spark, folder, warehouse=wh)) == first
+    countries = rows_of_spark(jobs.upsert_countries(spark, folder, warehouse=wh))
+    assert rows_of_spark(jobs.upsert_countries(spark, folder, warehouse=wh)) == countries
+    assert rows_of_spark(wh.table("geography", "geo_customers")) == first
