@@ -475,6 +475,14 @@ WHERE s.sale_timestamp >= :since
 GROUP BY p.category"""
 
 
+# Reference SQL (DuckDB) for the default statement and parameter.
+CATEGORY_REVENUE_SINCE_2024_SQL = """SELECT p.category, count(*) AS purchase_rows,
+       CAST(sum(s.total_amount) AS DECIMAL(22,2)) AS revenue
+FROM purchases s JOIN products p ON p.product_id = s.product_id
+WHERE s.sale_timestamp >= TIMESTAMP '2024-01-01 00:00:00'
+GROUP BY p.category"""
+
+
 def run_sql(spark, source_dir, statement=DEFAULT_STATEMENT, args=None, prefix=""):
     """A caller-written statement over the data set's tables, registered as
     temporary views under their names (optionally prefixed)."""

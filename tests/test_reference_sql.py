@@ -47,6 +47,7 @@ CASES = [
     ("upsert_countries", merge.UPSERT_COUNTRIES_SQL),
     ("upsert_customers_scd1", merge.UPSERT_CUSTOMERS_SCD1_SQL),
     ("scd2_customer_history", history.SCD2_CUSTOMER_HISTORY_SQL),
+    ("run_sql", jobs.CATEGORY_REVENUE_SINCE_2024_SQL),
 ]
 
 
