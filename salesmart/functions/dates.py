@@ -67,8 +67,27 @@ def is_weekend(day: Column) -> Column:
     return F.dayofweek(day).isin(1, 7)
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, a ``date``
+    (midnight) or ISO text.
+
+    A Python ``datetime`` handed to ``F.lit`` becomes a zone-adjusted
+    ``TIMESTAMP``, so comparing it with wall-clock columns would shift by the
+    session's and the Python process's time zones. Text cast to
+    ``timestamp_ntz`` carries no zone, and constant folding still turns it into
+    a literal that reaches the Parquet reader.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _ts(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    return wall_clock(day)
 
 
 def timestamp_in_period(ts: Column, start: dt.date, end: dt.date, whole_days: bool) -> Column:

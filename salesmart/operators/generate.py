@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.functions.dates import as_date, wall_clock
 from salesmart.functions.draws import uniform_int, weighted_choice
 from salesmart.functions.joins import BROADCAST_MAX_ROWS
 from salesmart.operators.keys import assign_surrogate_keys
@@ -53,7 +54,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.dat
     phone = F.format_string(
         "+1-555-%03d-%04d",
         uniform_int(seed, "phone_a", row_id, 1000), uniform_int(seed, "phone_b", row_id, 10000))
-    load = F.lit(load_time).cast("timestamp_ntz")
+    load = wall_clock(load_time)
     rows = spark.range(1, int(n) + 1, numPartitions=partitions).select(
         row_id.alias("customer_id"),
         first.alias("first_name"),
@@ -92,7 +93,7 @@ def generate_sales(shoppers: DataFrame, products: DataFrame, stores: DataFrame,
         raise ValueError("customers, products and stores must not be empty")
 
     row_id = F.col("id")
-    day = F.date_sub(F.to_date(F.lit(as_of)), uniform_int(seed, "day", row_id, DAYS_BACK + 1).cast("int"))
+    day = F.date_sub(F.lit(as_date(as_of)), uniform_int(seed, "day", row_id, DAYS_BACK + 1).cast("int"))
     ts = F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day),
         uniform_int(seed, "hour", row_id, 24).cast("int"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.functions.dates import wall_clock
 from salesmart.operators.keys import assign_surrogate_keys
 
 ATTRIBUTES = schemas.GEO_ATTRIBUTES
@@ -66,7 +67,7 @@ def upsert_customers_scd1(geo_customers: DataFrame, changes: DataFrame, load_tim
     customers get keys after the current maximum in ``cust_id`` order. The
     same batch applied twice changes nothing the second time.
     """
-    load = F.lit(load_time).cast("timestamp_ntz")
+    load = wall_clock(load_time)
     winners = latest_changes(changes).select(
         "cust_id", *[F.col(a).alias(f"_new_{a}") for a in ATTRIBUTES], F.lit(True).alias("_changed"))
     joined = geo_customers.join(winners, "cust_id", "full_outer")

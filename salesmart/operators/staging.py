@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.functions.dates import wall_clock
 
 SOURCE_SYSTEM = "OLTP"
 
 
 def _stage(df: DataFrame, load_time: dt.datetime, schema) -> DataFrame:
     staged = df.withColumns({
-        "load_datetime": F.lit(load_time).cast("timestamp_ntz"),
+        "load_datetime": wall_clock(load_time),
         "source_system": F.lit(SOURCE_SYSTEM),
     })
     if "is_processed" in schema.fieldNames():

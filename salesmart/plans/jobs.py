@@ -469,9 +469,11 @@ def load_sample_data(spark, source_dir, n_customers=None, n_sales=None, seed=7,
 
 
 # ------------------------------------------------------------------- SQL
+# Timestamps are bound as text and cast in the statement, so the bound value
+# is wall-clock time whatever the session's time zone.
 DEFAULT_STATEMENT = """SELECT p.category, count(*) AS purchase_rows, sum(s.total_amount) AS revenue
 FROM purchases s JOIN products p ON p.product_id = s.product_id
-WHERE s.sale_timestamp >= :since
+WHERE s.sale_timestamp >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY p.category"""
 
 
@@ -491,7 +493,7 @@ def run_sql(spark, source_dir, statement=DEFAULT_STATEMENT, args=None, prefix=""
     t = tables(spark, source_dir)
     names = ["purchases", "shoppers", "products", "stores", "countries", "country_feed",
              "geo_customers", "profile_changes"]
-    bound = args if args is not None else {"since": dt.datetime(2024, 1, 1)}
+    bound = args if args is not None else {"since": "2024-01-01 00:00:00"}
     return run(spark, {n: t.table(n) for n in names}, statement, bound, prefix)
 
 

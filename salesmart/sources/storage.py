@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from salesmart import schemas
+from salesmart.functions.dates import wall_clock
 from salesmart.operators.keys import assign_surrogate_keys
 
 CREATE_REPORT = StructType([
@@ -75,7 +76,7 @@ def append_rows(spark: SparkSession, path: str, table: str, batch: DataFrame, lo
     schema = schemas.ALL_TABLES[table]
     existing = spark.read.schema(schema).parquet(path)
     current_max = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    load = F.lit(load_time).cast("timestamp_ntz")
+    load = wall_clock(load_time)
     filled = batch
     for f in schema.fields:
         if f.name not in filled.columns:

@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import wall_clock
 from salesmart.operators import generate
 from tests.conftest import data_dir, rows_of_spark
 
@@ -42,8 +43,8 @@ def test_sales_weights_prices_and_coverage(spark):
         | (F.col("unit_price") > F.col("list"))
         | (F.col("total_amount") != F.col("quantity") * F.col("unit_price"))
         | (F.second("sale_timestamp") != 0)
-        | (F.col("sale_timestamp") >= F.lit(dt.datetime(2025, 1, 2)))
-        | (F.col("sale_timestamp") < F.lit(dt.datetime(2023, 1, 2)))).count()
+        | (F.col("sale_timestamp") >= wall_clock(dt.datetime(2025, 1, 2)))
+        | (F.col("sale_timestamp") < wall_clock(dt.datetime(2023, 1, 2)))).count()
     assert bad == 0
     small = generate.generate_sales(shoppers, products, stores, 3000, 5, AS_OF, partitions=1)
     again = generate.generate_sales(shoppers, products, stores, 3000, 5, AS_OF, partitions=6)

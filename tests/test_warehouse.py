@@ -58,8 +58,9 @@ def test_create_tables_is_idempotent(spark):
 def test_run_sql_binds_parameters(spark):
     t = fixtures.tables(spark)
     out = storage.run_sql(spark, {"purchases": t["purchases"]},
-                          "SELECT count(*) AS n FROM t_purchases WHERE sale_timestamp >= :since AND quantity > :q",
-                          {"since": dt.datetime(2024, 3, 5), "q": 0}, prefix="t_")
+                          "SELECT count(*) AS n FROM t_purchases "
+                          "WHERE sale_timestamp >= CAST(:since AS TIMESTAMP_NTZ) AND quantity > :q",
+                          {"since": "2024-03-05 00:00:00", "q": 0}, prefix="t_")
     assert out.first().n == 6  # sales 4 to 9
 
 
