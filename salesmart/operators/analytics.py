@@ -9,13 +9,13 @@ queries that by definition group by names join labels first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates
 from salesmart.functions.numeric import exact_mean, mean_of
 from salesmart.functions.reference_sql import (
-    CURRENT_SHOPPERS, FACT_ROWS, KNOWN_SALES, NORMALIZED_PERIOD, WHOLE_DAYS_PERIOD, mean_int, mean_money,
+    CURRENT_SHOPPERS, FACT_ROWS, KNOWN_SALES, NORMALIZED_PERIOD, WHOLE_DAYS_PERIOD, mean_int, mean_money, rhu,
 )
 from salesmart.functions.text import full_name, matches_ignoring_case_accents
 from salesmart.operators.mart import current_shoppers
@@ -419,6 +419,23 @@ def sales_by_location(star: Star) -> DataFrame:
     )
 
 
+def fact_month_profile(star: Star) -> DataFrame:
+    """Rows, units and revenue per stored month partition of the fact, with
+    each month's share of all rows: a balance check before heavy reports."""
+    per_month = star.fact.groupBy(F.col("sale_month")).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+    )
+    # One row per calendar month: a window over all of them stays small.
+    everything = F.sum("fact_rows").over(Window.partitionBy())
+    return per_month.select(
+        "sale_month", "fact_rows", "units", "revenue",
+        F.round(F.col("fact_rows").cast("decimal(20,0)") / everything.cast("decimal(20,0)"), 6)
+        .cast("decimal(7,6)").alias("row_share"),
+    ).orderBy("sale_month")
+
+
 def sales_details(purchases, products, stores, shoppers) -> DataFrame:
     """Every distinct known sale with customer, product and store labels.
     Guests and unknown customers keep NULL customer fields. The customer join
@@ -640,3 +657,10 @@ SELECT s.sale_id, s.sale_timestamp, s.quantity, s.unit_price, s.total_amount,
        s.location_id, st.location_name, st.city, st.country
 FROM s LEFT JOIN c ON c.customer_id = s.customer_id
 JOIN products p ON p.product_id = s.product_id JOIN stores st ON st.location_id = s.location_id"""
+
+FACT_MONTH_PROFILE_SQL = f"""WITH f AS ({FACT_ROWS})
+SELECT CAST(year(sale_date) * 100 + month(sale_date) AS INTEGER) AS sale_month, count(*) AS fact_rows,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       CAST({rhu('CAST(count(*) AS HUGEINT) * 1000000', '(SELECT count(*) FROM f)')} / 1000000.0 AS DECIMAL(7,6))
+           AS row_share
+FROM f GROUP BY year(sale_date), month(sale_date)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.functions.dates import wall_clock
 from salesmart.operators.keys import assign_surrogate_keys
 
 ATTRIBUTES = schemas.GEO_ATTRIBUTES
@@ -61,6 +62,17 @@ def scd2_customer_history(geo_customers: DataFrame, changes: DataFrame) -> DataF
     ).select([F.col(f.name).cast(f.dataType) for f in schemas.CUSTOMER_HISTORY.fields])
 
 
+def customers_as_of(history_rows: DataFrame, at) -> DataFrame:
+    """Each customer's attributes as they stood at time ``at``: the version
+    with ``valid_from <= at`` and ``at`` before its ``valid_to`` (the current
+    version has none). Customers whose first version starts later are absent.
+    A filter on the history, so it scales with it."""
+    moment = wall_clock(at)
+    return history_rows.filter(
+        (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    ).select("cust_id", "version", *ATTRIBUTES, "valid_from")
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the type-2 history.
 _ATTRS = ", ".join(ATTRIBUTES)
@@ -76,3 +88,8 @@ k AS (SELECT * FROM l WHERE rn = 1 OR differs)
 SELECT cust_id, CAST(row_number() OVER w AS INTEGER) AS version, {_ATTRS}, valid_from,
        lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
 FROM k WINDOW w AS (PARTITION BY cust_id ORDER BY src, seq)"""
+
+CUSTOMERS_AS_OF_SQL = f"""SELECT cust_id, version, {_ATTRS}, valid_from
+FROM ({SCD2_CUSTOMER_HISTORY_SQL}) h
+WHERE valid_from <= TIMESTAMP '2025-01-15 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-01-15 00:00:00')"""

@@ -167,6 +167,10 @@ def sales_by_location(spark, source_dir):
     return analytics.sales_by_location(star_for(spark, source_dir))
 
 
+def fact_month_profile(spark, source_dir):
+    return analytics.fact_month_profile(star_for(spark, source_dir))
+
+
 # ------------------------------------------------------------------ mart
 def dim_date(spark, source_dir):
     return star_for(spark, source_dir).dim_date
@@ -351,6 +355,12 @@ def resolve_product(spark, source_dir, product_id=None):
 
 
 # ----------------------------------------------------------- dimensions
+def customers_as_of(spark, source_dir, at="2025-01-15 00:00:00"):
+    """Geography customers as they stood at ``at``, from the type-2 history."""
+    t = tables(spark, source_dir)
+    return history.customers_as_of(history.scd2_customer_history(t.geo_customers, t.profile_changes), at)
+
+
 def _geography_now(spark, source_dir, warehouse: Warehouse | None) -> tuple[Warehouse, dict]:
     """The geography tables in effect: the warehouse's newest committed
     geography version when there is one, else the data set's own tables."""

@@ -25,6 +25,7 @@ CASES = [
     ("sales_by_month_product", analytics.SALES_BY_MONTH_PRODUCT_SQL),
     ("sales_by_location", analytics.SALES_BY_LOCATION_SQL),
     ("sales_details", analytics.SALES_DETAILS_SQL),
+    ("fact_month_profile", analytics.FACT_MONTH_PROFILE_SQL),
 ]
 
 

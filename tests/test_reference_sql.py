@@ -48,6 +48,7 @@ CASES = [
     ("upsert_customers_scd1", merge.UPSERT_CUSTOMERS_SCD1_SQL),
     ("scd2_customer_history", history.SCD2_CUSTOMER_HISTORY_SQL),
     ("run_sql", jobs.CATEGORY_REVENUE_SINCE_2024_SQL),
+    ("customers_as_of", history.CUSTOMERS_AS_OF_SQL),
 ]
 
 
