@@ -15,12 +15,6 @@ def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the size; otherwise leave the
-    choice (sort-merge or shuffled hash join) to the planner."""
-    return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df
-
-
 def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str, spread: int = 1024) -> DataFrame:
     """Left join on a key that is often NULL (guest sales, for instance).
 

@@ -69,7 +69,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.dat
 
 def _indexed(df: DataFrame, key: str, *extra: str) -> tuple[DataFrame, int]:
     """Distinct ids numbered 1..k in id order, and k."""
-    indexed = assign_surrogate_keys(df.select(key, *extra), key, "_idx")
+    indexed = assign_surrogate_keys(df.select(key, *extra), key, "_idx", bound=df)
     count = indexed.agg(F.coalesce(F.max("_idx"), F.lit(0)).alias("k")).first()["k"]
     return indexed, int(count)
 

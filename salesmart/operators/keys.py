@@ -33,6 +33,7 @@ def assign_surrogate_keys(
     offset: int = 0,
     ranges: int | None = None,
     large: bool = False,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct ``key`` (the first copy of repeated rows) with
     ``out`` = ``offset`` + its 1-based position in ascending ``key`` order.
@@ -40,10 +41,13 @@ def assign_surrogate_keys(
     NULL keys are dropped: a NULL has no place in the order. Inputs of more
     than ``SINGLE_TASK_MAX_ROWS`` rows, or any input when ``large`` is set
     (which skips the size check), are checkpointed to the session's
-    checkpoint folder as part of the call.
+    checkpoint folder as part of the call. ``bound`` is a cheaper DataFrame
+    with at least as many rows as ``df`` (the raw table under an aggregate,
+    say): the size check then reads it, and stops after a bounded number of
+    rows, instead of running ``df``'s whole plan.
     """
     df = df.filter(F.col(key).isNotNull())
-    if not large and fits_in_broadcast(df, SINGLE_TASK_MAX_ROWS):
+    if not large and fits_in_broadcast(df if bound is None else bound, SINGLE_TASK_MAX_ROWS):
         # Bounded input: a single ordered window is cheaper than a checkpoint.
         order = Window.orderBy(key)
         return df.dropDuplicates([key]).withColumn(

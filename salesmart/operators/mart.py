@@ -73,7 +73,8 @@ def dim_customer(shoppers: DataFrame) -> DataFrame:
         "phone",
         "created_at",
     )
-    return _conform(assign_surrogate_keys(current, "customer_id_nk", "customer_key"), schemas.DIM_CUSTOMER)
+    keyed = assign_surrogate_keys(current, "customer_id_nk", "customer_key", bound=shoppers)
+    return _conform(keyed, schemas.DIM_CUSTOMER)
 
 
 def dim_product(products: DataFrame) -> DataFrame:

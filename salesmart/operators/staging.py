@@ -46,7 +46,3 @@ def stage_sales(purchases: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Staged sales also carry ``is_processed`` = false and no error message."""
     return _stage(purchases, load_time, schemas.STAGING_SALES)
 
-
-def source_columns(staged: DataFrame, source_schema) -> DataFrame:
-    """The source columns of a staged table, for loads that read staging."""
-    return staged.select(*source_schema.fieldNames())

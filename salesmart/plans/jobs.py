@@ -14,7 +14,6 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart import config
 from salesmart.operators import analytics, geography, history, lookups, mart, merge, quality
