@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 def exact_mean(total: Column, count: Column, scale: int, precision: int) -> Column:
     """``total / count`` rounded half up to ``scale`` places as
-    ``decimal(precision, scale)``; NULL when ``count`` is 0."""
-    quotient = total.cast("decimal(38,2)") / F.nullif(count, F.lit(0)).cast("decimal(20,0)")
+    ``decimal(precision, scale)``; NULL when ``count`` is 0.
+
+    ``total`` is a sum of money or of integers (at most 20 integer digits).
+    As ``decimal(24,4)`` divided by ``decimal(20,0)`` Spark keeps 18 decimal
+    places, so the final rounding is the only one that matters; a wider
+    numerator would leave only 6 places and round twice.
+    """
+    quotient = total.cast("decimal(24,4)") / F.nullif(count, F.lit(0)).cast("decimal(20,0)")
     return F.round(quotient, scale).cast(f"decimal({precision},{scale})")
 
 

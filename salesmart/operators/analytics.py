@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates
-from salesmart.functions.numeric import exact_mean, mean_of
+from salesmart.functions.numeric import exact_mean
 from salesmart.functions.reference_sql import (
     CURRENT_SHOPPERS, FACT_ROWS, KNOWN_SALES, NORMALIZED_PERIOD, WHOLE_DAYS_PERIOD, mean_int, mean_money, rhu,
 )
@@ -178,14 +178,33 @@ def daily_stats(purchases, products, stores, start=None, end=None, product_id=No
 STAR_PAIR = ["product_key", "location_key"]
 
 
+def _from_days(days: DataFrame, keys: list) -> DataFrame:
+    """Query 1's measures from per-day rows: sums of the day sums, the
+    smallest and largest day extremes, and the exact mean of the amounts
+    (total revenue over total sales, rounded once)."""
+    return days.groupBy(*keys).agg(
+        F.sum("number_of_sales").cast("bigint").alias("number_of_sales"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity_sold"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+        exact_mean(F.sum("total_revenue"), F.sum("number_of_sales"), 6, 16).alias("avg_sale_amount"),
+        F.min("min_sale_amount").alias("min_sale_amount"),
+        F.max("max_sale_amount").alias("max_sale_amount"),
+        F.min("first_sale").alias("first_sale_date"),
+        F.max("last_sale").alias("last_sale_date"),
+    )
+
+
 def sales_summary_star(star: Star, start=None, end=None, product_id=None, location_id=None) -> DataFrame:
-    """Query 1 on the star, over whole days; natural ids in and out."""
-    agg = star_sales(star, start, end, product_id, location_id).groupBy(*STAR_PAIR).agg(*_summary_aggs())
+    """Query 1 on the star, over whole days; natural ids in and out. Reads the
+    daily aggregate, whose size does not grow with the number of sales."""
+    agg = _from_days(star.daily_sales(start, end, product_id, location_id), STAR_PAIR)
     return star.with_natural_ids(agg).select(*SUMMARY_COLUMNS)
 
 
 def _star_daily(star: Star, start, end, product_id, location_id) -> DataFrame:
-    return _daily(star_sales(star, start, end, product_id, location_id), STAR_PAIR)
+    return star.daily_sales(start, end, product_id, location_id).select(
+        *STAR_PAIR, "sale_date", "number_of_sales", "total_quantity",
+        F.col("total_revenue").alias("daily_revenue"))
 
 
 def daily_sales_star(star: Star, start=None, end=None, product_id=None, location_id=None) -> DataFrame:
@@ -244,17 +263,18 @@ def _product_or_first(star: Star, product_id) -> DataFrame:
 
 
 def _monthly(star: Star, product_id) -> DataFrame:
-    rows = Star.restrict(star.fact, _product_or_first(star, product_id), "product_key")
+    days = Star.restrict(star.daily_sales(all_time=True), _product_or_first(star, product_id), "product_key")
     calendar = star.dim_date.select("date_key", "year_number", "month_number", "month_name")
     return (
-        rows.join(calendar, "date_key")
+        days.join(calendar, "date_key")
         .groupBy("product_key", "year_number", "month_number", "month_name")
         .agg(
-            F.count(F.lit(1)).alias("num_transactions"),
-            F.sum("quantity").cast("bigint").alias("total_units_sold"),
-            F.sum("total_amount").alias("total_revenue"),
-            mean_of("total_amount", 2, 13).alias("avg_transaction_value"),
-            mean_of("quantity", 1, 12).alias("avg_quantity_per_transaction"),
+            F.sum("number_of_sales").cast("bigint").alias("num_transactions"),
+            F.sum("total_quantity").cast("bigint").alias("total_units_sold"),
+            F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+            exact_mean(F.sum("total_revenue"), F.sum("number_of_sales"), 2, 13).alias("avg_transaction_value"),
+            exact_mean(F.sum("total_quantity"), F.sum("number_of_sales"), 1, 12)
+            .alias("avg_quantity_per_transaction"),
         )
     )
 
@@ -299,19 +319,21 @@ def top_sales(star: Star, product_name: str, city: str, country: str | None = No
     stores = star.dim_location.filter(matches_ignoring_case_accents("city", city))
     if country is not None:
         stores = stores.filter(matches_ignoring_case_accents("country", country))
+    days = star.daily_sales(all_time=True)
     rows = (
-        Star.restrict(Star.restrict(star.fact, products, "product_key"), stores, "location_key")
+        Star.restrict(Star.restrict(days, products, "product_key"), stores, "location_key")
         .join(products.select("product_key", "product_name"), "product_key")
         .join(stores.select("location_key", "city", "country"), "location_key")
     )
     return (
         rows.groupBy("product_name", "city", "country")
         .agg(
-            F.count(F.lit(1)).alias("num_transactions"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.sum("quantity").cast("bigint").alias("total_units"),
-            mean_of("total_amount", 2, 13).alias("avg_transaction_value"),
-            mean_of("quantity", 2, 13).alias("avg_quantity_per_transaction"),
+            F.sum("number_of_sales").cast("bigint").alias("num_transactions"),
+            F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+            F.sum("total_quantity").cast("bigint").alias("total_units"),
+            exact_mean(F.sum("total_revenue"), F.sum("number_of_sales"), 2, 13).alias("avg_transaction_value"),
+            exact_mean(F.sum("total_quantity"), F.sum("number_of_sales"), 2, 13)
+            .alias("avg_quantity_per_transaction"),
         )
         .orderBy(F.col("total_revenue").desc(), "country", "product_name", "city")
         .limit(limit)
@@ -392,8 +414,8 @@ def sales_by_customer(star: Star) -> DataFrame:
 def sales_by_month_product(star: Star) -> DataFrame:
     """Units and revenue per calendar month and product name; ordered by
     year and month number, which is not output."""
-    per_key = star.fact.groupBy(F.col("sale_month"), "product_key").agg(
-        F.sum("quantity").alias("u"), F.sum("total_amount").alias("r"))
+    per_key = star.daily_sales(all_time=True).groupBy(F.col("sale_month"), "product_key").agg(
+        F.sum("total_quantity").alias("u"), F.sum("total_revenue").alias("r"))
     named = per_key.join(star.dim_product.select("product_key", "product_name"), "product_key")
     year = (F.col("sale_month") / 100).cast("int")
     month = (F.col("sale_month") % 100).cast("int")
@@ -409,8 +431,8 @@ def sales_by_month_product(star: Star) -> DataFrame:
 
 def sales_by_location(star: Star) -> DataFrame:
     """Transactions and sales value per store country and city, by value."""
-    per_key = star.fact.groupBy("location_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("r"))
+    per_key = star.daily_sales(all_time=True).groupBy("location_key").agg(
+        F.sum("number_of_sales").alias("n"), F.sum("total_revenue").alias("r"))
     return (
         per_key.join(star.dim_location.select("location_key", "country", "city"), "location_key")
         .groupBy("country", "city")
@@ -422,10 +444,10 @@ def sales_by_location(star: Star) -> DataFrame:
 def fact_month_profile(star: Star) -> DataFrame:
     """Rows, units and revenue per stored month partition of the fact, with
     each month's share of all rows: a balance check before heavy reports."""
-    per_month = star.fact.groupBy(F.col("sale_month")).agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+    per_month = star.daily_sales(all_time=True).groupBy(F.col("sale_month")).agg(
+        F.sum("number_of_sales").cast("bigint").alias("fact_rows"),
+        F.sum("total_quantity").cast("bigint").alias("units"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("revenue"),
     )
     # One row per calendar month: a window over all of them stays small.
     everything = F.sum("fact_rows").over(Window.partitionBy())

@@ -164,6 +164,23 @@ def fact_sales(
 FACT_COLUMNS = [f.name for f in schemas.FACT_SALES.fields]
 
 
+def daily_aggregate(fact: DataFrame) -> DataFrame:
+    """Sales per day, product and store from the stored fact: counts, sums,
+    smallest and largest sale, first and last sale time. Partial aggregation
+    keeps the shuffle to one row per group and task, and the result is
+    bounded by catalogue x calendar however many sales there are."""
+    return fact.groupBy(schemas.FACT_PARTITION, "date_key", "product_key", "location_key").agg(
+        F.count(F.lit(1)).alias("number_of_sales"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
+        F.min("total_amount").alias("min_sale_amount"),
+        F.max("total_amount").alias("max_sale_amount"),
+        F.min("sale_timestamp").alias("first_sale"),
+        F.max("sale_timestamp").alias("last_sale"),
+    ).select(*[f.name for f in schemas.AGG_DAILY_SALES.fields], schemas.FACT_PARTITION).sortWithinPartitions(
+        schemas.FACT_PARTITION, "product_key", "location_key")
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each builder returns; the tests compare
 # each builder with its statement.

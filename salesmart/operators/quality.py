@@ -18,7 +18,7 @@ from salesmart.functions import dates
 from salesmart.functions.joins import left_join_nullable_key
 from salesmart.functions.reference_sql import FACT_ROWS, WHOLE_DAYS_PERIOD
 from salesmart.functions.text import folded
-from salesmart.operators.analytics import STAR_PAIR, _daily, normalized_sales
+from salesmart.operators.analytics import STAR_PAIR, _daily, _star_daily, normalized_sales
 from salesmart.operators.star import Star
 
 
@@ -316,7 +316,7 @@ def reconcile_models(purchases: DataFrame, products: DataFrame, stores: DataFram
     start_d, end_d = dates.check_period(start, end)
     rows = normalized_sales(purchases, products, stores, start_d, end_d, whole_days=True)
     left = _pair_digest(_daily(rows, ["product_id", "location_id"]), ["product_id", "location_id"])
-    star_daily = _daily(star.sales(start_d, end_d), STAR_PAIR)
+    star_daily = _star_daily(star, start_d, end_d, None, None)
     right = star.with_natural_ids(_pair_digest(star_daily, STAR_PAIR)).select(
         "product_id", "location_id", *[F.col(c).alias(f"s_{c}") for c in ["n", "r", "d", "c"]])
     both = left.withColumn("_l", F.lit(True)).join(

@@ -13,30 +13,33 @@ from salesmart.functions import dates
 
 @dataclass
 class Star:
-    """The five mart tables. ``fact`` carries the ``sale_month`` storage
-    partition column next to the fact's own columns."""
+    """The five mart tables and, when built, the daily aggregate. ``fact``
+    and ``daily`` carry the ``sale_month`` storage partition column."""
 
     fact: DataFrame
     dim_date: DataFrame
     dim_customer: DataFrame
     dim_product: DataFrame
     dim_location: DataFrame
+    daily: DataFrame | None = None
 
     @classmethod
-    def from_warehouse(cls, warehouse, layer: str = "mart", version: str | None = None) -> "Star":
-        """The newest committed star of ``warehouse`` (or the given version)."""
-        if version is None:
-            row = warehouse.current(layer)
-            if row is None:
+    def from_warehouse(cls, warehouse, layer: str = "mart", commit=None) -> "Star":
+        """The newest committed star of ``warehouse``, or the one of the given
+        commit-log row."""
+        if commit is None:
+            commit = warehouse.current(layer)
+            if commit is None:
                 raise LookupError(f"no committed {layer} in {warehouse.root}")
-            version = row["version"]
-        v = version
+        v = commit["version"]
+        has_daily = "agg_daily_sales" in (commit["row_counts"] or {})
         return cls(
             fact=warehouse.table(layer, "fact_sales_dw", v),
             dim_date=warehouse.table(layer, "dim_date", v),
             dim_customer=warehouse.table(layer, "dim_customer", v),
             dim_product=warehouse.table(layer, "dim_product", v),
             dim_location=warehouse.table(layer, "dim_location", v),
+            daily=warehouse.table(layer, "agg_daily_sales", v) if has_daily else None,
         )
 
     def fact_table(self) -> DataFrame:
@@ -47,8 +50,25 @@ class Star:
         """Fact rows of a period (whole days), optionally of one product and
         one store given by natural ids. The month partitions outside the
         period are pruned before any file is opened."""
-        start_d, end_d = dates.check_period(start, end)
-        fact = self.fact.filter(dates.fact_in_period(start_d, end_d))
+        return self._select(self.fact, start, end, product_id, location_id)
+
+    def daily_sales(self, start=None, end=None, product_id=None, location_id=None,
+                    all_time: bool = False) -> DataFrame:
+        """Sales per day, product and store (the daily aggregate's columns
+        plus ``sale_date``) for a period of whole days, or all time. Read from
+        the stored aggregate when the mart has one, else aggregated from the
+        fact; both give the same rows."""
+        from salesmart.operators.mart import daily_aggregate
+
+        source = self.daily if self.daily is not None else daily_aggregate(self.fact)
+        rows = self._select(source, start, end, product_id, location_id, all_time)
+        return rows.withColumn("sale_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+
+    def _select(self, rows: DataFrame, start, end, product_id, location_id, all_time: bool = False) -> DataFrame:
+        if not all_time:
+            start_d, end_d = dates.check_period(start, end)
+            rows = rows.filter(dates.fact_in_period(start_d, end_d))
+        fact = rows
         if product_id is not None:
             fact = fact.filter(F.col("product_key").isin(
                 self.surrogate_keys(self.dim_product, "product_id_nk", "product_key", product_id)))

@@ -62,7 +62,7 @@ def star_for(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
         t = tables(spark, source_dir)
         pipeline.build_mart(wh, t.shoppers, t.products, t.stores, t.purchases, fingerprint=fp)
         current = wh.current("mart")
-    return Star.from_warehouse(wh, version=current["version"])
+    return Star.from_warehouse(wh, commit=current)
 
 
 def _geo(spark, source_dir) -> DataFrame:

@@ -23,8 +23,9 @@ MART_ORDER = ["dim_date", "dim_customer", "dim_product", "dim_location", "fact_s
 
 
 def mart_tables(shoppers: DataFrame, products: DataFrame, stores: DataFrame, purchases: DataFrame) -> dict:
-    """The five mart tables in write order. The fact is a function of the
-    dimensions as written, so its keys are exactly the stored ones."""
+    """The five mart tables in write order, then the daily aggregate. The
+    fact is a function of the dimensions as written, so its keys are exactly
+    the stored ones; the aggregate is a function of the fact as written."""
     return {
         "dim_date": mart.dim_date(purchases),
         "dim_customer": mart.dim_customer(shoppers),
@@ -33,6 +34,7 @@ def mart_tables(shoppers: DataFrame, products: DataFrame, stores: DataFrame, pur
         "fact_sales_dw": lambda written: mart.fact_sales(
             purchases, written["dim_customer"], written["dim_product"], written["dim_location"]
         ),
+        "agg_daily_sales": lambda written: mart.daily_aggregate(written["fact_sales_dw"]),
     }
 
 
@@ -42,12 +44,17 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None
     return spark.createDataFrame([(k, layer, v) for k, v in counts.items()], LAYER_COUNT_SCHEMA)
 
 
+def _mart_only(counts: dict[str, int]) -> dict[str, int]:
+    """The row counts of the five mart tables (derived tables left out)."""
+    return {name: counts[name] for name in MART_ORDER if name in counts}
+
+
 def build_mart(warehouse: Warehouse, shoppers, products, stores, purchases,
                fingerprint: str | None = None) -> DataFrame:
     """Build the star straight from the source tables and publish the five
     tables as one version. Returns ``table_name, row_count``."""
     counts = warehouse.publish("mart", mart_tables(shoppers, products, stores, purchases), fingerprint)
-    return _counts_frame(warehouse.spark, counts)
+    return _counts_frame(warehouse.spark, _mart_only(counts))
 
 
 def run_etl(warehouse: Warehouse, shoppers, products, stores, purchases,
@@ -76,7 +83,7 @@ def run_etl(warehouse: Warehouse, shoppers, products, stores, purchases,
     if strict and not validation.first()["validation_passed"]:
         raise ValueError("staged sales failed validation; the mart was not rebuilt")
 
-    mart_counts = warehouse.publish("mart", mart_tables(s_customer, s_product, s_location, s_sales))
+    mart_counts = _mart_only(warehouse.publish("mart", mart_tables(s_customer, s_product, s_location, s_sales)))
     rows = [(k, "staging", v) for k, v in staged_counts.items()] + [(k, "mart", v) for k, v in mart_counts.items()]
     return spark.createDataFrame(rows, LAYER_COUNT_SCHEMA), validation
 
@@ -132,8 +139,8 @@ def reset_tables(warehouse: Warehouse, include_sources: bool = False) -> DataFra
     from salesmart import schemas
 
     spark = warehouse.spark
-    counts = warehouse.publish(
-        "mart", {name: spark.createDataFrame([], stored_schema(name)) for name in MART_ORDER})
+    empty = {name: spark.createDataFrame([], stored_schema(name)) for name in MART_ORDER + ["agg_daily_sales"]}
+    counts = _mart_only(warehouse.publish("mart", empty))
     if include_sources:
         counts.update(warehouse.publish(
             "sample", {name: spark.createDataFrame([], schema) for name, schema in schemas.SAMPLE_TABLES.items()}))
@@ -162,6 +169,6 @@ def load_sample_data(warehouse: Warehouse, products: DataFrame, stores: DataFram
         "sales": lambda w: generate.generate_sales(w["customer"], w["product"], w["location"], n_sales, seed, as_of),
     })
     sample = {name: warehouse.table("sample", name) for name in schemas.SAMPLE_TABLES}
-    mart_counts = warehouse.publish(
-        "mart", mart_tables(sample["customer"], sample["product"], sample["location"], sample["sales"]))
+    mart_counts = _mart_only(warehouse.publish(
+        "mart", mart_tables(sample["customer"], sample["product"], sample["location"], sample["sales"])))
     return _counts_frame(spark, {**source_counts, **mart_counts})

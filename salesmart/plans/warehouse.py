@@ -33,7 +33,7 @@ LOG_SCHEMA = StructType(
 )
 
 # Tables stored partitioned, and by which column.
-PARTITIONED = {"fact_sales_dw": schemas.FACT_PARTITION}
+PARTITIONED = {"fact_sales_dw": schemas.FACT_PARTITION, "agg_daily_sales": schemas.FACT_PARTITION}
 
 
 class Warehouse:

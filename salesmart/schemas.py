@@ -194,6 +194,21 @@ FACT_SALES = _schema(
 )
 # The fact is stored partitioned by calendar month (yyyymm) so date ranges prune.
 FACT_PARTITION = "sale_month"
+# Sales per day, product and store, derived from the fact when the mart is
+# built. Its size is bounded by catalogue x calendar, not by the number of
+# sales, and every star query that does not need the customer reads it.
+AGG_DAILY_SALES = _schema(
+    ("date_key", IntegerType()),
+    ("product_key", LongType()),
+    ("location_key", LongType()),
+    ("number_of_sales", LongType()),
+    ("total_quantity", LongType()),
+    ("total_revenue", DecimalType(22, 2)),
+    ("min_sale_amount", AMOUNT),
+    ("max_sale_amount", AMOUNT),
+    ("first_sale", TimestampNTZType()),
+    ("last_sale", TimestampNTZType()),
+)
 
 # The demo data set's sales: purchases without the arrival time.
 SALES = StructType([f for f in PURCHASES.fields if f.name != "recorded_at"])
@@ -223,6 +238,7 @@ MART_TABLES = {
     "dim_location": DIM_LOCATION,
     "fact_sales_dw": FACT_SALES,
 }
+DERIVED_TABLES = {"agg_daily_sales": AGG_DAILY_SALES}
 # Tables of the demo data set (``load_sample_data``), named as the
 # transactional system names them.
 SAMPLE_TABLES = {"customer": SHOPPERS, "product": PRODUCTS, "location": STORES, "sales": SALES}
@@ -233,6 +249,7 @@ ALL_TABLES = {
     **BATCH_TABLES,
     **STAGING_TABLES,
     **MART_TABLES,
+    **DERIVED_TABLES,
 }
 LAYERS = {
     "source": list(SOURCE_TABLES),

@@ -36,11 +36,11 @@ def test_period_filter_and_columns_reach_the_scan(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_star_period_prunes_month_partitions(spark):
+def test_star_period_reads_only_its_months_of_the_daily_aggregate(spark):
     plan = plan_of(jobs.sales_summary_star(spark, data_dir("sf0.001"), "2024-01-01", "2024-03-31"))
-    fact = scans(plan, "fact_sales_dw")
-    assert fact and all("PartitionFilters: [" in b and "sale_month" in b.split("PartitionFilters:")[1].split("\n")[0]
-                        for b in fact)
+    daily = scans(plan, "agg_daily_sales")
+    assert daily and not scans(plan, "fact_sales_dw")
+    assert all("sale_month" in b.split("PartitionFilters:")[1].split("\n")[0] for b in daily)
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -72,12 +72,12 @@ def test_single_pair_star_query_pushes_surrogate_keys(spark):
     pair = jobs.top_pairs_by_count(spark, folder).first()
     plan = plan_of(jobs.sales_summary_star(spark, folder, product_id=pair.product_id,
                                            location_id=pair.location_id))
-    fact = scans(plan, "fact_sales_dw")
-    pushed = re.search(r"PushedFilters: \[(.*)\]", fact[0]).group(1)
+    daily = scans(plan, "agg_daily_sales")
+    pushed = re.search(r"PushedFilters: \[(.*)\]", daily[0]).group(1)
     assert "product_key" in pushed and "location_key" in pushed
 
 
 def test_name_filtered_star_query_pushes_keys(spark):
     plan = plan_of(jobs.top_sales(spark, data_dir("sf0.001")))
-    pushed = re.search(r"PushedFilters: \[(.*)\]", scans(plan, "fact_sales_dw")[0]).group(1)
+    pushed = re.search(r"PushedFilters: \[(.*)\]", scans(plan, "agg_daily_sales")[0]).group(1)
     assert "product_key" in pushed and "location_key" in pushed
