@@ -131,3 +131,41 @@ def test_ensure_mart_without_sales_creates_empty_tables(spark, t):
     assert (row.ready, row.rebuilt, row.sales_rows, row.fact_rows) == (True, True, 10, 7)
     row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"]).first()
     assert row.rebuilt  # 7 fact rows never equal 10 purchases rows
+
+
+def test_no_match_gives_no_rows(t, star):
+    assert analytics.top_sales(star, "No Such Lamp", "Avonlea").count() == 0
+    assert analytics.top_sales(star, "desk lamp", "AVONLEA", country="Elsewhere").count() == 0
+    assert analytics.sales_summary_star(star, START, END, product_id=0).count() == 0
+    assert analytics.sales_summary(t["purchases"], t["products"], t["stores"], START, END, product_id=0).count() == 0
+    assert analytics.monthly_product_sales(star, product_id=12345).count() == 0
+    assert analytics.monthly_product_insights(star, product_id=12345).count() == 0
+
+
+def test_top_sales_matches_names_ignoring_case_and_accents(star):
+    r = analytics.top_sales(star, "DÉSK LAMP", "avonléa").first()
+    assert (r.product_name, r.city, r.country, r.num_transactions) == ("Desk Lamp", "Avonlea", "Norland", 7)
+    assert r.avg_quantity_per_transaction == D("1.43")
+
+
+def test_resolve_product_cases(spark, t):
+    from salesmart.operators.lookups import resolve_product
+    assert tuple(resolve_product(t["products"], 30).first()) == (30, "Desk Lamp")
+    assert tuple(resolve_product(t["products"], 0).first()) == (0, "Product ID 0")
+    assert tuple(resolve_product(t["products"]).first()) == (30, "Desk Lamp")
+
+
+def test_monthly_history_and_insights(star):
+    months = [tuple(r) for r in analytics.monthly_product_sales(star).collect()]
+    assert months == [(2024, 3, "March", 7, 10, D("99.99"), D("14.28"), D("1.4"))]
+    i = analytics.monthly_product_insights(star).first()
+    assert (i.product_id, i.months_with_sales, i.best_year, i.best_month_name) == (30, 1, 2024, "March")
+    assert (i.avg_monthly_revenue, i.avg_monthly_transactions) == (D("99.99"), D("7.0"))
+
+
+def test_zero_dates_in_a_text_source(spark):
+    # Timestamps as a text export would carry them, a zero date among them.
+    raw = spark.createDataFrame([("2024-03-01 10:00:00",), ("0000-00-00 00:00:00",), (None,), ("2024-02-30 x",)],
+                                "sale_timestamp string")
+    r = quality.zero_dates_in_text(raw, "sale_timestamp").first()
+    assert (r.null_timestamp, r.zero_date, r.null_date_key) == (1, 1, 3)
