@@ -91,6 +91,10 @@ def quarantine_bad_sales(purchases: DataFrame, shoppers: DataFrame, products: Da
     the scan and copy groups are found by an aggregate on ``sale_id`` (partial
     on the map side), so no group of copies is ever gathered in one task.
     Quarantine plus clean rows equal the input rows.
+
+    The row position is taken right at the scan. Both uses of it belong to one
+    query over the same file splits, and a retried task re-reads the same
+    split in the same order, so every copy keeps its position.
     """
     rows = purchases.withColumn("_row", F.monotonically_increasing_id())
     copies = (
