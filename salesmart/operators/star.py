@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions import dates
+from salesmart.operators.mart import daily_aggregate
 
 
 @dataclass
@@ -58,24 +59,23 @@ class Star:
         plus ``sale_date``) for a period of whole days, or all time. Read from
         the stored aggregate when the mart has one, else aggregated from the
         fact; both give the same rows."""
-        from salesmart.operators.mart import daily_aggregate
-
         source = self.daily if self.daily is not None else daily_aggregate(self.fact)
         rows = self._select(source, start, end, product_id, location_id, all_time)
-        return rows.withColumn("sale_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+        key = F.col("date_key")
+        return rows.withColumn("sale_date", F.make_date(
+            (key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100))
 
     def _select(self, rows: DataFrame, start, end, product_id, location_id, all_time: bool = False) -> DataFrame:
         if not all_time:
             start_d, end_d = dates.check_period(start, end)
             rows = rows.filter(dates.fact_in_period(start_d, end_d))
-        fact = rows
         if product_id is not None:
-            fact = fact.filter(F.col("product_key").isin(
+            rows = rows.filter(F.col("product_key").isin(
                 self.surrogate_keys(self.dim_product, "product_id_nk", "product_key", product_id)))
         if location_id is not None:
-            fact = fact.filter(F.col("location_key").isin(
+            rows = rows.filter(F.col("location_key").isin(
                 self.surrogate_keys(self.dim_location, "location_id_nk", "location_key", location_id)))
-        return fact
+        return rows
 
     @staticmethod
     def restrict(fact: DataFrame, dim_rows: DataFrame, key: str, max_keys: int = 10_000) -> DataFrame:
