@@ -83,7 +83,18 @@ REASONS = ["bad_quantity", "null_timestamp", "repeated_row", "total_mismatch",
 
 def quarantine_bad_sales(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
                          stores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split sales into ``(quarantine, clean)``.
+    """Split sales into ``(quarantine, clean)``; see ``judge_sales``."""
+    judged = judge_sales(purchases, shoppers, products, stores)
+    columns = [f.name for f in schemas.PURCHASES.fields]
+    quarantine = judged.filter(F.size("reasons") > 0).select(*columns, "reasons")
+    clean = judged.filter(F.size("reasons") == 0).select(*columns)
+    return quarantine, clean
+
+
+def judge_sales(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
+                stores: DataFrame) -> DataFrame:
+    """Every sales row with ``reasons``, the sorted names of the rules it
+    breaks (empty for a clean row).
 
     A quarantined row carries the sorted names of the rules it breaks. Copies
     of one sale are identical, so the first copy is the one with the smallest
@@ -119,11 +130,8 @@ def quarantine_bad_sales(purchases: DataFrame, shoppers: DataFrame, products: Da
     }
     reasons = F.array_sort(F.filter(
         F.array(*[F.when(checks[name], F.lit(name)) for name in REASONS]), lambda x: x.isNotNull()))
-    judged = flagged.withColumn("reasons", reasons)
     columns = [f.name for f in schemas.PURCHASES.fields]
-    quarantine = judged.filter(F.size("reasons") > 0).select(*columns, "reasons")
-    clean = judged.filter(F.size("reasons") == 0).select(*columns)
-    return quarantine, clean
+    return flagged.withColumn("reasons", reasons).select(*columns, "reasons")
 
 
 def date_diagnostics(purchases: DataFrame) -> DataFrame:

@@ -223,14 +223,29 @@ def validation_report(spark, source_dir):
 
 
 def quarantine_bad_sales(spark, source_dir, output: str | None = None):
-    """Quarantined rows with their reasons; clean and quarantined rows are
-    written under ``output`` (a fresh folder by default) and read back."""
+    """Quarantined rows with their reasons. Clean and quarantined rows are
+    written in one pass under ``output`` (a fresh folder by default), in the
+    partitions ``status=clean`` and ``status=quarantined``; the quarantined
+    rows are read back."""
+    from pyspark.sql import functions as F
+
     t = tables(spark, source_dir)
-    quarantine, clean = quality.quarantine_bad_sales(t.purchases, t.shoppers, t.products, t.stores)
+    judged = quality.judge_sales(t.purchases, t.shoppers, t.products, t.stores)
+    status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
     out = output or config.scratch_path(spark, "quarantine")
-    write_counted(clean, f"{out}/clean_sales")
-    write_counted(quarantine, f"{out}/quarantined_sales")
-    return spark.read.parquet(f"{out}/quarantined_sales")
+    write_counted(judged.withColumn("status", status), out, "status")
+    stored = spark.read.parquet(out)
+    return stored.filter(F.col("status") == "quarantined").drop("status")
+
+
+def clean_sales(spark, output: str):
+    """The clean rows a quarantine run wrote under ``output``, ready to load."""
+    from pyspark.sql import functions as F
+
+    from salesmart import schemas
+
+    stored = spark.read.parquet(output)
+    return stored.filter(F.col("status") == "clean").select(*schemas.PURCHASES.fieldNames())
 
 
 def date_diagnostics(spark, source_dir, preview_output: str | None = None):

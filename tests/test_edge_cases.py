@@ -169,3 +169,16 @@ def test_zero_dates_in_a_text_source(spark):
                                 "sale_timestamp string")
     r = quality.zero_dates_in_text(raw, "sale_timestamp").first()
     assert (r.null_timestamp, r.zero_date, r.null_date_key) == (1, 1, 3)
+
+
+def test_quarantine_job_writes_both_outputs_in_one_pass(spark):
+    import tempfile
+    from salesmart.plans import jobs
+    from tests.conftest import data_dir
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/out"
+    folder = data_dir("sf0.001")
+    bad = jobs.quarantine_bad_sales(spark, folder, output=out)
+    clean = jobs.clean_sales(spark, out)
+    total = spark.read.parquet(f"{folder}/purchases.parquet").count()
+    assert bad.count() + clean.count() == total and bad.count() > 0
+    assert bad.columns[-1] == "reasons" and "status" not in bad.columns
