@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,12 +61,23 @@ class Warehouse:
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         counts: dict[str, int] = {}
         written: dict[str, DataFrame] = {}
-        for name, value in tables.items():
-            df = value(written) if callable(value) else value
+
+        def write(name: str, df: DataFrame) -> None:
             counts[name] = write_counted(df, self.table_path(layer, version, name), PARTITIONED.get(name))
             written[name] = self.table(layer, name, version)
-        self._commit(layer, version, fingerprint, counts)
-        return counts
+
+        # Tables given as DataFrames do not depend on each other: their jobs
+        # are submitted together and share the cluster. Dependent tables
+        # follow one by one, in the order given.
+        independent = {n: v for n, v in tables.items() if not callable(v)}
+        with ThreadPoolExecutor(max_workers=max(1, min(len(independent), 8))) as pool:
+            for future in [pool.submit(write, n, v) for n, v in independent.items()]:
+                future.result()
+        for name, value in tables.items():
+            if callable(value):
+                write(name, value(written))
+        self._commit(layer, version, fingerprint, {n: counts[n] for n in tables})
+        return {n: counts[n] for n in tables}
 
     def _commit(self, layer: str, version: str, fingerprint: str | None, counts: dict[str, int]) -> None:
         row = (layer, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fingerprint, counts)

@@ -73,3 +73,14 @@ def test_append_rows_fills_defaults(spark):
                                                                 dt.datetime(2025, 2, 1)).collect()}
     assert (added["Annex"].location_id, added["Harbour"].location_id) == (41, 42)
     assert added["Annex"].is_active and added["Harbour"].created_at == dt.datetime(2025, 2, 1)
+
+
+def test_failing_independent_table_blocks_the_commit(spark):
+    t = fixtures.tables(spark)
+    wh = fresh(spark)
+    # Two independent tables written together; one fails in ANSI mode.
+    tables = {"dim_product": t["products"].select("product_id"),
+              "dim_location": t["stores"].select((F.col("location_id") / F.lit(0)).alias("x"))}
+    with pytest.raises(Exception):
+        wh.publish("mart", tables)
+    assert wh.current("mart") is None
