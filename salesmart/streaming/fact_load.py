@@ -31,6 +31,10 @@ def dim_date_path(target: str) -> str:
     return f"{target}/dim_date"
 
 
+def daily_path(target: str) -> str:
+    return f"{target}/agg_daily_sales"
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
                dim_customer: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> None:
     """Load one micro-batch; safe to run again for the same batch id."""
@@ -47,6 +51,10 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
         schemas.FACT_PARTITION, F.lit(int(batch_id)).alias(BATCH),
     ).sortWithinPartitions(schemas.FACT_PARTITION, "sale_id_nk")
     write_batch_partitions(fact, fact_path(target), schemas.FACT_PARTITION, BATCH)
+    # This batch's share of the daily aggregate, from the fact rows it wrote.
+    written = read_if_exists(spark, fact_path(target)).filter(F.col(BATCH) == F.lit(int(batch_id)))
+    partial = mart.daily_aggregate(written).withColumn(BATCH, F.lit(int(batch_id)))
+    write_batch_partitions(partial, daily_path(target), schemas.FACT_PARTITION, BATCH)
 
     days = batch.filter(F.col("sale_timestamp").isNotNull()).select(
         F.to_date("sale_timestamp").alias("full_date")).distinct()
@@ -88,3 +96,32 @@ def loaded_dim_date(spark: SparkSession, target: str) -> DataFrame:
     if df is None:
         return spark.createDataFrame([], schemas.DIM_DATE)
     return df.select(*[f.name for f in schemas.DIM_DATE.fields])
+
+
+def loaded_daily(spark: SparkSession, target: str) -> DataFrame | None:
+    """The daily aggregate of the loaded fact: the batches' partials merged
+    per day, product and store (a small table; sums add, extremes combine)."""
+    partials = read_if_exists(spark, daily_path(target))
+    if partials is None:
+        return None
+    return partials.groupBy(schemas.FACT_PARTITION, "date_key", "product_key", "location_key").agg(
+        F.sum("number_of_sales").cast("bigint").alias("number_of_sales"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+        F.min("min_sale_amount").alias("min_sale_amount"),
+        F.max("max_sale_amount").alias("max_sale_amount"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
+
+
+def loaded_star(spark: SparkSession, target: str, dim_customer: DataFrame, dim_product: DataFrame,
+                dim_location: DataFrame):
+    """The star as loaded by the stream, ready for the star queries."""
+    from salesmart.operators.star import Star
+
+    fact = read_if_exists(spark, fact_path(target))
+    if fact is None:
+        raise LookupError(f"nothing loaded under {target}")
+    return Star(fact=fact.drop(BATCH), dim_date=loaded_dim_date(spark, target), dim_customer=dim_customer,
+                dim_product=dim_product, dim_location=dim_location, daily=loaded_daily(spark, target))
\ No newline at end of file

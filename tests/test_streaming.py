@@ -98,3 +98,19 @@ def test_registered_streaming_jobs_read_whole_table(spark):
     fact = jobs.incremental_fact_load(spark, folder)
     assert fact.count() == jobs.fact_sales(spark, folder).count()
     assert_same_rows(jobs.streaming_daily_sales(spark, folder), daily_sales.STREAMING_DAILY_SALES_SQL, folder)
+
+
+def test_star_queries_run_on_the_streamed_mart(spark, landing):
+    from salesmart.operators import analytics
+    _arrive(spark, landing, range(1, CHUNKS + 1))
+    target = tempfile.mkdtemp(prefix="fact-star-")
+    checkpoint = tempfile.mkdtemp(prefix="fact-star-ckpt-")
+    t = jobs.tables(spark, landing["source"])
+    c, p, l = mart.dim_customer(t.shoppers), mart.dim_product(t.products), mart.dim_location(t.stores)
+    stream = common.purchases_stream(spark, landing["folder"], "chunk-*.parquet", files_per_trigger=2)
+    fact_load.start_fact_load(stream, target, checkpoint, c, p, l).awaitTermination()
+    streamed = fact_load.loaded_star(spark, target, c, p, l)
+    assert streamed.daily is not None
+    batch_star = jobs.star_for(spark, landing["source"])
+    for query in (analytics.sales_summary_star, analytics.pair_report, analytics.peak_day_star):
+        assert rows_of_spark(query(streamed)) == rows_of_spark(query(batch_star))
