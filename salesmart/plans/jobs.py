@@ -443,6 +443,21 @@ def incremental_fact_load(spark, source_dir, pattern="purchases.parquet", files_
     return fact_load.loaded_fact(spark, target)
 
 
+def live_pair_report(spark, source_dir, start=None, end=None, pattern="purchases.parquet",
+                     files_per_trigger=None, target: str | None = None, checkpoint: str | None = None):
+    """The pair report on the mart kept current by the streaming fact load:
+    stream what has arrived, then answer from the streamed fact's daily
+    aggregate."""
+    from salesmart.streaming import fact_load
+
+    default_target, default_checkpoint = _stream_target(spark, "live_mart")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    incremental_fact_load(spark, source_dir, pattern, files_per_trigger, target, checkpoint)
+    dims = {name: spark.read.parquet(f"{target}/{name}") for name in ("dim_customer", "dim_product", "dim_location")}
+    live = fact_load.loaded_star(spark, target, dims["dim_customer"], dims["dim_product"], dims["dim_location"])
+    return analytics.pair_report(live, start, end)
+
+
 def streaming_daily_sales(spark, source_dir, pattern="purchases.parquet", files_per_trigger=None,
                           target: str | None = None, checkpoint: str | None = None):
     """Stream the purchases files of ``source_dir`` into running daily sales
