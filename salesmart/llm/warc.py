@@ -7,9 +7,10 @@ A reader has to find the records in a stream of bytes in which a payload may
 itself contain what looks like a record. Each task reports every place where a
 record could begin, with the place where its successor would have to begin
 according to its length. The chain that starts at the beginning of a file holds
-the real records. It is followed by pointer jumping: in every round, links are
-joined with themselves and so reach twice as far, and a file of a million records
-takes twenty rounds. What the chain never reaches was payload.
+the real records; what it never reaches was payload. Within a block of the file
+the task that reads it already knows where each chain leaves the block. From
+block to block the chain is followed by pointer jumping: in every round, links
+are joined with themselves and so reach twice as far.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import compress
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ from salesmart.config import ensure_checkpoint_dir, scratch_path
 #: Smaller payloads are stored again each time.
 LEAST_SHARED_BYTES = 100
 FILE_RECORDS = 20_000
+#: Bytes of an archive whose possible records are linked within a task.
+BLOCK_BYTES = 64 << 20
 
 _MAGIC = b"WARC/1.1\r\n"
 _GAP = b"\r\n\r\n"
@@ -86,6 +90,8 @@ class _Candidate:
     missing: int
     #: Whether the mark after the header already belongs to the payload.
     starts_with_mark: bool
+    #: Where the chain from here leaves the block; known at the block's end.
+    exit: int | None = None
     digest: hashlib._Hash = field(default_factory=hashlib.sha256)
 
     def read_on(self, text: bytes) -> bool:
@@ -100,43 +106,65 @@ class _Candidate:
         return not self.missing
 
 
-_CANDIDATE = pa.schema([("file", pa.string()), ("at", pa.int64()), ("next", pa.int64()), ("record_id", pa.string()),
+_CANDIDATE = pa.schema([("file", pa.string()), ("at", pa.int64()), ("next", pa.int64()), ("exit", pa.int64()), ("record_id", pa.string()),
                         ("record_type", pa.string()), ("bytes", pa.int64()), ("digest", pa.string()),
                         ("refers_to", pa.string())])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close_block(block: list[_Candidate]) -> None:
+    """Tell each candidate of a block where its chain leaves the block."""
+    exits: dict[int, int] = {}
+    for x in reversed(block):
+        x.exit = exits[x.at] = exits.get(x.next, x.next)
+    block.clear()
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Every possible record of the files of a task. The text between two marks
     arrives as one row; a payload with marks in it spans several rows, so its
     digest is carried on from row to row."""
-    file, at, open_records = None, 0, []
+    file, at = None, 0
+    open_records: list[_Candidate] = []
+    block: list[_Candidate] = []
+    done: list[tuple[str, _Candidate]] = []
+
+    def known() -> pa.RecordBatch:
+        rows = [_described(name, x) for name, x in done if x.exit is not None]
+        done[:] = [(name, x) for name, x in done if x.exit is None]
+        return pa.RecordBatch.from_pylist(rows, _CANDIDATE)
+
     for batch in batches:
-        done = []
         for name, start, text in zip(*(batch.column(k).to_pylist() for k in ("file", "start", "value")), strict=True):
             if start:
                 raise ValueError(f"{name} was split; archives are read whole, so they must be compressed with gzip")
             if name != file:
+                _close_block(block)
                 file, at, open_records = name, 0, []
-                if not text.startswith(_MAGIC):
-                    at -= len(_BREAK) - len(_GAP)  # not a record; the chain finds no beginning
-                else:
+                if text.startswith(_MAGIC):
                     text = text[len(_MAGIC):]
+                else:
+                    at -= len(_MAGIC)  # no record begins the file, so no chain does
             else:
                 complete = [x.read_on(text) for x in open_records]
                 done += [(file, x) for x in compress(open_records, complete)]
                 open_records = [x for x, over in zip(open_records, complete, strict=True) if not over]
+            if block and block[0].at // block_bytes < at // block_bytes:
+                _close_block(block)
             head, gap, rest = text.partition(_GAP)
             fields = {k.lower(): v for k, v in _FIELD.findall(head)}
             length = fields.get(b"content-length", b"")
             if length.isdigit():
                 begin = at + len(_MAGIC) + len(head) + len(_GAP)
                 found = _Candidate(at, begin + int(length) + len(_GAP), fields, int(length), not gap)
+                block.append(found)
                 if gap and found.read(rest):
                     done.append((file, found))
                 else:
                     open_records.append(found)
             at += len(_MAGIC) + len(text) + len(_GAP)
-        yield pa.RecordBatch.from_pylist([_described(name, x) for name, x in done], _CANDIDATE)
+        yield known()
+    _close_block(block)
+    yield known()
 
 
 def _described(file: str, x: _Candidate) -> dict:
@@ -146,14 +174,14 @@ def _described(file: str, x: _Candidate) -> dict:
     revisit = text(b"warc-type") == "revisit"
     length = x.fields.get(b"warc-payload-length" if revisit else b"content-length", b"")
     return {
-        "file": file, "at": x.at, "next": x.next, "record_id": text(b"warc-record-id"), "record_type": text(b"warc-type"),
+        "file": file, "at": x.at, "next": x.next, "exit": x.exit, "record_id": text(b"warc-record-id"), "record_type": text(b"warc-type"),
         "bytes": int(length) if length.isdigit() else None,
         "digest": (text(b"warc-payload-digest") or "").removeprefix("sha256:") if revisit else x.digest.hexdigest(),
         "refers_to": text(b"warc-refers-to"),
     }
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of gzip-compressed archives: ``record_id, record_type, bytes,
     digest, refers_to``.
 
@@ -166,19 +194,33 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("value"))
     found = rows.mapInArrow(
-        _candidates, "file string, at long, next long, record_id string, record_type string, bytes long, "
+        partial(_candidates, block_bytes=block_bytes), "file string, at long, next long, exit long, record_id string, record_type string, bytes long, "
                      "digest string, refers_to string",
-    ).withColumn("file", F.xxhash64("file")).checkpoint()
-    return found.join(_chained(found.select("file", "at", "next")), ["file", "at"], "left_semi").drop("file", "at", "next")
-
-
-def _chained(links: DataFrame) -> DataFrame:
-    """``file, at`` of every place that the chain from the start of a file
-    reaches, by doubling the reach of the links."""
-    reached = links.filter("at = 0").select("file", "at").checkpoint()
+    ).withColumns({"file": F.xxhash64("file"), "block": F.floor(F.col("at") / block_bytes)}).checkpoint()
+    entries = _entries(found.select("file", "at", F.col("exit").alias("next"))).select(
+        "file", F.floor(F.col("at") / block_bytes).alias("block"), F.col("at").alias("entry"))
+    records = ["record_id", "record_type", "bytes", "digest", "refers_to"]
+
+    def follow(block: pa.Table) -> pa.Table:
+        nexts = dict(zip(block.column("at").to_pylist(), block.column("next").to_pylist(), strict=True))
+        place, reached = block.column("entry")[0].as_py(), set()
+        while place in nexts:
+            reached.add(place)
+            place = nexts[place]
+        return block.filter(pa.array([at in reached for at in block.column("at").to_pylist()], pa.bool_())).select(records)
+
+    return found.join(entries, ["file", "block"]).groupBy("file", "block").applyInArrow(
+        follow, "record_id string, record_type string, bytes long, digest string, refers_to string")
+
+
+def _entries(links: DataFrame) -> DataFrame:
+    """``file, at`` of every place where the chain from the start of a file
+    enters a block, by doubling the reach of the links."""
+    reached = links.filter("at = 0").select("file", "at")
     while True:
         step = links.withColumnRenamed("next", "then")
-        more = reached.join(step, ["file", "at"]).select("file", F.col("then").alias("at")).checkpoint()
+        more = reached.join(step, ["file", "at"]).select("file", F.col("then").alias("at")).join(
+            links.select("file", "at"), ["file", "at"], "left_semi").checkpoint()
         if more.isEmpty():
             return reached
         reached = reached.union(more)
@@ -192,11 +234,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive_round_trip(spark.read.parquet(f"{folder}/pages.parquet"))
 
 
-def archive_round_trip(pages: DataFrame) -> DataFrame:
+def archive_round_trip(pages: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Writes archives to the shared folder and returns what they hold."""
     path = scratch_path(pages.sparkSession, "archives")
     write_archives(pages, path)
     number = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).cast("long")
-    return read_archives(pages.sparkSession, path).select(
+    return read_archives(pages.sparkSession, path, block_bytes).select(
         number("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", F.when(F.col("record_type") == "revisit", number("refers_to")).alias("refers_to"))

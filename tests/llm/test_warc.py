@@ -18,7 +18,8 @@ PAYLOADS = [
 ]
 
 
-def test_round_trip(spark):
+@pytest.mark.parametrize("block_bytes", [700, 1 << 26])
+def test_round_trip(spark, block_bytes):
     pages = [(i + 1, "http://example.com/\r\nContent-Length: 3" if i % 2 else None, p) for i, p in enumerate(PAYLOADS)]
     first = {}
     expected = set()
@@ -27,7 +28,7 @@ def test_round_trip(spark):
         seen = first.setdefault(raw, i) if len(raw) >= 100 else i
         expected.add((i, len(raw), hashlib.sha256(raw).hexdigest(),
                       "response" if seen == i else "revisit", None if seen == i else seen))
-    found = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    found = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string"), block_bytes).collect()
     assert len(found) == len(pages) and set(map(tuple, found)) == expected
 
 
