@@ -216,11 +216,12 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
 def _entries(links: DataFrame) -> DataFrame:
     """``file, at`` of every place where the chain from the start of a file
     enters a block, by doubling the reach of the links."""
+    places = links.select("file", "at")
     reached = links.filter("at = 0").select("file", "at")
     while True:
         step = links.withColumnRenamed("next", "then")
         more = reached.join(step, ["file", "at"]).select("file", F.col("then").alias("at")).join(
-            links.select("file", "at"), ["file", "at"], "left_semi").checkpoint()
+            places, ["file", "at"], "left_semi").checkpoint()
         if more.isEmpty():
             return reached
         reached = reached.union(more)
