@@ -1,36 +1,29 @@
-"""Join helpers: size-checked broadcasts and NULL-key handling."""
+"""Joins on keys that are often NULL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor without further thought.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows. Reads at most
-    ``max_rows + 1`` rows, so the check itself stays bounded."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str, spread: int = 1024) -> DataFrame:
     """Left join on a key that is often NULL (guest sales, for instance).
 
     A NULL key matches nothing, but in a shuffle join all NULLs hash to one
-    reducer. Each left row gets a spread value: 0 for a real key, and for a
-    NULL key a number from 1 to ``spread`` hashed from the row itself. The join
-    runs on (key, spread) with the right side at spread 0, so matches are
-    unchanged and NULL-key rows scatter over many reducers. The hash is of the
-    row, so a retried task routes its rows the same way.
+    reducer. The join therefore runs on the key together with a spread value: 0
+    for a real key, and for a NULL key a number from 1 to ``spread`` hashed from
+    the row itself. Both form one struct, because Spark would turn a separate
+    constant column into a filter and shuffle on the key alone. The hash is of
+    the row, so a retried task routes its rows the same way.
     """
-    spread_col = "_join_spread"
-    left_spread = left.withColumn(
-        spread_col,
-        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(spread)) + 1)
-        .otherwise(F.lit(0))
-        .cast("int"),
+    joined = "_join_key"
+
+    def spread_key(value: Column) -> Column:
+        return F.struct(F.col(key).alias("key"), value.cast("int").alias("spread"))
+
+    scattered = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(spread)) + 1).otherwise(F.lit(0))
+    return (
+        left.withColumn(joined, spread_key(scattered))
+        .join(right.withColumn(joined, spread_key(F.lit(0))).drop(key), joined, "left")
+        .drop(joined)
     )
-    right_spread = right.withColumn(spread_col, F.lit(0).cast("int"))
-    return left_spread.join(right_spread, [key, spread_col], "left").drop(spread_col)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions.dates import as_date, wall_clock
 from salesmart.functions.draws import uniform_int, weighted_choice
-from salesmart.functions.joins import BROADCAST_MAX_ROWS
 from salesmart.operators.keys import assign_surrogate_keys
 
 # Invented given names and family names for synthetic customers.
@@ -69,7 +68,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, load_time: dt.dat
 
 def _indexed(df: DataFrame, key: str, *extra: str) -> tuple[DataFrame, int]:
     """Distinct ids numbered 1..k in id order, and k."""
-    indexed = assign_surrogate_keys(df.select(key, *extra), key, "_idx", bound=df)
+    indexed = assign_surrogate_keys(df.select(key, *extra), key, "_idx")
     count = indexed.agg(F.coalesce(F.max("_idx"), F.lit(0)).alias("k")).first()["k"]
     return indexed, int(count)
 
@@ -82,8 +81,8 @@ def generate_sales(shoppers: DataFrame, products: DataFrame, stores: DataFrame,
     time is ``as_of``'s day minus 0-730 days at a drawn hour and minute; the
     quantity follows ``QUANTITY_WEIGHTS``; the price is the list price times a
     factor in [0.80, 1.00], rounded half up to cents; the total is exact.
-    Each draw is joined to its row by a dense index: the catalogues are
-    broadcast, the customer list is a shuffle join on uniformly drawn keys.
+    Each draw is joined to its row by a dense index. The planner broadcasts a
+    catalogue that is small enough; otherwise the drawn keys shuffle evenly.
     """
     spark = shoppers.sparkSession
     customers, n_customers = _indexed(shoppers, "customer_id")
@@ -108,14 +107,10 @@ def generate_sales(shoppers: DataFrame, products: DataFrame, stores: DataFrame,
         (uniform_int(seed, "product", row_id, n_products) + 1).alias("_p"),
         (uniform_int(seed, "store", row_id, n_stores) + 1).alias("_l"),
     )
-    def sized(df: DataFrame, rows: int) -> DataFrame:
-        # Counted above: broadcast only what is known to be small.
-        return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
-
     rows = (
-        draws.join(sized(customers.select(F.col("_idx").alias("_c"), "customer_id"), n_customers), "_c")
-        .join(sized(catalogue.select(F.col("_idx").alias("_p"), "product_id", "unit_price"), n_products), "_p")
-        .join(sized(shops.select(F.col("_idx").alias("_l"), "location_id"), n_stores), "_l")
+        draws.join(customers.select(F.col("_idx").alias("_c"), "customer_id"), "_c")
+        .join(catalogue.select(F.col("_idx").alias("_p"), "product_id", "unit_price"), "_p")
+        .join(shops.select(F.col("_idx").alias("_l"), "location_id"), "_l")
     )
     price = F.round(F.col("unit_price") * F.col("_factor"), 2).cast("decimal(10,2)")
     return rows.select(

@@ -2,11 +2,11 @@
 
 A global ``row_number()`` would pull every key through one task, and
 ``monotonically_increasing_id`` alone leaves gaps that depend on the
-partitioning. Instead the keys are range-partitioned by sampled quantiles (so a
+partitioning. Instead the rows are range-partitioned by sampled quantiles (so a
 dense cluster of keys still spreads over many tasks), sorted within each range,
 and checkpointed so the partition contents are fixed. Each range then counts its
 rows, a running sum over those counts (one row per range) gives each range's
-offset, and the offsets are broadcast back. The result equals a global
+offset, and the offsets are joined back. The result equals a global
 ``row_number()`` over the natural key and does not depend on partitioning,
 parallelism or row order.
 """
@@ -17,50 +17,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir
-from salesmart.functions.joins import fits_in_broadcast
 
-# Inputs up to this many rows are numbered in one task without checkpointing.
-SINGLE_TASK_MAX_ROWS = 200_000
 _PART = "_sk_range"
 _ROW = "_sk_row"
 _BEFORE = "_sk_before"
 
 
-def assign_surrogate_keys(
-    df: DataFrame,
-    key: str,
-    out: str = "surrogate_key",
-    offset: int = 0,
-    ranges: int | None = None,
-    large: bool = False,
-    bound: DataFrame | None = None,
-) -> DataFrame:
-    """One row per distinct ``key`` (the first copy of repeated rows) with
-    ``out`` = ``offset`` + its 1-based position in ascending ``key`` order.
+def number_rows(df: DataFrame, order: str, out: str, offset: int = 0, ranges: int | None = None) -> DataFrame:
+    """Every row of ``df`` with ``out`` = ``offset`` + its 1-based position in
+    ascending ``order``; rows that are equal in it get successive numbers.
 
-    NULL keys are dropped: a NULL has no place in the order. Inputs of more
-    than ``SINGLE_TASK_MAX_ROWS`` rows, or any input when ``large`` is set
-    (which skips the size check), are checkpointed to the session's
-    checkpoint folder as part of the call. ``bound`` is a cheaper DataFrame
-    with at least as many rows as ``df`` (the raw table under an aggregate,
-    say): the size check then reads it, and stops after a bounded number of
-    rows, instead of running ``df``'s whole plan.
+    The rows are checkpointed to the session's checkpoint folder by the call.
     """
-    df = df.filter(F.col(key).isNotNull())
-    if not large and fits_in_broadcast(df if bound is None else bound, SINGLE_TASK_MAX_ROWS):
-        # Bounded input: a single ordered window is cheaper than a checkpoint.
-        order = Window.orderBy(key)
-        return df.dropDuplicates([key]).withColumn(
-            out, (F.row_number().over(order) + F.lit(offset)).cast("long")
-        )
-
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = (
-        df.repartitionByRange(n, key)
-        .dropDuplicates([key])
-        .sortWithinPartitions(key)
+        df.repartitionByRange(n, order)
+        .sortWithinPartitions(order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -77,6 +51,22 @@ def assign_surrogate_keys(
     )
 
 
+def assign_surrogate_keys(
+    df: DataFrame,
+    key: str,
+    out: str = "surrogate_key",
+    offset: int = 0,
+    ranges: int | None = None,
+) -> DataFrame:
+    """One row per distinct ``key`` (the first copy of repeated rows) with
+    ``out`` = ``offset`` + its 1-based position in ascending ``key`` order.
+
+    NULL keys are dropped: a NULL has no place in the order. Copies of a key
+    are removed before the range shuffle, most of them on the map side.
+    """
+    return number_rows(df.filter(F.col(key).isNotNull()).dropDuplicates([key]), key, out, offset, ranges)
+
+
 def extend_surrogate_keys(
     existing: DataFrame,
     incoming: DataFrame,

@@ -73,7 +73,7 @@ def dim_customer(shoppers: DataFrame) -> DataFrame:
         "phone",
         "created_at",
     )
-    keyed = assign_surrogate_keys(current, "customer_id_nk", "customer_key", bound=shoppers)
+    keyed = assign_surrogate_keys(current, "customer_id_nk", "customer_key")
     return _conform(keyed, schemas.DIM_CUSTOMER)
 
 
@@ -130,15 +130,15 @@ def fact_sales(
 
     Guests (NULL customer) are spread over the customer join's reducers
     instead of landing on one; a hot customer is split by adaptive execution.
-    Then one range shuffle on ``sale_id`` both removes repeated rows and
-    numbers the sales; because sale numbers follow time closely, each write
-    task then holds few months and the month partitions get few, large files.
+    Sale numbers do not follow the time of sale, so the numbered rows are
+    gathered by month before the write: a month gets one file, or as many as
+    its size asks for, instead of one from every task.
     """
     customers = dim_customer.select(F.col("customer_id_nk").alias("customer_id"), "customer_key")
     with_customer = left_join_nullable_key(
         loadable_sales(purchases, dim_product, dim_location), customers, "customer_id"
     )
-    keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key", large=True)
+    keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key")
     fact = keyed.select(
         "sales_key",
         F.col("sale_id").alias("sale_id_nk"),
@@ -157,6 +157,7 @@ def fact_sales(
     return (
         _conform(fact, schemas.FACT_SALES)
         .withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
+        .hint("rebalance", F.col(schemas.FACT_PARTITION))
         .sortWithinPartitions(schemas.FACT_PARTITION, "product_key", "location_key", "sale_id_nk")
     )
 
@@ -177,7 +178,8 @@ def daily_aggregate(fact: DataFrame) -> DataFrame:
         F.max("total_amount").alias("max_sale_amount"),
         F.min("sale_timestamp").alias("first_sale"),
         F.max("sale_timestamp").alias("last_sale"),
-    ).select(*[f.name for f in schemas.AGG_DAILY_SALES.fields], schemas.FACT_PARTITION).sortWithinPartitions(
+    ).select(*[f.name for f in schemas.AGG_DAILY_SALES.fields], schemas.FACT_PARTITION).hint(
+        "rebalance", F.col(schemas.FACT_PARTITION)).sortWithinPartitions(
         schemas.FACT_PARTITION, "product_key", "location_key")
 
 

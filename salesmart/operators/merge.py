@@ -37,7 +37,9 @@ def upsert_countries(countries: DataFrame, feed: DataFrame) -> DataFrame:
     first = F.struct("listed_at", "country_name", "country_subregion", "country_region")
     added = candidates.groupBy("_k").agg(F.min_by(first, "listed_at").alias("f")).select("f.*")
     max_id = countries.agg(F.coalesce(F.max("country_id"), F.lit(0)).alias("m")).first()["m"]
-    keyed = assign_surrogate_keys(added, "listed_at", "country_id", offset=int(max_id))
+    # The name decides between countries listed at the same time.
+    ordered = added.withColumn("_order", F.struct("listed_at", "country_name"))
+    keyed = assign_surrogate_keys(ordered, "_order", "country_id", offset=int(max_id))
     new_rows = keyed.select(
         "country_id",
         F.regexp_replace("country_name", r"^\s+|\s+$", "").alias("country_name"),

@@ -28,7 +28,7 @@ def _flagged_keys(table: DataFrame, column: str, flag: str) -> DataFrame:
 
 def _with_lookups(sales: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales with one flag per reference: does the customer, product and
-    store exist. Rows keep their multiplicity."""
+    store exist."""
     flagged = left_join_nullable_key(sales, _flagged_keys(shoppers, "customer_id", "_has_customer"), "customer_id")
     flagged = left_join_nullable_key(flagged, _flagged_keys(products, "product_id", "_has_product"), "product_id")
     return left_join_nullable_key(flagged, _flagged_keys(stores, "location_id", "_has_store"), "location_id")
@@ -38,15 +38,32 @@ def validation_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame
     """Counts over staged sales, every repeated row counted again: rows, NULL
     timestamps, and rows naming an unknown customer (guests are not orphans),
     product or store; passes when all four are zero. It only reports."""
-    rows = _with_lookups(
-        sales.select("sale_timestamp", "customer_id", "product_id", "location_id"), shoppers, products, stores
-    )
-    return rows.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("sale_timestamp").isNull()).alias("invalid_dates"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_has_customer").isNull()).alias("orphan_customers"),
-        F.count_if(F.col("_has_product").isNull()).alias("orphan_products"),
-        F.count_if(F.col("_has_store").isNull()).alias("orphan_locations"),
+    # One scan counts the rows of each id and of the table as a whole; only
+    # these counts meet the lookups.
+    ids = ["customer_id", "product_id", "location_id"]
+    counts = sales.select(*ids, F.col("sale_timestamp").isNull().alias("undated")).groupingSets(
+        [[F.col("customer_id")], [F.col("product_id")], [F.col("location_id")], []], *ids
+    ).agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"), F.count_if("undated").alias("undated"))
+
+    def known(table: DataFrame, column: str, level: int) -> DataFrame:
+        return _flagged_keys(table, column, "known").select(F.lit(level).alias("level"), F.col(column).alias("id"), "known")
+
+    # grouping_id has a bit for every id that a level leaves out.
+    known_ids = known(shoppers, "customer_id", 3).union(known(products, "product_id", 5)).union(
+        known(stores, "location_id", 6))
+    checked = counts.select("level", F.coalesce(*ids).alias("id"), "n", "undated").join(known_ids, ["level", "id"], "left")
+
+    def total(level: int, column: str = "n", condition=F.lit(True)):
+        rows = F.when((F.col("level") == level) & condition, F.col(column))
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
+    unknown = F.col("known").isNull()
+    return checked.agg(
+        total(7).alias("total_records"),
+        total(7, "undated").alias("invalid_dates"),
+        total(3, condition=unknown & F.col("id").isNotNull()).alias("orphan_customers"),
+        total(5, condition=unknown).alias("orphan_products"),
+        total(6, condition=unknown).alias("orphan_locations"),
     ).withColumn(
         "validation_passed",
         (F.col("invalid_dates") + F.col("orphan_customers") + F.col("orphan_products") + F.col("orphan_locations")) == 0,
@@ -97,31 +114,19 @@ def judge_sales(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
     breaks (empty for a clean row).
 
     A quarantined row carries the sorted names of the rules it breaks. Copies
-    of one sale are identical, so the first copy is the one with the smallest
-    row position; every further copy is ``repeated_row``. Positions come from
-    the scan and copy groups are found by an aggregate on ``sale_id`` (partial
-    on the map side), so no group of copies is ever gathered in one task.
-    Quarantine plus clean rows equal the input rows.
-
-    The row position is taken right at the scan. Both uses of it belong to one
-    query over the same file splits, and a retried task re-reads the same
-    split in the same order, so every copy keeps its position.
+    of one sale are identical rows: they are counted (first on the map side, so
+    no group of copies is ever gathered in one task), judged once, and given
+    out again, every copy after the first as ``repeated_row``. Quarantine plus
+    clean rows equal the input rows.
     """
-    rows = purchases.withColumn("_row", F.monotonically_increasing_id())
-    copies = (
-        rows.groupBy("sale_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-        .filter(F.col("_n") > 1)
-        .select("sale_id", "_first")
-    )
-    flagged = _with_lookups(rows, shoppers, products, stores)
-    # The copy groups are few; adaptive execution sees their real size after
-    # the aggregate and broadcasts them when they fit, else sort-merges.
-    flagged = left_join_nullable_key(flagged, copies, "sale_id")
+    columns = [f.name for f in schemas.PURCHASES.fields]
+    counted = purchases.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = _with_lookups(counted, shoppers, products, stores).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
     checks = {
         "bad_quantity": F.coalesce(F.col("quantity") <= 0, F.lit(False)),
         "null_timestamp": F.col("sale_timestamp").isNull(),
-        "repeated_row": F.col("_first").isNotNull() & (F.col("_row") != F.col("_first")),
+        "repeated_row": F.col("_copy") > 1,
         "total_mismatch": F.coalesce(
             F.col("total_amount") != (F.col("quantity") * F.col("unit_price")), F.lit(False)),
         "unknown_customer": F.col("customer_id").isNotNull() & F.col("_has_customer").isNull(),
@@ -130,7 +135,6 @@ def judge_sales(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
     }
     reasons = F.array_sort(F.filter(
         F.array(*[F.when(checks[name], F.lit(name)) for name in REASONS]), lambda x: x.isNotNull()))
-    columns = [f.name for f in schemas.PURCHASES.fields]
     return flagged.withColumn("reasons", reasons).select(*columns, "reasons")
 
 
@@ -278,9 +282,10 @@ def check_foreign_keys(tables: dict[str, DataFrame], star: Star | None = None) -
     for child, c_col, parent, p_col in refs:
         values = all_tables[child].select(F.col(c_col).alias("_v")).filter(F.col("_v").isNotNull())
         keys = all_tables[parent].select(F.col(p_col).alias("_v")).distinct()
-        missing = values.join(keys, "_v", "left_anti")
+        # Counted per value first, so a value of very many rows shuffles as one.
+        missing = values.groupBy("_v").agg(F.count(F.lit(1)).alias("n")).join(keys, "_v", "left_anti")
         parts.append(missing.agg(
-            F.count(F.lit(1)).alias("violations"), F.count_distinct("_v").alias("distinct_missing")
+            F.coalesce(F.sum("n"), F.lit(0)).alias("violations"), F.count(F.lit(1)).alias("distinct_missing")
         ).select(F.lit(f"{child}.{c_col}").alias("child"), F.lit(f"{parent}.{p_col}").alias("parent"),
                  "violations", "distinct_missing"))
     return reduce(DataFrame.unionByName, parts)

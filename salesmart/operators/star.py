@@ -78,29 +78,26 @@ class Star:
         return rows
 
     @staticmethod
-    def restrict(fact: DataFrame, dim_rows: DataFrame, key: str, max_keys: int = 10_000) -> DataFrame:
+    def restrict(fact: DataFrame, dim_rows: DataFrame, key: str) -> DataFrame:
         """Keep fact rows whose ``key`` is among the keys of ``dim_rows``.
 
-        Up to ``max_keys`` keys become a literal IN list, which reaches the
-        Parquet reader and skips row groups of the clustered fact; more keys
-        fall back to a semi-join, broadcast or shuffled as the planner sees
-        fit. The lookup reads at most ``max_keys + 1`` rows.
+        The smallest and largest key are looked up first: as literals they
+        reach the Parquet reader and skip row groups of the clustered fact. A
+        semi-join, broadcast or shuffled as the planner sees fit, does the rest.
         """
-        keys = [r[0] for r in dim_rows.select(key).limit(max_keys + 1).collect()]
-        if len(keys) <= max_keys:
-            return fact.filter(F.col(key).isin(keys))
-        return fact.join(dim_rows.select(key), key, "left_semi")
+        keys = dim_rows.select(key)
+        ends = keys.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+        return fact.filter(F.col(key).between(ends["low"], ends["high"])).join(keys, key, "left_semi")
 
     @staticmethod
     def surrogate_keys(dim: DataFrame, natural: str, surrogate: str, value) -> list[int]:
-        """The surrogate key of one natural id, looked up in the dimension.
+        """The surrogate keys of one natural id, looked up in the dimension.
 
-        A natural id has at most one row, so the lookup returns at most one
-        value (capped anyway); as a literal the key then reaches the Parquet
-        reader of the fact, where row-group statistics skip other products.
+        A dimension holds a natural id once, so this is one value; as a literal
+        it reaches the Parquet reader of the fact, where row-group statistics
+        skip other products.
         """
-        rows = dim.filter(F.col(natural) == F.lit(value)).select(surrogate).limit(2).collect()
-        return [r[0] for r in rows]
+        return [r[0] for r in dim.filter(F.col(natural) == F.lit(value)).select(surrogate).collect()]
 
     def product_ids(self) -> DataFrame:
         return self.dim_product.select(

@@ -5,7 +5,7 @@ per ``<name>.parquet``), runs its operator with the given or default
 parameters and returns a lazy DataFrame. Jobs that write use a fresh
 warehouse folder under the session's shared folder unless one is passed.
 Star queries read a mart built from the same sources: it is built once per
-data set and rebuilt when the sources' fingerprint (their row counts) changes.
+data set and rebuilt when a source file changes.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import config
 from salesmart.operators import analytics, geography, history, lookups, mart, merge, quality
 from salesmart.operators.keys import assign_surrogate_keys as _assign_keys
+from salesmart.operators.keys import extend_surrogate_keys
 from salesmart.operators.star import Star
 from salesmart.plans import pipeline
 from salesmart.plans.warehouse import Warehouse, write_counted
 from salesmart.sources.tables import Tables
 
 DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 1)
-_fingerprints: dict[tuple[str, str], str] = {}
 
 
 # ------------------------------------------------------------- plumbing
@@ -42,21 +43,20 @@ def data_set_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, f"{config.shared_dir(spark)}/salesmart/warehouse/{digest}")
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str, refresh: bool = False) -> str:
-    """Row counts of the four sources (Parquet answers them from footers)."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    if refresh or key not in _fingerprints:
-        t = tables(spark, source_dir)
-        counts = [f"{n}={t.table(n).count()}" for n in ["shoppers", "products", "stores", "purchases"]]
-        _fingerprints[key] = f"{source_dir}|" + ",".join(counts)
-    return _fingerprints[key]
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and modification times of the files that
+    hold the four sources. The files themselves are not read."""
+    t = tables(spark, source_dir)
+    files = spark.read.format("binaryFile").load([t.path(n) for n in ["shoppers", "products", "stores", "purchases"]])
+    state = files.agg(
+        F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{source_dir}|{state[0]}|{state[1]}"
 
 
-def star_for(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-             refresh: bool = False) -> Star:
-    """The star of a data set, built when missing or stale."""
+def star_for(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Star:
+    """The star of a data set, built when missing or older than its sources."""
     wh = warehouse or data_set_warehouse(spark, source_dir)
-    fp = source_fingerprint(spark, source_dir, refresh)
+    fp = source_fingerprint(spark, source_dir)
     current = wh.current("mart")
     if current is None or current["fingerprint"] != fp:
         t = tables(spark, source_dir)
@@ -227,8 +227,6 @@ def quarantine_bad_sales(spark, source_dir, output: str | None = None):
     written in one pass under ``output`` (a fresh folder by default), in the
     partitions ``status=clean`` and ``status=quarantined``; the quarantined
     rows are read back."""
-    from pyspark.sql import functions as F
-
     t = tables(spark, source_dir)
     judged = quality.judge_sales(t.purchases, t.shoppers, t.products, t.stores)
     status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
@@ -240,8 +238,6 @@ def quarantine_bad_sales(spark, source_dir, output: str | None = None):
 
 def clean_sales(spark, output: str):
     """The clean rows a quarantine run wrote under ``output``, ready to load."""
-    from pyspark.sql import functions as F
-
     from salesmart import schemas
 
     stored = spark.read.parquet(output)
@@ -422,7 +418,16 @@ def _stream_target(spark, purpose: str) -> tuple[str, str]:
     return f"{root}/tables", f"{root}/checkpoint"
 
 
-def incremental_fact_load(spark, source_dir, pattern="purchases.parquet", files_per_trigger=None,
+def _arriving(spark, source_dir: str, pattern: str | None, files_per_trigger: int | None) -> DataFrame:
+    """The purchases table of a data set as a stream; with a ``pattern``, the
+    files of the folder whose names match it."""
+    from salesmart.streaming import common
+
+    path = source_dir if pattern else tables(spark, source_dir).path("purchases")
+    return common.purchases_stream(spark, path, pattern, files_per_trigger)
+
+
+def incremental_fact_load(spark, source_dir, pattern=None, files_per_trigger=None,
                           target: str | None = None, checkpoint: str | None = None):
     """Stream the purchases files of ``source_dir`` into a fact table; return
     the fact once everything that has arrived is loaded."""
@@ -431,19 +436,25 @@ def incremental_fact_load(spark, source_dir, pattern="purchases.parquet", files_
     t = tables(spark, source_dir)
     default_target, default_checkpoint = _stream_target(spark, "fact_stream")
     target, checkpoint = target or default_target, checkpoint or default_checkpoint
-    dims = {"dim_customer": mart.dim_customer(t.shoppers), "dim_product": mart.dim_product(t.products),
-            "dim_location": mart.dim_location(t.stores)}
-    for name, df in dims.items():
-        write_counted(df, f"{target}/{name}", mode="overwrite")
-    written = {name: spark.read.parquet(f"{target}/{name}") for name in dims}
-    stream = common.purchases_stream(spark, source_dir, pattern, files_per_trigger)
+    # A restart keeps the keys that loaded facts refer to and adds new members.
+    dims = {"dim_customer": (mart.dim_customer(t.shoppers), "customer_id_nk", "customer_key"),
+            "dim_product": (mart.dim_product(t.products), "product_id_nk", "product_key"),
+            "dim_location": (mart.dim_location(t.stores), "location_id_nk", "location_key")}
+    written = {}
+    for name, (df, natural, surrogate) in dims.items():
+        path = f"{target}/{name}"
+        known = common.read_if_exists(spark, path)
+        rows = df if known is None else extend_surrogate_keys(known, df.drop(surrogate), natural, surrogate).select(df.columns)
+        write_counted(rows, path, mode="append")
+        written[name] = spark.read.parquet(path)
+    stream = _arriving(spark, source_dir, pattern, files_per_trigger)
     query = fact_load.start_fact_load(stream, target, checkpoint, written["dim_customer"],
                                       written["dim_product"], written["dim_location"])
     query.awaitTermination()
     return fact_load.loaded_fact(spark, target)
 
 
-def live_pair_report(spark, source_dir, start=None, end=None, pattern="purchases.parquet",
+def live_pair_report(spark, source_dir, start=None, end=None, pattern=None,
                      files_per_trigger=None, target: str | None = None, checkpoint: str | None = None):
     """The pair report on the mart kept current by the streaming fact load:
     stream what has arrived, then answer from the streamed fact's daily
@@ -458,16 +469,16 @@ def live_pair_report(spark, source_dir, start=None, end=None, pattern="purchases
     return analytics.pair_report(live, start, end)
 
 
-def streaming_daily_sales(spark, source_dir, pattern="purchases.parquet", files_per_trigger=None,
+def streaming_daily_sales(spark, source_dir, pattern=None, files_per_trigger=None,
                           target: str | None = None, checkpoint: str | None = None):
     """Stream the purchases files of ``source_dir`` into running daily sales
     per store; return the table once everything that has arrived is applied."""
-    from salesmart.streaming import common, daily_sales
+    from salesmart.streaming import daily_sales
 
     t = tables(spark, source_dir)
     default_target, default_checkpoint = _stream_target(spark, "daily_stream")
     target, checkpoint = target or default_target, checkpoint or default_checkpoint
-    stream = common.purchases_stream(spark, source_dir, pattern, files_per_trigger)
+    stream = _arriving(spark, source_dir, pattern, files_per_trigger)
     query = daily_sales.start_daily_sales(stream, t.stores, target, checkpoint)
     query.awaitTermination()
     return daily_sales.daily_sales_table(spark, target)
@@ -496,15 +507,12 @@ def generate_sales(spark, source_dir, n=None, seed=7, as_of=DEFAULT_LOAD_TIME):
     return generate.generate_sales(t.shoppers, t.products, t.stores, count, seed, as_of)
 
 
-def load_sample_data(spark, source_dir, n_customers=None, n_sales=None, seed=7, as_of=DEFAULT_LOAD_TIME,
+def load_sample_data(spark, source_dir, n_customers=100, n_sales=1000, seed=7, as_of=DEFAULT_LOAD_TIME,
                      warehouse: Warehouse | None = None):
-    """A demo data set over the catalogue of ``source_dir``; by default as
-    many customers as it registers and ten sales each."""
+    """A demo data set over the catalogue of ``source_dir``."""
     t = tables(spark, source_dir)
-    customers = n_customers if n_customers is not None else _registered_customers(spark, source_dir)
-    sales = n_sales if n_sales is not None else 10 * customers
     wh = warehouse or fresh_warehouse(spark, "sample")
-    return pipeline.load_sample_data(wh, t.products, t.stores, customers, sales, seed, as_of)
+    return pipeline.load_sample_data(wh, t.products, t.stores, n_customers, n_sales, seed, as_of)
 
 
 # ------------------------------------------------------------------- SQL
@@ -525,15 +533,24 @@ GROUP BY p.category"""
 
 
 def run_sql(spark, source_dir, statement=DEFAULT_STATEMENT, args=None, prefix=""):
-    """A caller-written statement over the data set's tables, registered as
-    temporary views under their names (optionally prefixed)."""
+    """A caller-written statement over the data set's tables and views, all
+    registered under their names (optionally prefixed): the sources, the views
+    ``vw_sales_details`` and ``vw_customers_geog_rollup``, and, where the
+    statement names one, the mart tables."""
     from salesmart.sources.storage import run_sql as run
 
     t = tables(spark, source_dir)
     names = ["purchases", "shoppers", "products", "stores", "countries", "country_feed",
              "geo_customers", "profile_changes"]
     bound = args if args is not None else {"since": "2024-01-01 00:00:00"}
-    return run(spark, {n: t.table(n) for n in names}, statement, bound, prefix)
+    available = {n: t.table(n) for n in names}
+    available["vw_sales_details"] = sales_details(spark, source_dir)
+    available["vw_customers_geog_rollup"] = geo_flatten(spark, source_dir)
+    if any(name in statement for name in pipeline.MART_ORDER):
+        star = star_for(spark, source_dir)
+        available |= {"fact_sales_dw": star.fact_table(), "dim_date": star.dim_date, "dim_customer": star.dim_customer,
+                      "dim_product": star.dim_product, "dim_location": star.dim_location}
+    return run(spark, available, statement, bound, prefix)
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

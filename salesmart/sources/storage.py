@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from salesmart import schemas
 from salesmart.functions.dates import wall_clock
-from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.operators.keys import number_rows
 
 CREATE_REPORT = StructType([
     StructField("table_name", StringType()),
@@ -69,7 +69,7 @@ def append_rows(spark: SparkSession, path: str, table: str, batch: DataFrame, lo
 
     New ids continue after the table's current maximum, in ``order_by`` order
     (the name by default, then the other columns, so the numbering is
-    repeatable); ``is_active`` defaults to true and the timestamps to
+    repeatable); equal rows are numbered each. ``is_active`` defaults to true and the timestamps to
     ``load_time``. Returns the appended rows as written.
     """
     id_col, name_col = CATALOGUES[table]
@@ -88,7 +88,7 @@ def append_rows(spark: SparkSession, path: str, table: str, batch: DataFrame, lo
     })
     columns = order_by or [name_col] + [c for c in filled.columns if c not in (id_col, name_col)]
     ordered = filled.drop(id_col).withColumn("_order", F.struct(*columns))
-    keyed = assign_surrogate_keys(ordered, "_order", id_col, offset=int(current_max))
+    keyed = number_rows(ordered, "_order", id_col, offset=int(current_max))
     rows = keyed.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
     rows.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path).filter(F.col(id_col) > F.lit(current_max))

@@ -20,14 +20,21 @@ from salesmart import schemas
 BATCH = "load_batch"
 
 
-def purchases_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+#: Files that one batch takes at most, so that a long backlog is worked off in
+#: batches of a size that the cluster can repeat after a failure.
+FILES_PER_TRIGGER = 1000
+
+
+def purchases_stream(spark: SparkSession, path: str, pattern: str | None = None,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """Purchases files landing in ``folder`` as an unbounded stream with the
-    fixed schema, oldest files first."""
-    reader = spark.readStream.schema(schemas.PURCHASES).option("pathGlobFilter", pattern)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(folder)
+    """Purchases arriving under ``path`` as an unbounded stream with the fixed
+    schema, oldest files first. ``path`` is a landing folder or a table, stored
+    as one file or as a folder of part files; ``pattern`` selects file names."""
+    reader = spark.readStream.schema(schemas.PURCHASES).option(
+        "maxFilesPerTrigger", int(files_per_trigger or FILES_PER_TRIGGER))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

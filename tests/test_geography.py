@@ -1,5 +1,5 @@
-"""Geography roll-ups and drill-downs on twelve hand-made customers in ten
-countries (names and figures made up for the tests)."""
+"""Geography roll-ups and drill-downs on eight customers in five
+countries, all invented for the tests."""
 
 from decimal import Decimal as D
 
@@ -10,18 +10,13 @@ from salesmart import schemas
 from salesmart.operators import geography, quality
 
 COUNTRIES = [
-    (1, "United States of America", "Northern America", "Americas"), (2, "United Kingdom", "Northern Europe", "Europe"),
-    (3, "Canada", "Northern America", "Americas"), (4, "Germany", "Western Europe", "Europe"),
-    (5, "Australia", "Australia and New Zealand", "Oceania"), (6, "India", "Southern Asia", "Asia"),
-    (7, "China", "Eastern Asia", "Asia"), (8, "Brazil", "South America", "Americas"),
-    (9, "France", "Western Europe", "Europe"), (10, "Japan", "Eastern Asia", "Asia"),
+    (11, "Velland", "Upper Norvale", "Norvale"), (12, "Torvia", "Upper Norvale", "Norvale"),
+    (13, "Kestria", "Lower Norvale", "Norvale"), (14, "Ombar", "Coast", "Sudmark"), (15, "Pellago", "Isles", "Sudmark"),
 ]
 # cust_id, state, country id, credit limit
 CUSTOMERS = [
-    (1001, "New York", 1, 15000), (1002, "California", 1, 8000), (1003, "England", 2, 9500),
-    (1004, "Ontario", 3, 12000), (1005, "Berlin", 4, 10000), (1006, "New South Wales", 5, 5000),
-    (1007, "Maharashtra", 6, 11000), (1008, "Shanghai", 7, 6500), (1009, "São Paulo", 8, 14000),
-    (1010, "Île-de-France", 9, 7200), (1011, "Tokyo", 10, 10500), (1012, "Illinois", 1, 4000),
+    (501, "Harrow", 11, 3000), (502, "Aldane", 11, 5000), (503, "Aldane", 11, 7000), (504, "Mirel", 12, 1000),
+    (505, "Sant", 13, 2500), (506, "Dune", 14, 4000), (507, "Reef", 15, 9000), (508, "Atoll", 15, 500),
 ]
 
 
@@ -39,33 +34,32 @@ def view(spark):
 def test_region_summary(view):
     rows = {r.region: tuple(r)[1:] for r in geography.geo_region_summary(view[0]).collect()}
     assert rows == {
-        "Americas": (3, 5, 5, D("10600.000000")), "Asia": (3, 3, 3, D("9333.333333")),
-        "Europe": (3, 3, 3, D("8900.000000")), "Oceania": (1, 1, 1, D("5000.000000")),
+        "Norvale": (3, 4, 5, D("3700.000000")), "Sudmark": (2, 3, 3, D("4500.000000")),
     }
 
 
 def test_rollups_agree_at_every_level(view):
     v = view[0]
-    assert geography.geo_rollup_subregion(v).count() == 7
+    assert geography.geo_rollup_subregion(v).count() == 4
     sub = {r.subregion: r.customer_count for r in geography.geo_rollup_subregion(v).collect()}
-    assert sub["Northern America"] == 4
-    us = geography.geo_rollup_country(v).filter(F.col("country_name") == "United States of America").first()
-    assert (us.customer_count, us.avg_credit_limit) == (3, D("9000.000000"))
+    assert sub["Upper Norvale"] == 4
+    velland = geography.geo_rollup_country(v).filter(F.col("country_name") == "Velland").first()
+    assert (velland.customer_count, velland.avg_credit_limit) == (3, D("5000.000000"))
     levels = geography.geo_rollup_all_levels(v).groupBy("level").agg(F.sum("customer_count").alias("n")).collect()
-    assert {r.level: r.n for r in levels} == {l: 12 for l in geography.LEVEL_NAMES}
-    assert geography.geo_totals(v).first().asDict() == {"regions": 4, "total_customers": 12}
+    assert {r.level: r.n for r in levels} == {l: 8 for l in geography.LEVEL_NAMES}
+    assert geography.geo_totals(v).first().asDict() == {"regions": 2, "total_customers": 8}
 
 
 def test_drill_down_ignores_case_and_accents(view):
     v = view[0]
-    assert [r.cust_id for r in geography.geo_drill_country(v, "UNITED STATES OF AMERICA").collect()] == \
-        [1002, 1012, 1001]
-    assert geography.geo_drill_region(v, "amÉricas").count() == 5
-    assert geography.geo_drill_region(v, "Americas ").count() == 0
+    assert [r.cust_id for r in geography.geo_drill_country(v, "VELLAND").collect()] == \
+        [502, 503, 501]
+    assert geography.geo_drill_region(v, "nÔrvale").count() == 5
+    assert geography.geo_drill_region(v, "Norvale ").count() == 0
 
 
 def test_hierarchy_check_finds_two_parents(spark, view):
-    geo = view[1].withColumn("cust_state_province", F.when(F.col("cust_id") == 1004, "New York")
+    geo = view[1].withColumn("cust_state_province", F.when(F.col("cust_id") == 504, "Aldane")
                              .otherwise(F.col("cust_state_province")))
     found = quality.check_hierarchy(geo, spark.createDataFrame(COUNTRIES, schemas.COUNTRIES)).collect()
-    assert [(r.check_name, r.child_value, r.parents) for r in found] == [("state_country", "New York", 2)]
+    assert [(r.check_name, r.child_value, r.parents) for r in found] == [("state_country", "Aldane", 2)]

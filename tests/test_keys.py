@@ -1,10 +1,10 @@
 """Dense surrogate keys: equal to a global row_number, independent of
-partitioning, with repeats and NULLs, on both the small and the range path."""
+partitioning, with repeats and NULLs."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import assign_surrogate_keys, extend_surrogate_keys
+from salesmart.operators.keys import assign_surrogate_keys, extend_surrogate_keys, number_rows
 
 
 def _expected(df, key):
@@ -23,15 +23,14 @@ def test_range_path_matches_row_number_whatever_the_partitioning(spark):
     ids = ids.unionByName(spark.createDataFrame([(None,)], "k bigint"))
     want = _expected(ids, "k")
     for parts in (1, 3, 17):
-        got = _keys(assign_surrogate_keys(ids.repartition(parts), "k", "sk", large=True, ranges=parts + 2), "k", "sk")
+        got = _keys(assign_surrogate_keys(ids.repartition(parts), "k", "sk", ranges=parts + 2), "k", "sk")
         assert got == want
 
 
-def test_small_path_matches_range_path(spark):
-    ids = spark.range(0, 500).select((F.col("id") * 37 % 1000).alias("k"))
-    small = _keys(assign_surrogate_keys(ids, "k", "sk"), "k", "sk")
-    large = _keys(assign_surrogate_keys(ids, "k", "sk", large=True), "k", "sk")
-    assert small == large == _expected(ids, "k")
+def test_equal_rows_are_numbered_each(spark):
+    rows = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "k string")
+    numbered = number_rows(rows, "k", "n", offset=10).orderBy("n").collect()
+    assert [tuple(r) for r in numbered] == [(None, 11), ("a", 12), ("b", 13), ("b", 14)]
 
 
 def test_extension_keeps_old_keys_and_continues(spark):
@@ -41,10 +40,9 @@ def test_extension_keeps_old_keys_and_continues(spark):
     assert new == {k: 10 + i + 1 for i, k in enumerate([5, 6, 7, 8, 9, 20, 21, 22, 23, 24])}
 
 
-def test_composite_keys_with_nulls_number_the_same_on_both_paths(spark):
+def test_composite_keys_with_nulls_are_dense(spark):
     rows = spark.range(0, 3000).select(
         (F.col("id") % 7).alias("c"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id")).alias("s"))
     rows = rows.withColumn("o", F.struct("c", "s"))
-    small = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k").select("o", "k").collect()}
-    large = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k", large=True).select("o", "k").collect()}
-    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
+    keys = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k").select("o", "k").collect()}
+    assert sorted(keys.values()) == list(range(1, len(keys) + 1))
