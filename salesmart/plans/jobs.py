@@ -423,8 +423,12 @@ def _arriving(spark, source_dir: str, pattern: str | None, files_per_trigger: in
     files of the folder whose names match it."""
     from salesmart.streaming import common
 
-    path = source_dir if pattern else tables(spark, source_dir).path("purchases")
-    return common.purchases_stream(spark, path, pattern, files_per_trigger)
+    if pattern:
+        return common.purchases_stream(spark, source_dir, pattern, files_per_trigger)
+    # Spark streams a single file only where the path is a glob, so the last
+    # letter stands in brackets; a folder of part files matches as well.
+    path = tables(spark, source_dir).path("purchases")
+    return common.purchases_stream(spark, f"{path[:-1]}[{path[-1]}]", None, files_per_trigger)
 
 
 def incremental_fact_load(spark, source_dir, pattern=None, files_per_trigger=None,
