@@ -28,8 +28,8 @@ FILES_PER_TRIGGER = 1000
 def purchases_stream(spark: SparkSession, path: str, pattern: str | None = None,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Purchases arriving under ``path`` as an unbounded stream with the fixed
-    schema, oldest files first. ``path`` is a landing folder or a table, stored
-    as one file or as a folder of part files; ``pattern`` selects file names."""
+    schema, oldest files first. ``path`` is a landing folder, a table stored as a
+    folder of part files, or a glob; ``pattern`` selects file names."""
     reader = spark.readStream.schema(schemas.PURCHASES).option(
         "maxFilesPerTrigger", int(files_per_trigger or FILES_PER_TRIGGER))
     if pattern:
