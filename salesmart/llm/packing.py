@@ -19,8 +19,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -29,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir
+from salesmart.llm.tokens import word_ids
 
-SEPARATOR = 0
 GROUP_PIECES = 10_000
 
 
@@ -52,82 +50,18 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], np.int64)
 
 
-class _WordIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of text between white space.
-
-    The tokenizer splits at white space first, so the ids of a text are those of
-    its parts in a row. It also lower-cases, so A-Z are lowered before. Starts
-    over at ``most`` parts.
-    """
-
-    most = 1_000_000
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def learn(self, parts: set[bytes]) -> None:
-        """Add the parts that are missing. Plain words go through the tokenizer
-        in one text; a comma or full stop after one is a token of its own."""
-        if len(self) > self.most:
-            self.clear()
-        words, marked, others = set(), [], []
-        for part in filterfalse(self.__contains__, parts):
-            text = part.decode("utf-8", "replace")
-            if text.isalpha():
-                words.add(part)
-            elif text[-1] in ",." and text[:-1].isalpha():
-                marked.append(part)
-                words.add(part[:-1])
-            else:
-                others.append(part)
-        plain = [w for w in words if w not in self]
-        ids = np.array(self._encode([b" ".join(plain)])[0], "<u4") if plain else np.empty(0, "<u4")
-        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-        if len(ends) == len(plain):
-            coded = ids.tobytes()
-            self.update(zip(plain, map(coded.__getitem__, map(slice, [0, *ends], ends)), strict=False))
-        else:
-            others += plain
-        others += [mark for mark in (b",", b".") if mark not in self]
-        for part, found in zip(others, self._encode(others), strict=True):
-            self[part] = np.array(found, "<u4").tobytes()
-        for part in marked:
-            self[part] = self[part[:-1]] + self[part[-1:]]
-
-    def _encode(self, parts: list[bytes]) -> list[list[int]]:
-        texts = [part.decode("utf-8", "replace") for part in parts]
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-@lru_cache(1)
-def _word_ids(path: str) -> _WordIds:
-    """One memory of words per Python worker, kept from task to task."""
-    return _WordIds(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = 2048) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for every piece of every
     document. ``tokenizer`` is the path of a tokenizer file on each worker whose
     words end at white space. A NULL text counts as empty: one separator."""
-    end = np.array([SEPARATOR], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _word_ids(tokenizer)
+        ids = word_ids(tokenizer)
         for batch in batches:
             owners, pieces, starts, lengths, sums = [], [], [], [], []
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                texts = [x or b"" for x in part.column("text").to_pylist()]
-                # Names of special tokens stand between <| and |> and keep their case.
-                split = [(x if b"<|" in x else x.lower()).split() for x in texts]
-                ids.learn(set().union(*split))
-                for doc_id, chunks in zip(part.column("doc_id").to_pylist(), split, strict=True):
-                    coded = b"".join(map(ids.__getitem__, chunks)) + end
+                texts = ids.documents(part.column("text").to_pylist())
+                for doc_id, coded in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                     for piece, at in enumerate(range(0, len(coded), 4 * tokens)):
                         held = coded[at:at + 4 * tokens]
                         owners.append(doc_id)
