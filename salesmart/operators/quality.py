@@ -34,15 +34,20 @@ def _with_lookups(sales: DataFrame, shoppers: DataFrame, products: DataFrame, st
     return left_join_nullable_key(flagged, _flagged_keys(stores, "location_id", "_has_store"), "location_id")
 
 
-def validation_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Counts over staged sales, every repeated row counted again: rows, NULL
-    timestamps, and rows naming an unknown customer (guests are not orphans),
-    product or store; passes when all four are zero. It only reports."""
-    # One scan counts the rows of each id and of the table as a whole; only
-    # these counts meet the lookups.
+def rows_per_id(sales: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame,
+                by: list[str] | None = None) -> DataFrame:
+    """How many sales name each customer (``level`` 3), product (5) and store
+    (6), and how many there are in all (7), per value of the columns ``by``:
+    ``level, id, n, undated, known``.
+
+    One scan counts; only the counts meet the lookups that say whether an id is
+    ``known``.
+    """
+    by = by or []
     ids = ["customer_id", "product_id", "location_id"]
-    counts = sales.select(*ids, F.col("sale_timestamp").isNull().alias("undated")).groupingSets(
-        [[F.col("customer_id")], [F.col("product_id")], [F.col("location_id")], []], *ids
+    sets = [[*by, c] for c in ids] + [by]
+    counts = sales.select(*by, *ids, F.col("sale_timestamp").isNull().alias("undated")).groupingSets(
+        [[F.col(c) for c in s] for s in sets], *by, *ids
     ).agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"), F.count_if("undated").alias("undated"))
 
     def known(table: DataFrame, column: str, level: int) -> DataFrame:
@@ -51,7 +56,15 @@ def validation_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame
     # grouping_id has a bit for every id that a level leaves out.
     known_ids = known(shoppers, "customer_id", 3).union(known(products, "product_id", 5)).union(
         known(stores, "location_id", 6))
-    checked = counts.select("level", F.coalesce(*ids).alias("id"), "n", "undated").join(known_ids, ["level", "id"], "left")
+    return counts.select(*by, "level", F.coalesce(*ids).alias("id"), "n", "undated").join(
+        known_ids, ["level", "id"], "left")
+
+
+def validation_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Counts over staged sales, every repeated row counted again: rows, NULL
+    timestamps, and rows naming an unknown customer (guests are not orphans),
+    product or store; passes when all four are zero. It only reports."""
+    checked = rows_per_id(sales, shoppers, products, stores)
 
     def total(level: int, column: str = "n", condition=F.lit(True)):
         rows = F.when((F.col("level") == level) & condition, F.col(column))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import config
-from salesmart.operators import analytics, geography, history, lookups, mart, merge, quality
+from salesmart.operators import analytics, forecast, geography, history, insights, lookups, mart, merge, monitoring, quality
 from salesmart.operators.keys import assign_surrogate_keys as _assign_keys
 from salesmart.operators.keys import extend_surrogate_keys
 from salesmart.operators.star import Star
@@ -170,6 +170,34 @@ def fact_month_profile(spark, source_dir):
     return analytics.fact_month_profile(star_for(spark, source_dir))
 
 
+def customer_cohorts(spark, source_dir):
+    return insights.customer_cohorts(star_for(spark, source_dir))
+
+
+def product_affinity(spark, source_dir):
+    return insights.product_affinity(star_for(spark, source_dir))
+
+
+def sales_cube(spark, source_dir):
+    return insights.sales_cube(star_for(spark, source_dir), tables(spark, source_dir).countries)
+
+
+def demand_forecast(spark, source_dir, as_of=dt.date(2024, 12, 3), horizon=28):
+    return forecast.demand_forecast(star_for(spark, source_dir), as_of, horizon)
+
+
+def trailing_dashboard(spark, source_dir, as_of=dt.date(2024, 12, 31), days=30, output: str | None = None):
+    """Writes what the dashboard shows for its default period as the tables
+    ``product_picker``, ``store_picker`` and ``period_change`` under ``output``
+    (a fresh folder by default) and returns the last of them."""
+    star = star_for(spark, source_dir)
+    out = output or config.scratch_path(spark, "dashboard")
+    write_counted(insights.product_picker(star), f"{out}/product_picker")
+    write_counted(insights.store_picker(star), f"{out}/store_picker")
+    write_counted(insights.period_change(star, as_of, days), f"{out}/period_change")
+    return spark.read.parquet(f"{out}/period_change")
+
+
 # ------------------------------------------------------------------ mart
 def dim_date(spark, source_dir):
     return star_for(spark, source_dir).dim_date
@@ -222,6 +250,24 @@ def validation_report(spark, source_dir):
     return quality.validation_report(t.purchases, t.shoppers, t.products, t.stores)
 
 
+def quality_monitor(spark, source_dir, window=28, factor=2, output: str | None = None):
+    """The checks per day of arrival. They are written under ``output`` (a fresh
+    folder by default) as the table ``checks``, the alerting rows also as the
+    table ``alerts``."""
+    t = tables(spark, source_dir)
+    out = output or config.scratch_path(spark, "quality_monitor")
+    write_counted(monitoring.quality_monitor(t.purchases, t.shoppers, t.products, t.stores, window, factor), f"{out}/checks")
+    checks = spark.read.parquet(f"{out}/checks")
+    write_counted(checks.filter("alert"), f"{out}/alerts")
+    return checks
+
+
+def stale_mart_report(spark, source_dir):
+    t = tables(spark, source_dir)
+    stored = spark.read.parquet(t.path("mart_sales"))
+    return monitoring.stale_sales(stored, t.purchases, t.shoppers, t.products, t.stores)
+
+
 def quarantine_bad_sales(spark, source_dir, output: str | None = None):
     """Quarantined rows with their reasons. Clean and quarantined rows are
     written in one pass under ``output`` (a fresh folder by default), in the

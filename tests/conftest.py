@@ -72,7 +72,7 @@ def duckdb_rows(sql: str, folder: str, tables=None):
 
     con = duckdb.connect()
     names = tables or ["purchases", "shoppers", "products", "stores", "countries", "country_feed",
-                       "geo_customers", "profile_changes"]
+                       "geo_customers", "profile_changes", "mart_sales"]
     for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=_key)
