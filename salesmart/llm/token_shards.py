@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from salesmart.llm.tokens import word_ids
 
 ROUNDS = 6
 ID_BYTES = 2
+#: Records that a reader takes from a shard at once.
+BLOCK_RECORDS = 1024
 #: Closes every record; as an id it is the separator.
 _RECORD_END = "\0" * ID_BYTES
 
@@ -177,7 +180,8 @@ def _joiner(layout: Layout):
 
 def read_token_shards(spark: SparkSession, path: str, layout: Layout | None = None, first_slot: int = 0) -> DataFrame:
     """``slot, ids`` of the sequences from ``first_slot`` on; ``ids`` holds all
-    ids of a record. Shards before that slot are not opened."""
+    ids of a record. Shards before that slot are not opened, and a task reads
+    its shards in blocks, whatever their size."""
     layout = layout or Layout()
     files = spark.read.format("binaryFile").load(f"{path}/shards")
     if "shard" not in files.columns:  # No document, no shard.
@@ -186,18 +190,27 @@ def read_token_shards(spark: SparkSession, path: str, layout: Layout | None = No
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
-                held = memoryview(content.as_buffer())
-                start = shard * layout.shard_sequences
-                for at in range(max(0, first_slot - start), len(held) // size, 1024):
-                    stop = min(at + 1024, len(held) // size)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(range(start + at, start + stop), pa.int64()),
-                         pa.array([held[i * size:(i + 1) * size].tobytes() for i in range(at, stop)], pa.binary())],
-                        ["slot", "ids"])
+            for shard, name in zip(batch.column("shard").to_pylist(), batch.column("path").to_pylist(), strict=True):
+                slot = max(first_slot, shard * layout.shard_sequences)
+                with _open(name) as file:
+                    file.seek(size * (slot - shard * layout.shard_sequences))
+                    while held := file.read(size * BLOCK_RECORDS):
+                        ids = [held[at:at + size] for at in range(0, len(held), size)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(range(slot, slot + len(ids)), pa.int64()), pa.array(ids, pa.binary())], ["slot", "ids"])
+                        slot += len(ids)
 
     return files.filter(F.col("shard") >= first_slot // layout.shard_sequences).select(
-        F.col("shard").cast("long"), "content").mapInArrow(records, "slot long, ids binary")
+        F.col("shard").cast("long"), "path").mapInArrow(records, "slot long, ids binary")
+
+
+def _open(name: str) -> pa.NativeFile:
+    """A file of any storage that Arrow knows: local or shared folders, HDFS, S3
+    and the like."""
+    if name.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + name.removeprefix("file:").lstrip("/"))
+    storage, path = fs.FileSystem.from_uri(name)
+    return storage.open_input_file(path)
 
 
 def documents_in_training_order(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
