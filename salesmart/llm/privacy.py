@@ -10,7 +10,8 @@ address wherever it occurs says as much as the address itself. How strongly a te
 information that ``t`` gives about ``e`` falls short of all there is to know about
 ``e`` by ``-log2 P(e | t)`` bits. A term that falls short by at most ``MISSING_BITS``
 and was seen next to ``e`` in ``LEAST_CONTEXTS`` different contexts exceeds the
-disclosure threshold. Copies of a text count as one context, so repetition alone
+disclosure threshold, and all its occurrences in all texts count as personal data,
+also those far from any entity. Copies of a text count as one context, so repetition alone
 discloses nothing.
 
 Everything runs as DataFrame expressions; positions count code points.
@@ -129,13 +130,13 @@ def _neighbours(found: DataFrame) -> DataFrame:
     return placed.filter(apart).drop("entities")
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, terms``: the places of words that give away an entity near them.
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """``term``: the words that give away an entity near them, in lower case.
 
     ``found`` holds the documents with their entities. Counts cover all texts.
     """
     near = _neighbours(found.filter(F.size("entities") > 0)).distinct().checkpoint()
-    spark = docs.sparkSession
+    spark = found.sparkSession
     together = near.groupBy("entity", "term").agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id", "start").alias("together")
     ).filter(F.col("contexts") >= LEAST_CONTEXTS)
@@ -143,17 +144,42 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     together.write.parquet(path)
     together = spark.read.parquet(path)
     alone = (
-        docs.select(F.explode_outer(F.split(F.lower("text"), f"{_SPACE}+")).alias("term"))
+        found.select(F.explode_outer(F.split(F.lower("text"), f"{_SPACE}+")).alias("term"))
         .join(together.select("term").distinct(), "term").groupBy("term").agg(F.count("term").alias("alone"))
     )
-    strong = together.join(alone, "term").filter(
-        -F.log2(F.col("together") / F.col("alone")) <= MISSING_BITS).select("entity", "term")
-    span = F.struct(F.lit(TERM).alias("kind"), "start", "end", F.col("term").alias("value"))
-    places = near.join(strong, ["entity", "term"]).groupBy(F.col("doc_id").alias("found_in")).agg(
-        F.array_sort(F.collect_set(span)).cast(_SPANS).alias("terms"))
+    return together.join(alone, "term").filter(
+        -F.log2(F.col("together") / F.col("alone")) <= MISSING_BITS).select("term").distinct()
+
+
+def with_terms(found: DataFrame) -> DataFrame:
+    """The documents with a column ``terms``: every place of a revealing term in
+    their text that is no part of an entity, near one or not."""
+    spark = found.sparkSession
+    path = scratch_path(spark, "revealing-terms")
+    revealing_terms(found).write.parquet(path)
+    # Repeated ids may have different texts, and some documents have no id.
+    key = F.xxhash64("text")
+    holders = (
+        found.select("doc_id", key.alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), f"{_SPACE}+"))).alias("term"))
+        .join(spark.read.parquet(path), "term")
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_key").alias("found_text"))
+        .agg(F.collect_set("term").alias("held_terms"))
+    )
     path = scratch_path(spark, "revealing-places")
-    places.write.parquet(path)
-    return spark.read.parquet(path)
+    holders.write.parquet(path)
+    held = found.join(spark.read.parquet(path), F.col("doc_id").eqNullSafe(F.col("found_in")) & (key == F.col("found_text")), "left")
+
+    def add(done: Column, word: Column) -> Column:
+        end, term = done["at"] + F.length(word), F.lower(word)
+        span = F.struct(F.lit(TERM).alias("kind"), done["at"].alias("start"), end.alias("end"), term.alias("value"))
+        spans = F.when(F.array_contains("held_terms", term), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct((end + 1).alias("at"), spans.alias("spans"))
+
+    none = F.array().cast(_SPANS)
+    places = F.aggregate(F.split("text", _SPACE), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    apart = F.filter(places, lambda s: ~F.exists("entities", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
+    return held.withColumn("terms", F.when(F.col("held_terms").isNotNull(), apart).otherwise(none)).drop(
+        "found_in", "found_text", "held_terms")
 
 
 def _named(spans: Column) -> Column:
@@ -173,23 +199,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     besides ``doc_id`` and ``text`` are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
-    found = with_entities(texts)
-    terms = revealing_terms(texts, found)
+    found = with_terms(with_entities(docs.select("doc_id", "text")))
     counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
-    everything = F.concat("entities", F.coalesce("terms", F.array().cast(_SPANS)))
-    return found.drop("text").join(terms, F.col("doc_id") == F.col("found_in"), "left").select(
-        "doc_id", *counts, F.sha2(_named(F.col("entities")), 256).alias("base_sha256"), _named(everything).alias("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(_named(F.col("entities")), 256).alias("base_sha256"),
+        _named(F.concat("entities", "terms")).alias("spans"))
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with every entity and revealing term replaced by its kind
     in brackets. Columns stay as they are; ``n_chars`` follows the text."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = with_entities(docs.select("doc_id", "text"))
-    terms = revealing_terms(docs, found)
     spans = F.array_sort(F.transform(
-        F.concat("entities", F.coalesce("terms", F.array().cast(_SPANS))),
+        F.concat("entities", "terms"),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def replace(done: Column, s: Column) -> Column:
@@ -202,7 +224,7 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     replaced = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace)
     rest = F.expr("substring(text, replaced.at + 1)")
     sanitised = (
-        with_entities(docs).join(terms, F.col("doc_id") == F.col("found_in"), "left")
+        with_terms(with_entities(docs))
         .withColumn("replaced", F.when(F.size(spans) > 0, replaced))
         .withColumn("text", F.when(F.col("replaced").isNull(), F.col("text")).otherwise(F.concat("replaced.out", rest)))
     )

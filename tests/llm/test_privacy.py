@@ -57,6 +57,18 @@ def test_a_term_that_only_stands_by_a_number_is_found_and_removed(spark):
     assert cleaned[9].text == texts[9]
 
 
+def test_a_revealing_term_is_removed_wherever_it_stands(spark):
+    # The nickname and the address are made up.
+    texts = [f"w{i} v{i} ask zorbex today at a.b@c.de or later u{i}" for i in range(3)]
+    texts[0] += " or" * 40 + " Zorbex again"
+    texts += ["Zorbex\twas é here"] + ["today we ask at noon or later"] * 9
+    docs = spark.createDataFrame(
+        [(i if i < 3 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    cleaned = {r.text for r in remove_personal_data(docs).collect()}
+    assert cleaned == {t.replace("zorbex", "[term]").replace("Zorbex", "[term]").replace("a.b@c.de", "[email]") for t in texts}
+    assert "term:0:6" in {r.spans for r in find_personal_data(docs).collect()}
+
+
 def test_copies_of_one_text_disclose_nothing(spark):
     docs = spark.createDataFrame([(i, "first zorbex is at a.b@c.de now then") for i in range(9)], "doc_id long, text string")
     assert {r.spans for r in find_personal_data(docs).collect()} == {"email:19:27"}
