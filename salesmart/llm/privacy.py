@@ -9,9 +9,9 @@ address wherever it occurs says as much as the address itself. How strongly a te
 ``t`` reveals an entity ``e`` follows from their co-occurrence in the corpus. The
 information that ``t`` gives about ``e`` falls short of all there is to know about
 ``e`` by ``-log2 P(e | t)`` bits. A term that falls short by at most ``MISSING_BITS``
-and was seen next to ``e`` in ``LEAST_CONTEXTS`` different contexts exceeds the
+and was seen next to ``e`` in ``LEAST_CONTEXTS`` different texts exceeds the
 disclosure threshold, and all its occurrences in all texts count as personal data,
-also those far from any entity. Copies of a text count as one context, so repetition alone
+also those far from any entity. Copies of a text count as one, so repetition alone
 discloses nothing.
 
 Everything runs as DataFrame expressions; positions count code points.
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir, scratch_path
 
-#: Characters before and after an entity that form its context.
+#: Characters before and after an entity that count as next to it.
 CONTEXT_CHARS = 60
+#: Different texts in which a term stands next to an entity, at least.
 LEAST_CONTEXTS = 3
 MISSING_BITS = 1.0
 
@@ -106,28 +107,33 @@ def with_entities(docs: DataFrame) -> DataFrame:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """``doc_id, entity, term, start, end, context``: each whole word near an
-    entity that is no part of one."""
+    """``row, context, entity, term, start``: each whole word near an entity that
+    is no part of one. ``row`` numbers the documents, ``context`` their texts."""
     start, end = F.col("e.start"), F.col("e.end")
     first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+    # The outer word of a side is whole if white space or nothing follows it there.
+    whole = lambda beyond: beyond.rlike(rf"^{_SPACE}?\z")
+    before = F.when(first > 0, F.substring("text", first, F.lit(1))).otherwise("")
+    after = F.substring("text", end + CONTEXT_CHARS + 1, F.lit(1))
     sides = F.array(
-        F.struct(first.alias("at"), F.substring("text", first + 1, start - first).alias("side")),
-        F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(CONTEXT_CHARS)).alias("side")),
+        F.struct(first.alias("at"), F.substring("text", first + 1, start - first).alias("side"),
+                 whole(before).alias("first_whole"), F.lit(False).alias("last_whole")),
+        F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(CONTEXT_CHARS)).alias("side"),
+                 F.lit(False).alias("first_whole"), whole(after).alias("last_whole")),
     )
-    near = found.select("doc_id", "text", "entities", F.explode("entities").alias("e")).select(
-        "doc_id", "entities", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"),
-        F.explode(sides).alias("s"),
-    ).select("doc_id", "entities", "entity", F.col("s.at").alias("at"), F.col("s.side").alias("side"),
-             F.split("s.side", _SPACE).alias("words"))
-    # The first and the last word touch the entity or may be cut.
-    inner = near.select("doc_id", "entities", "entity", "at", "words", F.xxhash64("side").alias("context"),
-                        F.posexplode("words").alias("i", "word")).filter(
-        "i > 0 AND i < size(words) - 1 AND word <> ''")
-    before = F.length(F.array_join(F.slice("words", F.lit(1), F.col("i")), " ")) + 1
-    placed = inner.select("doc_id", "entities", "entity", F.lower("word").alias("term"), "context",
-                          (F.col("at") + before).alias("start"), (F.col("at") + before + F.length("word")).alias("end"))
+    near = found.select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("context"), "text", "entities"
+    ).select("row", "context", "text", "entities", F.explode("entities").alias("e")).select(
+        "row", "context", "entities", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(sides).alias("s"),
+    ).select("row", "context", "entities", "entity", "s.at", "s.first_whole", "s.last_whole", F.split("s.side", _SPACE).alias("words"))
+    # The word at the inner end touches the entity.
+    inner = near.select("*", F.posexplode("words").alias("i", "word")).filter(
+        "(i > 0 OR first_whole) AND (i < size(words) - 1 OR last_whole) AND word <> ''")
+    before_word = F.when(F.col("i") > 0, F.length(F.array_join(F.slice("words", F.lit(1), F.col("i")), " ")) + 1).otherwise(0)
+    placed = inner.select("row", "context", "entities", "entity", F.lower("word").alias("term"),
+                          (F.col("at") + before_word).alias("start"), (F.col("at") + before_word + F.length("word")).alias("end"))
     apart = ~F.exists("entities", lambda e: (e["start"] < F.col("end")) & (F.col("start") < e["end"]))
-    return placed.filter(apart).drop("entities")
+    return placed.filter(apart).drop("entities", "end")
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     near = _neighbours(found.filter(F.size("entities") > 0)).distinct().checkpoint()
     spark = found.sparkSession
     together = near.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id", "start").alias("together")
+        F.countDistinct("context").alias("contexts"), F.countDistinct("row", "start").alias("together")
     ).filter(F.col("contexts") >= LEAST_CONTEXTS)
     path = scratch_path(spark, "revealing-terms")
     together.write.parquet(path)

@@ -69,6 +69,17 @@ def test_a_revealing_term_is_removed_wherever_it_stands(spark):
     assert "term:0:6" in {r.spans for r in find_personal_data(docs).collect()}
 
 
+def test_neighbours_at_the_ends_of_a_text_and_in_a_fixed_signature_count(spark):
+    # Names and addresses are made up.
+    signature = "with kind regards from quilp at the old harbour office, second floor, d.e@f.gh"
+    texts = [f"zorbex a.b@c.de u{i} v{i} 10.0.0.1 mirval" for i in range(3)] + [f"w{i} {signature}" for i in range(3)]
+    texts += ["with kind regards from at the old harbour office, second floor,"] * 9
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
+    assert cleaned[0] == "[term] [email] u0 v0 [ip] [term]"
+    assert cleaned[3] == "w0 " + signature.replace("quilp", "[term]").replace("d.e@f.gh", "[email]")
+
+
 def test_copies_of_one_text_disclose_nothing(spark):
     docs = spark.createDataFrame([(i, "first zorbex is at a.b@c.de now then") for i in range(9)], "doc_id long, text string")
     assert {r.spans for r in find_personal_data(docs).collect()} == {"email:19:27"}
