@@ -42,10 +42,12 @@ _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)[ \t]*\r?$", re.M)
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages(page_id, url, html)`` as gzip-compressed archives in a new
-    folder. A NULL ``html`` is an empty payload, a NULL ``url`` an empty address.
+    folder. A NULL ``html`` is an empty payload, a NULL ``url`` an empty address and
+    a NULL ``page_id`` an empty id.
 
     Of pages with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes the one
-    with the smallest ``page_id`` is the response.
+    with the smallest ``page_id`` is the response. Pages without an id cannot be
+    referred to: if no other has their payload, each is a response.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
@@ -54,19 +56,21 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         F.octet_length(payload).cast("long").alias("bytes"), F.sha2(payload.cast("binary"), 256).alias("digest"))
     keys = described.filter(F.col("bytes") >= LEAST_SHARED_BYTES).select("page_id", "bytes", "digest")
     shared = keys.groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("page_id").alias("n"), F.min("bytes").alias("bytes")
-    ).filter("n > 1")
+        F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"), F.min("bytes").alias("bytes")
+    ).filter("n > 1 AND first IS NOT NULL")
     # Joined by size as well, so that Spark can split a payload with very many pages.
-    repeats = keys.join(shared, ["digest", "bytes"]).filter("page_id <> first").select("page_id", "first").distinct()
+    repeats = keys.join(shared, ["digest", "bytes"]).filter("NOT page_id <=> first").select(
+        F.col("page_id").alias("again_id"), F.col("digest").alias("again_digest"), "first").distinct()
     folder = scratch_path(spark, "repeated-pages")
     repeats.write.parquet(folder)
 
     again = F.col("first").isNotNull()
+    same = F.col("page_id").eqNullSafe(F.col("again_id")) & (F.col("digest") == F.col("again_digest"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
         F.lit(_MAGIC.decode()),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
@@ -76,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         line("Content-Length", F.when(again, 0).otherwise(F.col("bytes")).cast("string")),
         F.lit("\r\n"), F.when(again, "").otherwise(F.col("payload")),
     )
-    described.join(spark.read.parquet(folder), "page_id", "left").select(record.alias("value")).write.options(
+    described.join(spark.read.parquet(folder), same, "left").select(record.alias("value")).write.options(
         lineSep=_GAP.decode(), compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
 
 
@@ -239,7 +243,7 @@ def archive_round_trip(pages: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     """Writes archives to the shared folder and returns what they hold."""
     path = scratch_path(pages.sparkSession, "archives")
     write_archives(pages, path)
-    number = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    number = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
     return read_archives(pages.sparkSession, path, block_bytes).select(
         number("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", F.when(F.col("record_type") == "revisit", number("refers_to")).alias("refers_to"))

@@ -32,6 +32,15 @@ def test_round_trip(spark, block_bytes):
     assert len(found) == len(pages) and set(map(tuple, found)) == expected
 
 
+def test_a_page_without_an_id_is_kept_between_others(spark):
+    shared = "z" * 200
+    pages = [(1, "first"), (None, "second"), (3, shared), (None, shared), (5, "last")]
+    docs = spark.createDataFrame([(i, None, p) for i, p in pages], "page_id long, url string, html string").coalesce(1)
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archive_round_trip(docs).collect()}
+    assert found == {(1, 5, "response", None), (None, 6, "response", None), (3, 200, "response", None),
+                     (None, 200, "revisit", 3), (5, 4, "response", None)}
+
+
 def test_no_pages(spark):
     assert archive_round_trip(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
