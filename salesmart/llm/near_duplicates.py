@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir
@@ -55,32 +55,50 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     result rows; rows without a ``doc_id`` are left out. Other columns are
     ignored. An empty table gives an empty result.
     """
+    return _grouped_rows(docs.filter("doc_id IS NOT NULL"), threshold).select(
+        "doc_id", "n_shingles", "component_id", (F.col("component_id") == F.col("doc_id")).alias("kept"))
+
+
+def _row_key() -> Column:
+    """Tells apart rows that differ in id or text; either may be NULL."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped_rows(docs: DataFrame, threshold: int) -> DataFrame:
+    """``row_key, doc_id, n_shingles, group_key, component_id`` for each row.
+    ``component_id`` is NULL if no row of the group has a ``doc_id``."""
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id IS NOT NULL")
+    texts = docs.select(_row_key().alias("row_key"), "doc_id", F.col("text").cast("binary").alias("text"))
     sketches = texts.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_key binary, signature binary, marks binary"
+        _sketch, "row_key long, doc_id long, n_shingles long, set_key binary, signature binary, marks binary"
     ).checkpoint()
     classes = (
         sketches.filter("n_shingles > 0")
         .groupBy("set_key", "n_shingles", "signature", "marks")
-        .agg(F.min("doc_id").alias("class_id"))
+        .agg(F.min("row_key").alias("class_id"), F.min("doc_id").alias("first_id"))
         .checkpoint()
     )
+    texts = texts.select(F.col("row_key").alias("doc_id"), "text")
     groups = connected_components(_links(texts, classes, threshold))
-    named = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "set_key", F.coalesce("component", "class_id").alias("component")
-    ).checkpoint()
-    component = F.coalesce("component", "doc_id")
-    return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    grouped = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "set_key", "first_id", F.coalesce("component", "class_id").alias("component"))
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = grouped.select("set_key", "component").join(first, "component").checkpoint()
+    alone = F.col("component").isNull()
+    return sketches.select("row_key", "doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "row_key", "doc_id", "n_shingles", F.coalesce("component", "row_key").alias("group_key"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
-    """The documents without all but one of each near-duplicate group, with
-    their columns unchanged."""
-    kept = near_duplicates(docs, threshold).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group, with its columns unchanged: one with
+    the smallest ``doc_id``. Rows without a ``doc_id`` are compared like all
+    others and kept if no row of their group has one. Of repeated rows one stays."""
+    kept = _grouped_rows(docs, threshold).filter("doc_id <=> component_id").groupBy("group_key").agg(
+        F.min("row_key").alias("kept_row")).select("kept_row")
+    # One row of each key first, so that a row repeated very often is not moved as often.
+    rows = docs.groupBy(_row_key().alias("kept_row")).agg(F.first(F.struct(*docs.columns)).alias("kept_doc"))
+    return rows.join(kept, "kept_row", "left_semi").select("kept_doc.*")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +113,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signatures.append(values.astype(">u4").tobytes())
             marks.append(values.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+            [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(signatures, pa.binary()), pa.array(marks, pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "signature", "marks"],
+            ["row_key", "doc_id", "n_shingles", "set_key", "signature", "marks"],
         )
 
 

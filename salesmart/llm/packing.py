@@ -119,7 +119,11 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None) -> DataFrame:
     capacity = capacity or Capacity()
     ensure_checkpoint_dir(pieces.sparkSession)
     held = pieces.checkpoint()
-    groups = max(1, -(-held.count() // GROUP_PIECES))
+    total, named = held.agg(F.count(F.lit(1)), F.count("doc_id")).first()
+    groups, unnamed_groups = (max(1, -(-n // GROUP_PIECES)) for n in (named, total - named))
+    # Pieces without a doc_id have groups of their own: pandas turns ids beside a missing one into floats.
+    group = F.when(F.col("doc_id").isNotNull(), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).otherwise(
+        groups + F.pmod(F.monotonically_increasing_id(), F.lit(unnamed_groups)))
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -131,7 +135,7 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None) -> DataFrame:
         rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
         return rows
 
-    return held.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy(
+    return held.withColumn("pack_group", group).groupBy(
         "pack_group").applyInPandas(run, schema)
 
 

@@ -108,11 +108,13 @@ def source_targets(sizes: DataFrame, weights: DataFrame | None = None) -> DataFr
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The documents of the mix, a document taken several times in as many
-    rows, with their columns unchanged."""
-    times = mix_sources(docs, weights, seed).filter("taken > 0").select(
+    rows, with their columns unchanged. A document without an id is drawn by its
+    text."""
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
+    times = mix_sources(docs.withColumn("doc_id", drawn_by), weights, seed).filter("taken > 0").select(
         F.col("doc_id").alias("mixed_id"), (F.col("taken") / F.col("size")).cast("int").alias("times")
     ).groupBy("mixed_id").agg(F.max("times").alias("times"))
-    return docs.join(times, docs["doc_id"] == times["mixed_id"]).withColumn(
+    return docs.join(times, drawn_by == F.col("mixed_id")).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns])
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from salesmart.llm.source_mix import mixed_documents
 
 SCHEMA = "doc_id long, text string, component_id string, node int"
 
@@ -53,6 +54,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, first in brute_force(texts) if first}
 
 
+def test_one_row_of_each_text_stays_with_or_without_an_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    big = 2**60 + 1
+    rows = [(big, a), (big, a), (None, a), (None, b), (None, b), (7, c), (7, d), (8, d)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = drop_near_duplicates(docs).checkpoint()
+    expected = sorted([(big, a), (None, b), (7, c), (7, d)], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected
+    mixed = mixed_documents(kept, spark.createDataFrame([("s", 1.0)], "source string, weight double"))
+    assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == expected
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
