@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of its five-word runs."""
+    return drop_near_duplicates(docs, threshold=80)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,16 +3,16 @@
 Two documents are linked when their sets of 5-word shingles reach a Jaccard
 similarity of ``threshold`` percent; groups are the connected components.
 
-* Every text becomes its shingle set and a signature of 128 MinHash values.
+* Every text becomes its shingle set and a signature of 128 MinHash values or more.
   Documents with equal sets form one class, so a text copied a million times
   costs one row from here on.
-* The signature is read in 16 fixed orders of eight values each. Classes that
+* The signature is read in fixed orders of eight values each. Classes that
   share the first four values of an order with another class are sorted by the
   whole order, which puts the longest common prefixes next to each other. Each
   class is compared with its neighbours up to ``REACH`` places on: a sparse
   region is covered completely, a dense one as deep as its prefixes go.
-  At the threshold of 85 %, two classes share none of the 16 prefixes with a
-  probability below 0.00001.
+  There are as many orders as it takes for two classes at the threshold to share
+  none of the prefixes with a probability below 0.00001: 16 at 85 %, 22 at 80 %.
 * Neighbours whose signatures agree well enough form clusters. The full shingle
   sets of the clustered classes alone are compared, and only links confirmed on
   them count.
@@ -21,6 +21,7 @@ similarity of ``threshold`` percent; groups are the connected components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +32,30 @@ from salesmart.config import ensure_checkpoint_dir
 from salesmart.llm.components import connected_components
 from salesmart.llm.shingles import WordHashes, minhash, minhash_factors, set_key, shingle_set
 
-ORDERS = 16
+LEAST_ORDERS = 16
 DEPTH = 8
 SHARED_PREFIX = 4
-VALUES = ORDERS * DEPTH
+#: Largest share of pairs at the threshold that no order may bring together.
+MISSED = 0.00001
 SEED = 20_11
 #: Places in the sorted order that a class looks ahead.
 REACH = 1024
-#: A signature of 128 values differs from the true similarity by more than
-#: this in one of 20,000 pairs at 85 %.
+#: A signature differs from the true similarity by more than this in at most one
+#: of 20,000 pairs, with 128 values at 85 % and with 176 values at 80 %.
 SLACK = 0.13
 #: Shingles that one task compares at once; a larger cluster is cut into
 #: blocks and every two blocks meet in a task.
 BLOCK_SHINGLES = 2_000_000
 
 
+def forest_orders(threshold: int) -> int:
+    """How many orders find the pairs at a threshold in percent."""
+    apart, orders = 1 - (threshold / 100) ** SHARED_PREFIX, LEAST_ORDERS
+    while apart**orders > MISSED:
+        orders += 1
+    return orders
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -70,7 +80,8 @@ def _grouped_rows(docs: DataFrame, threshold: int) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(_row_key().alias("row_key"), "doc_id", F.col("text").cast("binary").alias("text"))
     sketches = texts.mapInArrow(
-        _sketch, "row_key long, doc_id long, n_shingles long, set_key binary, signature binary, marks binary"
+        partial(_sketch, values=forest_orders(threshold) * DEPTH),
+        "row_key long, doc_id long, n_shingles long, set_key binary, signature binary, marks binary"
     ).checkpoint()
     classes = (
         sketches.filter("n_shingles > 0")
@@ -101,17 +112,17 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     return rows.join(kept, "kept_row", "left_semi").select("kept_doc.*")
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, factors = WordHashes(), minhash_factors(VALUES, SEED)
+def _sketch(batches: Iterator[pa.RecordBatch], values: int) -> Iterator[pa.RecordBatch]:
+    seen, factors = WordHashes(), minhash_factors(values, SEED)
     for batch in batches:
         sizes, keys, signatures, marks = [], [], [], []
         for text in batch.column("text"):
             shingles = shingle_set(text.as_py(), seen)
-            values = minhash(shingles, factors)
+            signature = minhash(shingles, factors)
             sizes.append(len(shingles))
             keys.append(set_key(shingles))
-            signatures.append(values.astype(">u4").tobytes())
-            marks.append(values.astype(np.uint8).tobytes())
+            signatures.append(signature.astype(">u4").tobytes())
+            marks.append(signature.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(signatures, pa.binary()), pa.array(marks, pa.binary())],
@@ -122,7 +133,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(texts: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     """Links between classes, confirmed on their full shingle sets; of each
     cluster only as many as keep its groups connected."""
-    alike = _neighbours(classes, threshold / 100 - SLACK)
+    alike = _neighbours(classes, threshold / 100 - SLACK, forest_orders(threshold))
     clusters = connected_components(alike)
     members = clusters.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node").checkpoint()
     blocks = members.groupBy("component").agg(
@@ -151,11 +162,11 @@ def _links(texts: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     return pairs.groupBy("component", "first", "second").applyInArrow(confirm, "a long, b long")
 
 
-def _neighbours(classes: DataFrame, least: float) -> DataFrame:
+def _neighbours(classes: DataFrame, least: float, orders: int) -> DataFrame:
     """Pairs ``(a, b)`` of classes near each other in an order of the forest
     whose signatures agree in at least a share ``least`` of their values."""
     order = F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(ORDERS - 1)),
+        F.sequence(F.lit(0), F.lit(orders - 1)),
         lambda i: F.substring("signature", i * (4 * DEPTH) + 1, F.lit(4 * SHARED_PREFIX)),
     )).alias("forest_order", "prefix")
     places = classes.select("class_id", order).select(
@@ -176,7 +187,7 @@ def _neighbours(classes: DataFrame, least: float) -> DataFrame:
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
         for batch in batches:
-            marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, VALUES)
+            marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, orders * DEPTH)
             held.append((batch.column("region").to_numpy(), batch.column("class_id").to_numpy(), marks))
             size += len(marks)
             if size >= 8 * REACH:
@@ -192,7 +203,7 @@ def _neighbours(classes: DataFrame, least: float) -> DataFrame:
 
 def _alike(regions: np.ndarray, ids: np.ndarray, marks: np.ndarray, least: float) -> pa.RecordBatch:
     """A spanning forest of the agreeing neighbours in a run of sorted rows."""
-    needed = least * VALUES
+    needed = least * marks.shape[1]
     groups = _Groups(len(ids))
     ends = np.searchsorted(regions, regions, "right")
     for i in range(len(ids) - 1):
