@@ -36,7 +36,7 @@ PRIOR = 500.0
 #: Bits of the filter per entry.
 ENTRY_BITS = 12
 #: Bytes of the model that are broadcast at once.
-SEGMENT_BYTES = 256 << 20
+SEGMENT_BYTES = 128 << 20
 #: Training tokens per piece of the model.
 PIECE_TOKENS = 2_000_000
 #: A token with at least this share of all tokens is frequent. There can be no more
@@ -277,34 +277,32 @@ _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score":
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents' columns besides ``text``, with ``n_tokens``, ``n_known`` (tokens
     seen in training), ``base_score`` (log10 probability by single tokens) and ``score``
-    (by the model). A NULL text counts as empty; repeated rows are scored each.
-
-    ``docs`` must not have columns with these four names.
+    (by the model). A NULL text counts as empty; repeated rows are scored each. Columns
+    of ``docs`` with these four names are replaced.
     """
     spark = docs.sparkSession
-    scored = docs.withColumn("text", F.col("text").cast("binary")).withColumns(
-        {name: F.lit(0).cast(kind) for name, kind in _SUMS.items()})
+    key = F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("scored_text")
+    texts = docs.select(key, F.col("text").cast("binary").alias("text"))
+    path = scratch_path(spark, "text-scores")
     for number in range(model.segments):
-        last = number == model.segments - 1
-        kept = [f for f in scored.schema.fields if not last or f.name != "text"]
         segment = spark.sparkContext.broadcast(model.segment(number))
-        scored = scored.mapInArrow(
-            _scorer(segment, model.total, model.distinct, [f.name for f in kept]),
-            ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept))
-        if not last:
-            path = scratch_path(spark, "partial-scores")
-            scored.write.parquet(path)
-            scored = spark.read.parquet(path)
-    return scored
-
-
-def _scorer(broadcast, total: int, distinct: int, columns: list[str]):
-    """Adds to the sums of each text what one segment knows about it."""
+        texts.mapInArrow(_scorer(segment, model.total, model.distinct),
+                         ", ".join(["scored_text string", *map(" ".join, _SUMS.items())])).write.mode("append").parquet(path)
+        segment.unpersist()
+    # Each pass has a row for every copy of a text, and copies have equal sums.
+    copies = F.count(F.lit(1)) / model.segments
+    sums = spark.read.parquet(path).groupBy("scored_text").agg(
+        *((F.sum(name) / copies).cast(kind).alias(name) for name, kind in _SUMS.items()))
+    kept = [F.col(c) for c in docs.columns if c not in ("text", *_SUMS)]
+    return docs.select(F.struct(*kept).alias("document"), key).join(sums, "scored_text").select("document.*", *_SUMS)
+
+
+def _scorer(broadcast, total: int, distinct: int):
+    """Sums up for each text what one segment knows about it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment: Segment = broadcast.value
         codes, counts = TokenCodes(), np.empty(0, np.int64)
         for batch in batches:
-            sums = {name: batch.column(name).to_numpy().copy() for name in _SUMS}
             for first, texts in _chunks(batch):
                 if len(codes) > codes.most:
                     codes.start_over()
@@ -321,15 +319,14 @@ def _scorer(broadcast, total: int, distinct: int, columns: list[str]):
                 seen = np.minimum(segment.pair_counts(pairs[here], places[here]), counts[tokens[here]])
                 upper = np.zeros(len(tokens))
                 upper[here] = np.log10(seen + PRIOR * chance[tokens[here]])
-                added = {
-                    "n_tokens": own[tokens].astype(np.int64), "n_known": (own & (counts > 0))[tokens].astype(np.int64),
-                    "base_score": np.where(own, np.log10(chance), 0)[tokens],
+                sums = [
+                    own[tokens].astype(np.int64), (own & (counts > 0))[tokens].astype(np.int64),
+                    np.where(own, np.log10(chance), 0)[tokens],
                     # Every token is followed by one, the end by the first word.
-                    "score": upper - np.where(own, np.log10(counts + PRIOR), 0)[tokens]}
-                for name, values in added.items():
-                    sums[name][first:first + len(texts)] += np.add.reduceat(values, starts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sums[name]) if name in sums else batch.column(name) for name in columns], columns)
+                    upper - np.where(own, np.log10(counts + PRIOR), 0)[tokens]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("scored_text").slice(first, len(texts)), *(pa.array(np.add.reduceat(x, starts)) for x in sums)],
+                    ["scored_text", *_SUMS])
 
     return run
 

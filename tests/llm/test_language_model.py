@@ -40,7 +40,7 @@ def test_scores_follow_the_exact_counts(spark, monkeypatch, segment_bytes):
     monkeypatch.setattr(language_model, "PRIOR", 20.0)
     draw = random.Random(3)
     learned = corpus(draw, 150) + [None, "", "É é  x", "w1 " * 3000]
-    asked = corpus(draw, 30) + [None, "", "new words", "É", "w1 " * 3000]
+    asked = corpus(draw, 30) + [None, "", "new words", "É", "w1 " * 3000] * 2
     model = language_model.train(frame(spark, learned))
     assert (model.segments > 1) == (segment_bytes == 300)
     found = language_model.score(frame(spark, asked).select("doc_id", "text"), model).collect()
