@@ -63,24 +63,26 @@ def current_shoppers(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(shoppers: DataFrame) -> DataFrame:
-    """One row per customer with its current name, email, phone and creation
-    time; ``customer_key`` is dense in ``customer_id`` order."""
-    current = current_shoppers(shoppers).select(
+def customer_rows(shoppers: DataFrame) -> DataFrame:
+    """The customer dimension without its keys."""
+    return current_shoppers(shoppers).select(
         F.col("customer_id").alias("customer_id_nk"),
         full_name("first_name", "last_name").alias("full_name"),
         "email",
         "phone",
         "created_at",
     )
-    keyed = assign_surrogate_keys(current, "customer_id_nk", "customer_key")
-    return _conform(keyed, schemas.DIM_CUSTOMER)
 
 
-def dim_product(products: DataFrame) -> DataFrame:
-    """One row per product, inactive ones included; NULL ``is_active`` takes
-    the source default, true."""
-    rows = products.select(
+def dim_customer(shoppers: DataFrame) -> DataFrame:
+    """One row per customer with its current name, email, phone and creation
+    time; ``customer_key`` is dense in ``customer_id`` order."""
+    return _conform(assign_surrogate_keys(customer_rows(shoppers), "customer_id_nk", "customer_key"), schemas.DIM_CUSTOMER)
+
+
+def product_rows(products: DataFrame) -> DataFrame:
+    """The product dimension without its keys."""
+    return products.select(
         F.col("product_id").alias("product_id_nk"),
         "product_name",
         "category",
@@ -88,12 +90,17 @@ def dim_product(products: DataFrame) -> DataFrame:
         F.col("unit_price").alias("base_unit_price"),
         F.coalesce("is_active", F.lit(True)).alias("is_active"),
     )
-    return _conform(assign_surrogate_keys(rows, "product_id_nk", "product_key"), schemas.DIM_PRODUCT)
 
 
-def dim_location(stores: DataFrame) -> DataFrame:
-    """One row per store, inactive ones included; NULL ``is_active`` is true."""
-    rows = stores.select(
+def dim_product(products: DataFrame) -> DataFrame:
+    """One row per product, inactive ones included; NULL ``is_active`` takes
+    the source default, true."""
+    return _conform(assign_surrogate_keys(product_rows(products), "product_id_nk", "product_key"), schemas.DIM_PRODUCT)
+
+
+def location_rows(stores: DataFrame) -> DataFrame:
+    """The store dimension without its keys."""
+    return stores.select(
         F.col("location_id").alias("location_id_nk"),
         "location_name",
         "city",
@@ -101,7 +108,11 @@ def dim_location(stores: DataFrame) -> DataFrame:
         "country",
         F.coalesce("is_active", F.lit(True)).alias("is_active"),
     )
-    return _conform(assign_surrogate_keys(rows, "location_id_nk", "location_key"), schemas.DIM_LOCATION)
+
+
+def dim_location(stores: DataFrame) -> DataFrame:
+    """One row per store, inactive ones included; NULL ``is_active`` is true."""
+    return _conform(assign_surrogate_keys(location_rows(stores), "location_id_nk", "location_key"), schemas.DIM_LOCATION)
 
 
 def loadable_sales(purchases: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -139,24 +150,19 @@ def fact_sales(
         loadable_sales(purchases, dim_product, dim_location), customers, "customer_id"
     )
     keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key")
-    fact = keyed.select(
-        "sales_key",
-        F.col("sale_id").alias("sale_id_nk"),
-        dates.date_key(F.col("sale_timestamp")).alias("date_key"),
-        "customer_key",
-        "product_key",
-        "location_key",
-        "quantity",
-        "unit_price",
-        "total_amount",
-        "sale_timestamp",
-    )
-    # Within each task, rows go out month by month (the storage partitions)
-    # and, inside a month, by product and store, so the Parquet row groups of
-    # a month hold narrow product and store ranges that readers can skip.
+    return clustered(_conform(keyed.withColumns({
+        "sale_id_nk": F.col("sale_id"), "date_key": dates.date_key(F.col("sale_timestamp"))}), schemas.FACT_SALES))
+
+
+def clustered(fact: DataFrame) -> DataFrame:
+    """The fact with its storage month, in the order in which it is stored.
+
+    Within each task, rows go out month by month (the storage partitions) and,
+    inside a month, by product and store, so the Parquet row groups of a month
+    hold narrow product and store ranges that readers can skip.
+    """
     return (
-        _conform(fact, schemas.FACT_SALES)
-        .withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
+        fact.withColumn(schemas.FACT_PARTITION, dates.month_key(F.col("sale_timestamp")))
         .hint("rebalance", F.col(schemas.FACT_PARTITION))
         .sortWithinPartitions(schemas.FACT_PARTITION, "product_key", "location_key", "sale_id_nk")
     )

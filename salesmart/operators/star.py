@@ -32,15 +32,12 @@ class Star:
             commit = warehouse.current(layer)
             if commit is None:
                 raise LookupError(f"no committed {layer} in {warehouse.root}")
-        v = commit["version"]
         has_daily = "agg_daily_sales" in (commit["row_counts"] or {})
+        read = lambda name: warehouse.table(layer, name, commit=commit)
         return cls(
-            fact=warehouse.table(layer, "fact_sales_dw", v),
-            dim_date=warehouse.table(layer, "dim_date", v),
-            dim_customer=warehouse.table(layer, "dim_customer", v),
-            dim_product=warehouse.table(layer, "dim_product", v),
-            dim_location=warehouse.table(layer, "dim_location", v),
-            daily=warehouse.table(layer, "agg_daily_sales", v) if has_daily else None,
+            fact=read("fact_sales_dw"), dim_date=read("dim_date"), dim_customer=read("dim_customer"),
+            dim_product=read("dim_product"), dim_location=read("dim_location"),
+            daily=read("agg_daily_sales") if has_daily else None,
         )
 
     def fact_table(self) -> DataFrame:

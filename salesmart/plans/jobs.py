@@ -231,6 +231,19 @@ def build_mart(spark, source_dir, warehouse: Warehouse | None = None):
     return pipeline.build_mart(wh, t.shoppers, t.products, t.stores, t.purchases)
 
 
+def refresh_mart(spark, source_dir, warehouse: Warehouse | None = None):
+    """Bring the star of a warehouse up to date and return its fact. A warehouse
+    without a star first takes over ``mart_sales``, the fact of an earlier load."""
+    from salesmart.operators import refresh
+
+    t = tables(spark, source_dir)
+    wh = warehouse or fresh_warehouse(spark, "refresh")
+    if wh.current("mart") is None:
+        wh.publish("mart", refresh.adopted_star(spark.read.parquet(t.path("mart_sales")), t.products, t.stores))
+    pipeline.refresh_mart(wh, t.shoppers, t.products, t.stores, t.purchases)
+    return Star.from_warehouse(wh).fact_table()
+
+
 def run_etl(spark, source_dir, load_time=DEFAULT_LOAD_TIME, warehouse: Warehouse | None = None):
     t = tables(spark, source_dir)
     wh = warehouse or fresh_warehouse(spark, "etl")

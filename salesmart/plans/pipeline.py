@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from salesmart.operators import mart, quality, staging
+from salesmart.config import ensure_checkpoint_dir, scratch_path
+from salesmart.operators import mart, quality, refresh, staging
 from salesmart.operators.star import Star
 from salesmart.plans.warehouse import Warehouse, stored_schema
 
@@ -88,6 +89,54 @@ def run_etl(warehouse: Warehouse, shoppers, products, stores, purchases,
     return spark.createDataFrame(rows, LAYER_COUNT_SCHEMA), validation
 
 
+def refresh_mart(warehouse: Warehouse, shoppers, products, stores, purchases) -> list[int] | None:
+    """Bring the star up to date: new, corrected and removed sales, new and changed
+    customers, products, stores and dates. Published as one version that writes only
+    the months in which a sale changed.
+
+    Every surrogate key stays with its sale or member and is never given to another.
+    Returns the months written, or None where nothing had changed and so nothing was
+    published.
+    """
+    spark = warehouse.spark
+    commit = warehouse.current("mart")
+    star = Star.from_warehouse(warehouse, commit=commit)
+    ensure_checkpoint_dir(spark)
+    members = {
+        "dim_customer": (star.dim_customer, mart.customer_rows(shoppers), "customer_id_nk", "customer_key"),
+        "dim_product": (star.dim_product, mart.product_rows(products), "product_id_nk", "product_key"),
+        "dim_location": (star.dim_location, mart.location_rows(stores), "location_id_nk", "location_key"),
+    }
+    dims = {name: refresh.refreshed_dimension(*args).checkpoint() for name, args in members.items()}
+    # Members that left the sources keep their keys, but sales no longer refer to them.
+    known = [dims[name].join(current.select(natural), natural, "left_semi") for name, (_, current, natural, _) in members.items()]
+    path = scratch_path(spark, "current-sales")
+    refresh.current_sales(purchases, *known).write.partitionBy(refresh.MONTH).parquet(path)
+    current = spark.read.parquet(path)
+
+    months = refresh.changed_months(star.fact, current)
+    dims["dim_date"] = mart.dim_date(purchases)
+    stored = {"dim_date": star.dim_date} | {name: args[0] for name, args in members.items()}
+    if not months and not any(refresh.differs(stored[name], dims[name]) for name in dims):
+        return None
+
+    retired = (warehouse.table("mart", "retired_sales", commit=commit) if "retired_sales" in commit["row_counts"]
+               else spark.createDataFrame([], stored_schema("retired_sales")))
+    highest = star.fact.select("sales_key").unionByName(retired.select("sales_key")).agg(F.max("sales_key")).first()[0] or 0
+    changed = F.col(refresh.MONTH).isin(months)
+    fact, without_sale = refresh.keyed_sales(star.fact.filter(changed), current.filter(changed), retired, highest)
+    held = commit["month_versions"]
+    if held is None:
+        held = {r[0]: commit["version"] for r in star.fact.select(refresh.MONTH).distinct().collect()}
+    warehouse.publish("mart", {
+        **{name: dims[name] for name in MART_ORDER[:-1]},
+        "fact_sales_dw": fact,
+        "retired_sales": without_sale,
+        "agg_daily_sales": lambda written: mart.daily_aggregate(written["fact_sales_dw"]),
+    }, kept_months={month: version for month, version in held.items() if month not in months})
+    return months
+
+
 ENSURE_SCHEMA = StructType([
     StructField("ready", BooleanType()),
     StructField("rebuilt", BooleanType()),

@@ -8,6 +8,9 @@ take the newest committed version of a layer, so they never see a partial set,
 and a failed or interrupted load leaves the previous version readable. One
 writer per layer is assumed. Old versions are kept; retention is left to the
 operator of the warehouse.
+
+A version may write only some months of its partitioned tables. Its commit then
+says which version each month is read from.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ LOG_SCHEMA = StructType(
         StructField("committed_at", TimestampNTZType(), False),
         StructField("fingerprint", StringType(), True),
         StructField("row_counts", MapType(StringType(), LongType()), True),
+        StructField("month_versions", MapType(IntegerType(), StringType()), True),
     ]
 )
 
@@ -50,9 +56,13 @@ class Warehouse:
         layer: str,
         tables: dict,
         fingerprint: str | None = None,
+        kept_months: dict[int, str] | None = None,
     ) -> dict[str, int]:
         """Write all ``tables`` as a new version of ``layer`` and commit it.
 
+        ``kept_months`` names months of the partitioned tables that are not among
+        the written rows, with the version that holds them.
+
         A value may be a DataFrame or a function that receives the tables
         written so far (read back from storage) and returns a DataFrame; the
         fact is built that way from the dimensions exactly as written. Returns
@@ -64,7 +74,7 @@ class Warehouse:
 
         def write(name: str, df: DataFrame) -> None:
             counts[name] = write_counted(df, self.table_path(layer, version, name), PARTITIONED.get(name))
-            written[name] = self.table(layer, name, version)
+            written[name] = read_stored(self.spark, self.table_path(layer, version, name), name)
 
         # Tables given as DataFrames do not depend on each other: their jobs
         # are submitted together and share the cluster. Dependent tables
@@ -76,11 +86,20 @@ class Warehouse:
         for name, value in tables.items():
             if callable(value):
                 write(name, value(written))
-        self._commit(layer, version, fingerprint, {n: counts[n] for n in tables})
+        months = None
+        if kept_months is not None:
+            partitioned = [n for n in tables if n in PARTITIONED]
+            # At most one row per month of the calendar.
+            new = {r[0] for n in partitioned for r in written[n].select(PARTITIONED[n]).distinct().collect()}
+            months = kept_months | dict.fromkeys(new, version)
+            for name in partitioned:
+                counts[name] = self._from_months(layer, name, months).count()
+        self._commit(layer, version, fingerprint, {n: counts[n] for n in tables}, months)
         return {n: counts[n] for n in tables}
 
-    def _commit(self, layer: str, version: str, fingerprint: str | None, counts: dict[str, int]) -> None:
-        row = (layer, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fingerprint, counts)
+    def _commit(self, layer: str, version: str, fingerprint: str | None, counts: dict[str, int],
+                months: dict[int, str] | None) -> None:
+        row = (layer, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fingerprint, counts, months)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ----------------------------------------------------------------- reading
@@ -114,15 +133,28 @@ class Warehouse:
             return False
         return all(n in (row["row_counts"] or {}) for n in (names or []))
 
-    def table(self, layer: str, name: str, version: str | None = None) -> DataFrame:
-        """Read one table of the newest (or the given) committed version."""
-        if version is None:
-            row = self.current(layer)
-            if row is None:
-                raise LookupError(f"layer {layer!r} has no committed version in {self.root}")
-            version = row["version"]
-        path = self.table_path(layer, version, name)
-        return read_stored(self.spark, path, name)
+    def table(self, layer: str, name: str, version: str | None = None, commit=None) -> DataFrame:
+        """Read one table of the newest (or the given) committed version. A
+        commit-log row that is at hand spares reading the log."""
+        if commit is None and (version is None or name in PARTITIONED):
+            commit = self.current(layer) if version is None else self.commits().filter(
+                (F.col("layer") == layer) & (F.col("version") == version)).first()
+            if commit is None:
+                raise LookupError(f"layer {layer!r} has no committed version {version or ''} in {self.root}")
+        if commit is not None and name in PARTITIONED and commit["month_versions"] is not None:
+            return self._from_months(layer, name, commit["month_versions"])
+        return read_stored(self.spark, self.table_path(layer, version or commit["version"], name), name)
+
+    def _from_months(self, layer: str, name: str, months: dict[int, str]) -> DataFrame:
+        """A partitioned table whose months lie in several versions."""
+        held: dict[str, list[int]] = {}
+        for month, version in months.items():
+            held.setdefault(version, []).append(month)
+        if not held:
+            return self.spark.createDataFrame([], stored_schema(name))
+        return reduce(DataFrame.unionAll, [
+            read_stored(self.spark, self.table_path(layer, version, name), name).filter(F.col(PARTITIONED[name]).isin(part))
+            for version, part in sorted(held.items())])
 
 
 def write_counted(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> int:

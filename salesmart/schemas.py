@@ -210,6 +210,9 @@ AGG_DAILY_SALES = _schema(
     ("last_sale", TimestampNTZType()),
 )
 
+# Keys of sales that were removed from the fact, so that none is given out again.
+RETIRED_SALES = _schema(("sale_id_nk", LongType()), ("sales_key", LongType()))
+
 # The demo data set's sales: purchases without the arrival time.
 SALES = StructType([f for f in PURCHASES.fields if f.name != "recorded_at"])
 
@@ -238,7 +241,7 @@ MART_TABLES = {
     "dim_location": DIM_LOCATION,
     "fact_sales_dw": FACT_SALES,
 }
-DERIVED_TABLES = {"agg_daily_sales": AGG_DAILY_SALES}
+DERIVED_TABLES = {"agg_daily_sales": AGG_DAILY_SALES, "retired_sales": RETIRED_SALES}
 # Tables of the demo data set (``load_sample_data``), named as the
 # transactional system names them.
 SAMPLE_TABLES = {"customer": SHOPPERS, "product": PRODUCTS, "location": STORES, "sales": SALES}
