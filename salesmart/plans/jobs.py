@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import config
-from salesmart.operators import analytics, forecast, geography, history, insights, lookups, mart, merge, monitoring, quality
+from salesmart.operators import analytics, customers, forecast, geography, history, insights, lookups, mart, merge, monitoring, quality, trends
 from salesmart.operators.keys import assign_surrogate_keys as _assign_keys
 from salesmart.operators.keys import extend_surrogate_keys
 from salesmart.operators.star import Star
@@ -121,6 +121,35 @@ def sale_amount_quantiles(spark, source_dir):
     return analytics.sale_amount_quantiles(t.purchases, t.products)
 
 
+def sales_with_buyer_version(spark, source_dir):
+    t = tables(spark, source_dir)
+    return customers.sales_with_buyer_version(t.purchases, t.products, t.stores, t.shoppers)
+
+
+def buying_spells(spark, source_dir, days=14):
+    t = tables(spark, source_dir)
+    return customers.buying_spells(t.purchases, t.products, t.stores, t.shoppers, days)
+
+
+def buyers_in_period(spark, source_dir, output: str | None = None):
+    """Writes a summary of the buyers per store and day under ``output`` (a fresh
+    folder by default) and answers the last week, month and year from it."""
+    t = tables(spark, source_dir)
+    out = output or config.scratch_path(spark, "daily_buyers")
+    write_counted(customers.daily_buyers(t.purchases, t.stores), out)
+    return customers.buyers_in_periods(spark.read.parquet(out))
+
+
+def sales_level_shifts(spark, source_dir, start=None, end=None, shortest=28):
+    t = tables(spark, source_dir)
+    return trends.sales_level_shifts(t.purchases, t.products, t.stores, start, end, shortest)
+
+
+def price_response(spark, source_dir):
+    t = tables(spark, source_dir)
+    return trends.price_response(t.purchases, t.products, t.stores)
+
+
 # --------------------------------------------------------- star analytics
 def sales_summary_star(spark, source_dir, start=None, end=None, product_id=None, location_id=None):
     return analytics.sales_summary_star(star_for(spark, source_dir), start, end, product_id, location_id)
@@ -547,6 +576,20 @@ def streaming_daily_sales(spark, source_dir, pattern=None, files_per_trigger=Non
     return daily_sales.daily_sales_table(spark, target)
 
 
+def late_sales_monitor(spark, source_dir, pattern=None, files_per_trigger=None, close_after=1,
+                       target: str | None = None, checkpoint: str | None = None):
+    """Stream the purchases files of ``source_dir`` and report per store and day what
+    arrived after the day's figures were closed. The late sales themselves stay in
+    the table ``late_sales`` under ``target``."""
+    from salesmart.streaming import late_sales
+
+    default_target, default_checkpoint = _stream_target(spark, "late_sales")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    stream = _arriving(spark, source_dir, pattern, files_per_trigger)
+    late_sales.start_late_sales(stream, tables(spark, source_dir).stores, target, checkpoint, close_after).awaitTermination()
+    return late_sales.late_sales_report(spark, target)
+
+
 # ------------------------------------------------------------ generation
 def _registered_customers(spark, source_dir) -> int:
     return tables(spark, source_dir).shoppers.select("customer_id").distinct().count()
