@@ -53,7 +53,7 @@ class TokenCodes(dict):
     """Numbers for the tokens that a task meets, with their hashes; starts over
     when it holds ``most``."""
 
-    most = 500_000
+    most = 200_000
 
     def __init__(self) -> None:
         self.hashes = array("Q")
@@ -209,11 +209,12 @@ def train(docs: DataFrame) -> LanguageModel:
     pieces = max(1, -(-total // PIECE_TOKENS))
 
     def build(rows: pa.Table) -> pa.Table:
-        pairs, where = np.unique(_numbers(rows, "pair", np.uint64), return_inverse=True)
-        found = build_filter(pairs, np.bincount(where, _numbers(rows, "n")))
+        pairs, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("pairs", "<u8"), ("counts", "<u4")))
+        pairs, where = np.unique(pairs, return_inverse=True)
+        found = build_filter(pairs, np.bincount(where, counts))
         return pa.table({"piece": rows.column("piece").slice(0, 1), "filter": pa.array([found.tobytes()], pa.binary())})
 
-    texts.mapInArrow(_pair_counter(frequent, pieces), "piece int, pair long, n long").groupBy("piece").applyInArrow(
+    texts.mapInArrow(_pair_counter(frequent, pieces), "piece int, pairs binary, counts binary").groupBy("piece").applyInArrow(
         build, "piece int, filter binary").write.parquet(f"{path}/filters")
     filters = spark.read.parquet(f"{path}/filters")
     size = (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) + 16 * distinct
@@ -247,12 +248,16 @@ def _pair_counter(frequent: np.ndarray, pieces: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def counted() -> pa.RecordBatch:
+            """One row for each piece, with all of its pairs in packed numbers."""
             pairs, places = map(np.concatenate, zip(*held, strict=True))
             held.clear()
             pairs, first, n = np.unique(pairs, return_index=True, return_counts=True)
+            piece = _piece(places[first], pieces)
+            order = np.argsort(piece, kind="stable")
+            found, starts = np.unique(piece[order], return_index=True)
+            packed = [[x.tobytes() for x in np.split(y[order].astype(kind), starts[1:])] for y, kind in ((pairs, "<u8"), (n, "<u4"))]
             return pa.RecordBatch.from_arrays(
-                [pa.array(_piece(places[first], pieces).astype(np.int32)), pa.array(pairs.view(np.int64)), pa.array(n)],
-                ["piece", "pair", "n"])
+                [pa.array(found.astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)], ["piece", "pairs", "counts"])
 
         for batch in batches:
             for _, texts in _chunks(batch):
