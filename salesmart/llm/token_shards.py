@@ -100,7 +100,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, layout: Layou
                     ["doc_id", "task", "place", "length", "ids"])
 
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        encode, "doc_id long, task long, place long, length long, ids binary").write.parquet(folder)
+        encode, "doc_id long, task long, place long, length long, ids binary").write.option("compression", "zstd").parquet(folder)
     coded = spark.read.parquet(folder)
 
     # One row per task that read documents, however many documents there are.
