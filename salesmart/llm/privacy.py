@@ -45,6 +45,10 @@ KINDS = {
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 
 TERM = "term"
+#: Stands for each character of an entity where words beside it are looked for.
+_MASK = "\uFFFF"
+#: Items that a list is extended by at once.
+_BLOCK = 256
 _SPACE = r"[\x20\x09-\x0D]"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -82,15 +86,46 @@ def _spans(kind: str, found: Column) -> Column:
     gaps = F.slice(F.split("text", KINDS[kind]), F.lit(1), F.size(found))
     steps = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
+    def add(at: Column, step: Column) -> tuple[Column, Column, Column]:
+        start = at + step["gap"]
         end = start + F.length(step["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.array(span), F.lit(True)
 
     none = F.array().cast(_SPANS)
-    all_spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(F.size(found) > 0, F.filter(all_spans, lambda s: _valid(kind, s["value"]))).otherwise(none)
+    return F.when(F.size(found) > 0, F.filter(_gathered(steps, add, _SPANS), lambda s: _valid(kind, s["value"]))).otherwise(none)
+
+
+def _gathered(steps: Column, add, kind: str) -> Column:
+    """The items that ``add(at, step)`` yields for each step, in one list; it returns the
+    next ``at``, which begins at 0, the items, and whether they count.
+
+    A list that grows one by one would be copied each time, so items are first held in
+    a short one, and the full ones are joined at the end.
+    """
+    def step_on(done: Column, step: Column) -> Column:
+        at, items, counts = add(done["at"], step)
+        full = F.size(done["held"]) >= _BLOCK
+        return F.struct(
+            at.alias("at"), F.when(full & counts, F.concat(done["lists"], F.array(done["held"]))).otherwise(done["lists"]).alias("lists"),
+            F.when(~counts, done["held"]).when(full, items).otherwise(F.concat(done["held"], items)).alias("held"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("lists"), F.array().cast(kind).alias("held"))
+    return F.aggregate(steps, start, step_on, lambda done: F.flatten(F.concat(done["lists"], F.array(done["held"]))))
+
+
+def _replaced(spans: Column, replacement) -> Column:
+    """The text with each span replaced; of spans that overlap only the first is."""
+    ordered = F.array_sort(F.transform(
+        spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def add(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        pieces = F.array(F.substring("text", at + 1, s["start"] - at), replacement(s))
+        # A span inside or across the last one adds nothing but its end.
+        return F.greatest(at, s["end"]), pieces, s["start"] >= at
+
+    last = F.greatest(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+    return F.concat(F.array_join(_gathered(ordered, add, "array<string>"), ""), F.substring("text", last + 1, F.length("text")))
 
 
 def with_entities(docs: DataFrame) -> DataFrame:
@@ -101,45 +136,70 @@ def with_entities(docs: DataFrame) -> DataFrame:
     for kind, char in _NEEDED.items():
         found[kind] = F.when(F.contains(text, F.lit(char)), found[kind]).otherwise(F.array().cast("array<string>"))
     candidates = docs.withColumns({f"candidate_{kind}": F.coalesce(x, F.array().cast("array<string>")) for kind, x in found.items()})
-    return candidates.withColumn(
-        "entities", F.concat(*(_spans(kind, F.col(f"candidate_{kind}")) for kind in KINDS))
-    ).drop(*(f"candidate_{kind}" for kind in KINDS))
+    return _once(candidates, "entities", F.concat(*(_spans(kind, F.col(f"candidate_{kind}")) for kind in KINDS))).drop(
+        *(f"candidate_{kind}" for kind in KINDS))
+
+
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once per row. The planner would copy a plain one
+    into every expression that uses it, even into those that run for each entity."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_masked(found: DataFrame) -> DataFrame:
+    """The documents with a column ``masked``: their text with every character that is
+    part of an entity replaced, so that words keep their places."""
+    covered = F.array_sort(F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def add(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        gap = F.substring("text", at + 1, F.greatest(s["start"] - at, F.lit(0)))
+        hidden = F.repeat(F.lit(_MASK), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0)))
+        return F.greatest(at, s["end"]), F.array(gap, hidden), F.lit(True)
+
+    last = F.array_max(F.transform("entities", lambda s: s["end"]))
+    masked = F.concat(F.array_join(_gathered(covered, add, "array<string>"), ""), F.substring("text", last + 1, F.length("text")))
+    masked = F.when(F.size("entities") > 0, masked).otherwise(F.col("text"))
+    return _once(found, "masked", masked)
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
     """``row, context, entity, term, start``: each whole word near an entity that
     is no part of one. ``row`` numbers the documents, ``context`` their texts."""
-    start, end = F.col("e.start"), F.col("e.end")
-    first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    # The outer word of a side is whole if white space or nothing follows it there.
+    def surroundings(e: Column) -> Column:
+        # One more character on each side tells whether the outer word is whole.
+        at = F.greatest(e["start"] - CONTEXT_CHARS - 1, F.lit(0))
+        return F.struct(
+            F.concat_ws(":", e["kind"], F.lower(e["value"])).alias("entity"), e["start"].alias("start"), e["end"].alias("end"),
+            at.alias("at"), F.substring("masked", at + 1, e["end"] + CONTEXT_CHARS + 1 - at).alias("window"))
+
+    # Rows leave the text behind before there is one for each entity.
+    near = found.select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("context"), F.transform("entities", surroundings).alias("all")
+    ).select("row", "context", F.explode("all").alias("e")).select("row", "context", "e.*")
+    first = F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
+    begin, end = first - F.col("at"), F.col("end") - F.col("at")
     whole = lambda beyond: beyond.rlike(rf"^{_SPACE}?\z")
-    before = F.when(first > 0, F.substring("text", first, F.lit(1))).otherwise("")
-    after = F.substring("text", end + CONTEXT_CHARS + 1, F.lit(1))
+    before = F.when(begin > 0, F.substring("window", begin, F.lit(1))).otherwise("")
+    after = F.substring("window", end + CONTEXT_CHARS + 1, F.lit(1))
     sides = F.array(
-        F.struct(first.alias("at"), F.substring("text", first + 1, start - first).alias("side"),
+        F.struct(first.alias("side_at"), F.substring("window", begin + 1, F.col("start") - first).alias("side"),
                  whole(before).alias("first_whole"), F.lit(False).alias("last_whole")),
-        F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(CONTEXT_CHARS)).alias("side"),
+        F.struct(F.col("end").alias("side_at"), F.substring("window", end + 1, F.lit(CONTEXT_CHARS)).alias("side"),
                  F.lit(False).alias("first_whole"), whole(after).alias("last_whole")),
     )
-    near = found.select(
-        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("context"), "text", "entities"
-    ).select("row", "context", "text", "entities", F.explode("entities").alias("e")).select(
-        "row", "context", "entities", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(sides).alias("s"),
-    ).select("row", "context", "entities", "entity", "s.at", "s.first_whole", "s.last_whole", F.split("s.side", _SPACE).alias("words"))
+    words = near.select("row", "context", "entity", F.explode(sides).alias("s")).select(
+        "row", "context", "entity", "s.side_at", "s.first_whole", "s.last_whole", F.split("s.side", _SPACE).alias("words"))
     # The word at the inner end touches the entity.
-    inner = near.select("*", F.posexplode("words").alias("i", "word")).filter(
-        "(i > 0 OR first_whole) AND (i < size(words) - 1 OR last_whole) AND word <> ''")
+    inner = words.select("*", F.posexplode("words").alias("i", "word")).filter(
+        (F.expr("(i > 0 OR first_whole) AND (i < size(words) - 1 OR last_whole) AND word <> ''")) & ~F.contains("word", F.lit(_MASK)))
     before_word = F.when(F.col("i") > 0, F.length(F.array_join(F.slice("words", F.lit(1), F.col("i")), " ")) + 1).otherwise(0)
-    placed = inner.select("row", "context", "entities", "entity", F.lower("word").alias("term"),
-                          (F.col("at") + before_word).alias("start"), (F.col("at") + before_word + F.length("word")).alias("end"))
-    apart = ~F.exists("entities", lambda e: (e["start"] < F.col("end")) & (F.col("start") < e["end"]))
-    return placed.filter(apart).drop("entities", "end")
+    return inner.select("row", "context", "entity", F.lower("word").alias("term"), (F.col("side_at") + before_word).alias("start"))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
     """``term``: the words that give away an entity near them, in lower case.
 
-    ``found`` holds the documents with their entities. Counts cover all texts.
+    ``found`` holds the documents with their entities and masked texts. Counts cover all texts.
     """
     near = _neighbours(found.filter(F.size("entities") > 0)).distinct().checkpoint()
     spark = found.sparkSession
@@ -160,7 +220,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 def with_terms(found: DataFrame) -> DataFrame:
     """The documents with a column ``terms``: every place of a revealing term in
     their text that is no part of an entity, near one or not."""
-    spark = found.sparkSession
+    spark, found = found.sparkSession, with_masked(found)
     path = scratch_path(spark, "revealing-terms")
     revealing_terms(found).write.parquet(path)
     # Repeated ids may have different texts, and some documents have no id.
@@ -175,17 +235,14 @@ def with_terms(found: DataFrame) -> DataFrame:
     holders.write.parquet(path)
     held = found.join(spark.read.parquet(path), F.col("doc_id").eqNullSafe(F.col("found_in")) & (key == F.col("found_text")), "left")
 
-    def add(done: Column, word: Column) -> Column:
-        end, term = done["at"] + F.length(word), F.lower(word)
-        span = F.struct(F.lit(TERM).alias("kind"), done["at"].alias("start"), end.alias("end"), term.alias("value"))
-        spans = F.when(F.array_contains("held_terms", term), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct((end + 1).alias("at"), spans.alias("spans"))
+    def add(at: Column, word: Column) -> tuple[Column, Column, Column]:
+        end, term = at + F.length(word), F.lower(word)
+        span = F.struct(F.lit(TERM).alias("kind"), at.alias("start"), end.alias("end"), term.alias("value"))
+        return end + 1, F.array(span), F.array_contains("held_terms", term)
 
-    none = F.array().cast(_SPANS)
-    places = F.aggregate(F.split("text", _SPACE), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    apart = F.filter(places, lambda s: ~F.exists("entities", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
-    return held.withColumn("terms", F.when(F.col("held_terms").isNotNull(), apart).otherwise(none)).drop(
-        "found_in", "found_text", "held_terms")
+    places = _gathered(F.split("masked", _SPACE), add, _SPANS)
+    return held.withColumn("terms", F.when(F.col("held_terms").isNotNull(), places).otherwise(F.array().cast(_SPANS))).drop(
+        "found_in", "found_text", "held_terms", "masked")
 
 
 def _named(spans: Column) -> Column:
@@ -216,27 +273,17 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with every entity and revealing term replaced by its kind
     in brackets. Columns stay as they are; ``n_chars`` follows the text."""
     ensure_checkpoint_dir(docs.sparkSession)
-    spans = F.array_sort(F.transform(
-        F.concat("entities", "terms"),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def replace(done: Column, s: Column) -> Column:
-        # A span inside or across the last one adds nothing but its end.
-        kept = F.substring("text", done["at"] + 1, s["start"] - done["at"])
-        name = F.concat(kept, F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.concat(done["out"], F.when(s["start"] >= done["at"], name).otherwise("")).alias("out"))
-
-    replaced = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace)
-    rest = F.expr("substring(text, replaced.at + 1)")
-    sanitised = (
-        with_terms(with_entities(docs))
-        .withColumn("replaced", F.when(F.size(spans) > 0, replaced))
-        .withColumn("text", F.when(F.col("replaced").isNull(), F.col("text")).otherwise(F.concat("replaced.out", rest)))
-    )
+    # Packed, so that no column of the documents is taken for one of the search.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("document")
+    found = with_terms(with_entities(docs.select("doc_id", "text", others)))
+    spans = F.concat("entities", "terms")
+    named = _replaced(F.col("spans"), lambda s: F.concat(F.lit("["), s["kind"], F.lit("]")))
+    clean = found.select("document", "text", spans.alias("spans")).select(
+        "document", F.when(F.size("spans") > 0, named).otherwise(F.col("text")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        sanitised = sanitised.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return sanitised.select(docs.columns)
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

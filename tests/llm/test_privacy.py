@@ -88,3 +88,18 @@ def test_copies_of_one_text_disclose_nothing(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).collect() == [] and remove_personal_data(docs).collect() == []
+
+
+def test_a_text_with_very_many_addresses(spark):
+    # 2,000 made-up addresses; the name beside each one stands nowhere else.
+    text = " ".join(f"n{i} a{i}@b.co é" for i in range(2_000))
+    docs = spark.createDataFrame([(1, text), (2, "n5 é")], "doc_id long, text string")
+    found = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert tuple(found[1])[1:] == expected(text)
+    assert {r.text for r in remove_personal_data(docs).collect()} == {re.sub(r"a\d+@b.co", "[email]", text), "n5 é"}
+
+
+def test_columns_named_like_those_of_the_search(spark):
+    names = ["entities", "terms", "spans", "masked", "held_terms", "document", "found_in"]
+    docs = spark.createDataFrame([(1, "a@b.co x", *range(7))], f"doc_id long, text string, {', '.join(f'{n} int' for n in names)}")
+    assert [tuple(r) for r in remove_personal_data(docs).collect()] == [(1, "[email] x", *range(7))]
