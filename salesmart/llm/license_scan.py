@@ -1,13 +1,15 @@
 """License notices in texts, by an exact set-similarity join.
 
-A text's words are cut into overlapping blocks of ``2 * BLOCK_STEP`` words, so
-that any notice of up to ``BLOCK_STEP`` words lies whole in one. A block matches
-a template when it holds at least ``CONTAINED`` of the template's distinct words.
+A text's words are cut into overlapping blocks of twice the length of a template
+(``BLOCK_STEP`` words at least), so that any notice of that length lies whole in one.
+A block matches a template when it holds at least ``CONTAINED`` of its distinct words.
 
 Comparing every block with every template is avoided by filters that lose no
 match. All template words are ranked by how often they occur in the corpus,
-rarest first. A match of ``n`` words out of which ``need`` must be found has at
-least XX
+rarest first. Of ``n`` distinct words ``need`` must be found, so a match has at least
+one of the ``n - need + 1`` rarest: only blocks around these prefix words are looked
+at. A block shorter than ``need`` is passed over, and as the words before the prefix
+word are left out of the count, a place too far down the ranking cannot match.
 
 Words are runs of letters, digits and non-ASCII characters, in lower case.
 """
@@ -73,10 +75,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     last = F.col("pieces")[F.size("pieces") - 1]
     found = [F.when(F.contains(text, F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]
     based = (
-        docs.select("doc_id", F.regexp_count(lower, F.lit(_WORD)).alias("n_words"), spaced.alias("spaced"))
-        .select("doc_id", "n_words", "spaced", pieces.alias("pieces"), F.array_compact(F.array(*found)).alias("base"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.regexp_count(lower, F.lit(_WORD)).alias("n_words"), spaced.alias("spaced"))
+        .select("doc_id", "text_key", "n_words", "spaced", pieces.alias("pieces"), F.array_compact(F.array(*found)).alias("base"))
         .select(
-            "doc_id",
+            "doc_id", "text_key",
             F.col("n_words").cast("long").alias("n_words"),
             F.coalesce(F.size("pieces") - 1, F.lit(0)).cast("long").alias("n_base"),
             (_spaces(F.col("pieces")[0]) - 1).cast("long").alias("first_word"),
@@ -85,38 +87,39 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
         )
     )
     labels = F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>"))))
-    return based.join(notices.withColumnRenamed("doc_id", "noticed"), F.col("doc_id") == F.col("noticed"), "left").select(
+    # Repeated ids may have different texts, and some documents have no id.
+    noticed = notices.withColumnsRenamed({"doc_id": "noticed_id", "text_key": "noticed_text"})
+    same = F.col("doc_id").eqNullSafe(F.col("noticed_id")) & (F.col("text_key") == F.col("noticed_text"))
+    return based.join(noticed, same, "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def find_notices(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
-    """``doc_id, found`` (labels) ``, score`` for documents with a block that
+    """``doc_id, text_key, found`` (labels) ``, score`` for documents with a block that
     matches a template."""
-    if any(len(t.split()) > BLOCK_STEP for t in templates.values()):
-        raise ValueError(f"a template is longer than {BLOCK_STEP} words")
     ranked = _ranked_prefixes(docs, templates)
     prefix_words = sorted({word for _, word, *_ in ranked})
     # The templates are a fixed short list, so their words can be broadcast.
     prefixes = F.broadcast(docs.sparkSession.createDataFrame(
-        ranked, "label string, word string, need int, size int, rest array<string>"))
+        ranked, "label string, word string, need int, size int, rest array<string>, step int"))
     # Not a filter, which would lower the text again for each of the words.
     promising = _any(F.contains(F.lower("text"), F.lit(word)) for word in prefix_words)
     words = docs.select(
-        "doc_id", F.when(promising, F.split(F.trim(_spaced(F.col("text"))), " ")).alias("words"))
+        "doc_id", F.xxhash64("text").alias("text_key"), F.when(promising, F.split(F.trim(_spaced(F.col("text"))), " ")).alias("words"))
     start = F.explode(F.array(*(
-        F.greatest(F.lit(0), (F.floor(F.col("at") / BLOCK_STEP) - back) * BLOCK_STEP) for back in (0, 1))))
+        F.greatest(F.lit(0), (F.floor(F.col("at") / F.col("step")) - back) * F.col("step")) for back in (0, 1))))
     held = F.size(F.array_intersect("rest", "block"))
     return (
-        words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+        words.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
         .join(prefixes, "word")
-        .select("doc_id", "words", "label", "need", "size", "rest", start.alias("start"))
-        .select("doc_id", "label", "need", "size", "rest",
-                F.slice("words", F.col("start").cast("int") + 1, 2 * BLOCK_STEP).alias("block"))
+        .select("doc_id", "text_key", "words", "label", "need", "size", "rest", "step", start.alias("start"))
+        .select("doc_id", "text_key", "label", "need", "size", "rest",
+                F.slice("words", F.col("start").cast("int") + 1, 2 * F.col("step")).alias("block"))
         .filter(F.size("block") >= F.col("need"))
-        .select("doc_id", "label", "need", (held / F.col("size")).alias("share"), held.alias("held"))
+        .select("doc_id", "text_key", "label", "need", (held / F.col("size")).alias("share"), held.alias("held"))
         .filter("held >= need")
-        .groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("share").alias("score"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set("label").alias("found"), F.max("share").alias("score"))
     )
 
 
@@ -124,8 +127,8 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _ranked_prefixes(docs: DataFrame, templates: dict[str, str]) -> list[tuple[str, str, int, int, list[str]]]:
-    """``label, word, need, size, rest`` for the prefix words of each template.
+def _ranked_prefixes(docs: DataFrame, templates: dict[str, str]) -> list[tuple[str, str, int, int, list[str], int]]:
+    """``label, word, need, size, rest, step`` for the prefix words of each template.
 
     One pass counts the template words in all texts; one number for each comes
     back. ``rest`` is the ranking from the word on.
@@ -143,7 +146,7 @@ def _ranked_prefixes(docs: DataFrame, templates: dict[str, str]) -> list[tuple[s
         ranking = sorted(set(text.split()), key=lambda word: (frequency[word], word))
         need = ceil(len(ranking) * CONTAINED)
         for place, word in enumerate(ranking[:len(ranking) - need + 1]):
-            found.append((label, word, need, len(ranking), ranking[place:]))
+            found.append((label, word, need, len(ranking), ranking[place:], max(BLOCK_STEP, len(text.split()))))
     return found
 
 

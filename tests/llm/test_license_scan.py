@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from salesmart.llm.license_scan import PHRASES, TEMPLATES, find_notices, scan_licenses
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -42,9 +40,21 @@ def test_scan_equals_a_search_of_all_blocks(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found} == {i: expected(t) for i, t, _ in rows}
 
 
-def test_long_templates_are_refused(spark):
-    with pytest.raises(ValueError):
-        find_notices(spark.createDataFrame([], "doc_id long, text string"), {"long": "word " * 33})
+def test_a_whole_license_is_a_template(spark):
+    words = [f"clause{i}" for i in range(600)]
+    most = " ".join(w for i, w in enumerate(words) if i % 7)
+    few = " ".join(w for i, w in enumerate(words) if i % 3)
+    texts = ["x " * 500 + most + " y" * 500, "x " * 500 + few, " ".join(words[:470]) + " x" * 1300 + " ".join(words[470:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_notices(docs, {"long": " ".join(words)}).collect()
+    assert [(r.doc_id, r.found, round(r.score, 3)) for r in found] == [(0, ["long"], round(514 / 600, 3))]
+
+
+def test_labels_stay_with_their_text(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    docs = spark.createDataFrame([(None, notice), (None, "a"), (1, notice), (1, "b"), (1, notice)], "doc_id long, text string")
+    found = sorted((str(r.doc_id), r.labels) for r in scan_licenses(docs).collect())
+    assert found == [("1", ""), ("1", "apache,apache-notice"), ("1", "apache,apache-notice"), ("None", ""), ("None", "apache,apache-notice")]
 
 
 def test_no_documents(spark):
