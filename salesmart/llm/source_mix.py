@@ -13,7 +13,7 @@ all documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir
@@ -42,11 +42,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     comes nearest to the budget. The result depends on ids, sizes, sources and
     ``seed`` alone. Repeated rows count each; an empty table gives no rows.
     """
+    return _taken(docs, weights, seed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _row_key() -> Column:
+    """Tells apart documents that share an id; any of the three may be NULL."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def _taken(docs: DataFrame, weights: DataFrame | None, seed: int) -> DataFrame:
+    """The result of ``mix_sources`` with the ``row_key`` of each document."""
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         "doc_id", "source",
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("key"),
+        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("key"), _row_key().alias("row_key"),
     ).checkpoint()
     n = sized.count()
     ranges = max(1, -(-n // RANGE_DOCUMENTS))
@@ -68,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     return running.join(
         plan, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("part") == F.col("in_part"))
     ).select(
-        "doc_id", "size", "source_size", "target",
+        "row_key", "doc_id", "size", "source_size", "target",
         (F.col("size") * (epochs + (middle < budget).cast("int"))).cast("long").alias("taken"),
     )
 
@@ -109,13 +119,12 @@ def source_targets(sizes: DataFrame, weights: DataFrame | None = None) -> DataFr
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The documents of the mix, a document taken several times in as many
     rows, with their columns unchanged. A document without an id is drawn by its
-    text."""
-    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
-    times = mix_sources(docs.withColumn("doc_id", drawn_by), weights, seed).filter("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), (F.col("taken") / F.col("size")).cast("int").alias("times")
-    ).groupBy("mixed_id").agg(F.max("times").alias("times"))
-    return docs.join(times, drawn_by == F.col("mixed_id")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns])
+    text; documents that share an id are told apart by source and text."""
+    drawn = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "source", "text")
+    times = _taken(drawn, weights, seed).filter("taken > 0").groupBy("row_key").agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return drawn.select("document", _row_key().alias("row_key")).join(times, "row_key").select(
+        "document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def word_mix(spark: SparkSession, folder: str) -> DataFrame:

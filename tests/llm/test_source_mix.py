@@ -47,3 +47,12 @@ def test_given_weights(spark):
     found = source_mix.mix_sources(docs, spark.createDataFrame([("a", 1.0)], "source string, weight double")).collect()
     assert {(r.doc_id % 2, r.taken) for r in found} == {(0, 4), (1, 0)}
     assert source_mix.mix_sources(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id(spark):
+    rows = [(1, "a", "w w", 7), (1, "b", "v v", 7), (None, "a", "u u", 7), (2, "b", "t t", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, times int")
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    mixed = source_mix.mixed_documents(docs.withColumn("copy", docs["times"]).withColumn("row_key", docs["times"]), weights)
+    assert mixed.columns == ["doc_id", "source", "text", "times", "copy", "row_key"]
+    assert sorted(r["text"] for r in mixed.collect()) == ["u u", "u u", "w w", "w w"]
