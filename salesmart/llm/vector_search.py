@@ -75,12 +75,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     """``query_id, rank, vec_id, score``: for each row of ``queries`` the ``k``
     rows of ``vectors`` with the largest inner product.
 
-    Both hold ``vec_id`` and ``embedding``. A vector that is NULL or holds a NULL
-    or a non-finite component takes no part; shorter ones count as filled up with
+    Both hold ``vec_id`` and ``embedding``. A vector that has no id, is NULL or holds a
+    NULL or a non-finite component takes no part; shorter ones count as filled up with
     zeros. Ties go to the smaller id, and fewer rows come back where there are
     fewer candidates. Repeated queries are answered once.
     """
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("vector")
+    vectors, queries = (df.filter("vec_id IS NOT NULL") for df in (vectors, queries))
     rows = vectors.filter(_usable(F.col("embedding"))).select("vec_id", scaled)
     asked = queries.filter(_usable(F.col("embedding"))).select("vec_id", scaled).dropDuplicates(["vec_id"])
     blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))

@@ -30,6 +30,8 @@ def test_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0]), (1, [0.5])], schema)
     assert [tuple(r) for r in vector_search.nearest_vectors(two, two.limit(1)).collect()] == [(0, 1, 1, 32768)]
+    unnamed = two.unionAll(spark.createDataFrame([(None, [9.0]), (None, None)], schema))
+    assert [tuple(r) for r in vector_search.nearest_vectors(unnamed, unnamed).collect()] == [(0, 1, 1, 32768), (1, 1, 0, 32768)]
     none = spark.createDataFrame([], schema)
     assert vector_search.nearest_vectors(none, none).collect() == []
 
