@@ -34,7 +34,8 @@ FILE_RECORDS = 20_000
 #: Bytes of an archive whose possible records are linked within a task.
 BLOCK_BYTES = 64 << 20
 
-_MAGIC = b"WARC/1.1\r\n"
+#: Begins a record; the rest of the line is the minor version.
+_MAGIC = b"WARC/1."
 _GAP = b"\r\n\r\n"
 _BREAK = _GAP + _MAGIC
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)[ \t]*\r?$", re.M)
@@ -68,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     same = F.col("page_id").eqNullSafe(F.col("again_id")) & (F.col("digest") == F.col("again_digest"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
-        F.lit(_MAGIC.decode()),
+        F.lit(_MAGIC.decode() + "1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
@@ -186,7 +187,7 @@ def _described(file: str, x: _Candidate) -> dict:
 
 
 def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The records of gzip-compressed archives: ``record_id, record_type, bytes,
+    """The records of gzip-compressed archives, version 1.0 or 1.1: ``record_id, record_type, bytes,
     digest, refers_to``.
 
     Size and digest are those of the full payload: computed from it for a

@@ -1,5 +1,6 @@
 """Archives hold every page once written and read back."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -49,3 +50,11 @@ def test_no_pages(spark):
 def test_a_file_without_a_whole_first_record_has_none(spark, tmp_path, content):
     spark.createDataFrame([(content,)], "value string").write.text(str(tmp_path / "archive"), compression="gzip")
     assert read_archives(spark, str(tmp_path / "archive")).collect() == []
+
+
+def test_archives_of_both_versions(spark, tmp_path):
+    record = lambda version, i: (f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\n"
+                                 f"Content-Length: 3\r\n\r\nab{i}\r\n\r\n").encode()
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(record("1.0", 1) + record("1.0", 2) + record("1.1", 3)))
+    found = {(r.record_id, r.digest) for r in read_archives(spark, str(tmp_path)).collect()}
+    assert found == {(f"<urn:page:{i}>", hashlib.sha256(f"ab{i}".encode()).hexdigest()) for i in (1, 2, 3)}
