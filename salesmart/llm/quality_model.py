@@ -163,7 +163,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AdditiveM
     """
     known = labels.filter(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = _features(docs.join(chosen, "doc_id").select("doc_id", "text", "quality"), "quality int").toArrow()
+    # The sample bounds the labels, so they go to the texts.
+    known_texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = _features(known_texts, "quality int").toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     values = np.stack([rows[name].to_numpy() for name in FEATURES], axis=1)[order]
     return fit(values, rows["quality"].to_numpy()[order].astype(float))

@@ -32,3 +32,9 @@ def test_odd_texts_and_missing_labels(spark):
     assert [(r.score, r.predicted) for r in scores] == [(0.5, 0)] * 4
     assert text_features(b"") == text_features(None) == (0.0,) * len(FEATURES)
     assert score_documents(docs.limit(0), model).collect() == []
+
+
+def test_documents_with_a_quality_of_their_own(spark):
+    docs = spark.createDataFrame([(i, "a b", 5, 5) for i in range(8)], "doc_id long, text string, quality int, words int")
+    labels = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int")
+    assert all(r.predicted == 1 for r in score_documents(docs, train(docs, labels)).collect())
