@@ -111,7 +111,8 @@ def refresh_mart(warehouse: Warehouse, shoppers, products, stores, purchases) ->
     # Members that left the sources keep their keys, but sales no longer refer to them.
     known = [dims[name].join(current.select(natural), natural, "left_semi") for name, (_, current, natural, _) in members.items()]
     path = scratch_path(spark, "current-sales")
-    refresh.current_sales(purchases, *known).write.partitionBy(refresh.MONTH).parquet(path)
+    # Gathered by month, so that not every task writes a file for each.
+    refresh.current_sales(purchases, *known).hint("rebalance", F.col(refresh.MONTH)).write.partitionBy(refresh.MONTH).parquet(path)
     current = spark.read.parquet(path)
 
     months = refresh.changed_months(star.fact, current)
