@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import config
-from salesmart.operators import analytics, customers, forecast, geography, history, insights, lookups, mart, merge, monitoring, quality, trends
+from salesmart.operators import analytics, customers, forecast, geography, history, insights, lookups, mart, merge, monitoring, planning, quality, trends
 from salesmart.operators.keys import assign_surrogate_keys as _assign_keys
 from salesmart.operators.keys import extend_surrogate_keys
 from salesmart.operators.star import Star
@@ -150,6 +150,21 @@ def price_response(spark, source_dir):
     return trends.price_response(t.purchases, t.products, t.stores)
 
 
+def stock_levels(spark, source_dir, as_of=dt.date(2024, 12, 31), history=365, cover=14, service=0.95):
+    t = tables(spark, source_dir)
+    return planning.stock_levels(t.purchases, t.products, t.stores, as_of, history, cover, service)
+
+
+def loyalty_scores(spark, source_dir):
+    t = tables(spark, source_dir)
+    return planning.loyalty_scores(t.purchases, t.products, t.stores, t.shoppers)
+
+
+def likely_buyers(spark, source_dir, as_of=dt.date(2024, 12, 1), days=30):
+    t = tables(spark, source_dir)
+    return planning.likely_buyers(t.purchases, t.products, t.stores, t.shoppers, as_of, days)
+
+
 # --------------------------------------------------------- star analytics
 def sales_summary_star(spark, source_dir, start=None, end=None, product_id=None, location_id=None):
     return analytics.sales_summary_star(star_for(spark, source_dir), start, end, product_id, location_id)
