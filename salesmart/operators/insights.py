@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.config import ensure_checkpoint_dir
 from salesmart.functions.numeric import exact_mean
 from salesmart.functions.reference_sql import FACT_ROWS
 from salesmart.operators.star import Star
@@ -41,8 +42,10 @@ def product_affinity(star: Star) -> DataFrame:
 
     A basket holds each product once, so it is no larger than the catalogue,
     and one pass counts pairs, single products (a pair with itself) and baskets
-    (the first product of each). Counts are summed before they are shuffled.
+    (the first product of each). Counts are summed before they are shuffled, and
+    stored, as their sum is the number of baskets.
     """
+    ensure_checkpoint_dir(star.fact.sparkSession)
     baskets = star.fact.filter("customer_key IS NOT NULL").groupBy("customer_key", "date_key").agg(
         F.array_sort(F.collect_set("product_key")).alias("products"))
     counts = (
@@ -50,15 +53,16 @@ def product_affinity(star: Star) -> DataFrame:
         .select("place", "a", F.explode(F.slice("products", F.col("place") + 1, F.size("products"))).alias("b"))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if((F.col("place") == 0) & (F.col("a") == F.col("b"))).alias("firsts"))
-        .withColumn("baskets", F.sum("firsts").over(Window.partitionBy()))
+        .checkpoint()
     )
+    total = counts.agg(F.sum("firsts")).first()[0] or 0
     ids = star.dim_product.select("product_key", F.col("product_id_nk").alias("id"))
     single = counts.filter("a = b").select(F.col("a").alias("product_key"), F.col("n").alias("alone")).join(ids, "product_key")
     side = lambda key: single.select(*[F.col(c).alias(f"{key}_{c}") for c in ("product_key", "alone", "id")])
     pairs = counts.filter("a <> b").join(side("a"), F.col("a") == F.col("a_product_key")).join(
         side("b"), F.col("b") == F.col("b_product_key"))
     ordered = F.col("a_id") < F.col("b_id")
-    lift = F.col("n").cast("double") * F.col("baskets") / (F.col("a_alone").cast("double") * F.col("b_alone"))
+    lift = F.col("n").cast("double") * total / (F.col("a_alone").cast("double") * F.col("b_alone"))
     return pairs.select(
         F.least("a_id", "b_id").alias("product_a"), F.greatest("a_id", "b_id").alias("product_b"),
         F.col("n").alias("baskets_together"),

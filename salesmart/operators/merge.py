@@ -72,11 +72,9 @@ def upsert_customers_scd1(geo_customers: DataFrame, changes: DataFrame, load_tim
     load = wall_clock(load_time)
     winners = latest_changes(changes).select(
         "cust_id", *[F.col(a).alias(f"_new_{a}") for a in ATTRIBUTES], F.lit(True).alias("_changed"))
-    joined = geo_customers.join(winners, "cust_id", "full_outer")
     old_values = F.struct(*[F.col(a) for a in ATTRIBUTES])
     new_values = F.struct(*[F.col(f"_new_{a}").alias(a) for a in ATTRIBUTES])
-    known = joined.filter(F.col("customer_key").isNotNull())
-    updated = known.select(
+    updated = geo_customers.join(winners, "cust_id", "left").select(
         "customer_key", "cust_id",
         *[F.when(F.col("_changed"), F.col(f"_new_{a}")).otherwise(F.col(a)).alias(a) for a in ATTRIBUTES],
         "created_at",
@@ -84,8 +82,7 @@ def upsert_customers_scd1(geo_customers: DataFrame, changes: DataFrame, load_tim
         .otherwise(F.col("updated_at")).alias("updated_at"),
     )
     max_key = geo_customers.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("m")).first()["m"]
-    fresh = joined.filter(F.col("customer_key").isNull()).select(
-        "cust_id", *[F.col(f"_new_{a}").alias(a) for a in ATTRIBUTES])
+    fresh = latest_changes(changes.join(geo_customers.select("cust_id"), "cust_id", "left_anti"))
     inserted = assign_surrogate_keys(fresh, "cust_id", "customer_key", offset=int(max_key)).select(
         "customer_key", "cust_id", *ATTRIBUTES, load.alias("created_at"), load.alias("updated_at"))
     out = updated.unionByName(inserted)

@@ -295,10 +295,10 @@ def run_etl(spark, source_dir, load_time=DEFAULT_LOAD_TIME, warehouse: Warehouse
     return report
 
 
-def ensure_mart(spark, source_dir, force=False, warehouse: Warehouse | None = None):
+def ensure_mart(spark, source_dir, force=False, load_time=DEFAULT_LOAD_TIME, warehouse: Warehouse | None = None):
     t = tables(spark, source_dir)
     wh = warehouse or fresh_warehouse(spark, "ensure")
-    return pipeline.ensure_mart(wh, t.shoppers, t.products, t.stores, t.purchases, force)
+    return pipeline.ensure_mart(wh, t.shoppers, t.products, t.stores, t.purchases, force, load_time)
 
 
 # --------------------------------------------------------------- quality

@@ -147,12 +147,13 @@ ENSURE_SCHEMA = StructType([
 
 
 def ensure_mart(warehouse: Warehouse, shoppers, products, stores, purchases,
-                force: bool = False) -> DataFrame:
+                force: bool = False, load_time: dt.datetime | None = None) -> DataFrame:
     """Make the star ready for queries. With no sales nothing is built (only
     missing mart tables are created, empty) and the star is not ready. The
     mart is rebuilt when a mart table is missing, when ``force`` is
     set, or when the fact's row count differs from the sales row count;
-    otherwise it is left untouched. Returns one status row."""
+    otherwise it is left untouched. ``load_time`` is kept with a rebuilt mart in the
+    warehouse's commit log. Returns one status row."""
     spark = warehouse.spark
     sales_rows = purchases.count()
     complete = warehouse.has("mart", MART_ORDER)
@@ -164,7 +165,7 @@ def ensure_mart(warehouse: Warehouse, shoppers, products, stores, purchases,
     rebuilt = False
     fact_rows = Star.from_warehouse(warehouse).fact.count() if complete else None
     if force or not complete or fact_rows != sales_rows:
-        counts = warehouse.publish("mart", mart_tables(shoppers, products, stores, purchases))
+        counts = warehouse.publish("mart", mart_tables(shoppers, products, stores, purchases), load_time=load_time)
         fact_rows, rebuilt = counts["fact_sales_dw"], True
     return spark.createDataFrame([(True, rebuilt, sales_rows, fact_rows)], ENSURE_SCHEMA)
 

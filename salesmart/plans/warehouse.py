@@ -36,6 +36,7 @@ LOG_SCHEMA = StructType(
         StructField("fingerprint", StringType(), True),
         StructField("row_counts", MapType(StringType(), LongType()), True),
         StructField("month_versions", MapType(IntegerType(), StringType()), True),
+        StructField("load_time", TimestampNTZType(), True),
     ]
 )
 
@@ -57,8 +58,10 @@ class Warehouse:
         tables: dict,
         fingerprint: str | None = None,
         kept_months: dict[int, str] | None = None,
+        load_time: dt.datetime | None = None,
     ) -> dict[str, int]:
-        """Write all ``tables`` as a new version of ``layer`` and commit it.
+        """Write all ``tables`` as a new version of ``layer`` and commit it. The commit
+        log keeps ``load_time``, the time that the load stands for.
 
         ``kept_months`` names months of the partitioned tables that are not among
         the written rows, with the version that holds them.
@@ -94,12 +97,12 @@ class Warehouse:
             months = kept_months | dict.fromkeys(new, version)
             for name in partitioned:
                 counts[name] = self._from_months(layer, name, months).count()
-        self._commit(layer, version, fingerprint, {n: counts[n] for n in tables}, months)
+        self._commit(layer, version, fingerprint, {n: counts[n] for n in tables}, months, load_time)
         return {n: counts[n] for n in tables}
 
     def _commit(self, layer: str, version: str, fingerprint: str | None, counts: dict[str, int],
-                months: dict[int, str] | None) -> None:
-        row = (layer, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fingerprint, counts, months)
+                months: dict[int, str] | None, load_time: dt.datetime | None) -> None:
+        row = (layer, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fingerprint, counts, months, load_time)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ----------------------------------------------------------------- reading

@@ -7,10 +7,15 @@ rewrites exactly the same partitions, so nothing is lost or loaded twice.
 Repeated sales are recognised against what earlier batches wrote, reading
 only the months the new batch touches (a copy of a sale has the same sale
 time, hence the same month partition).
+
+Batches leave many small files. ``compaction.merge_months`` merges them and lists what
+it merged; readers go by that list (``live_parts``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +49,39 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def merges_path(path: str) -> str:
+    """The list of merges of the table at ``path``: one row per merge and month."""
+    return f"{path}_merges"
+
+
+def merged_path(path: str, merge: int) -> str:
+    return f"{path}_merged/{merge}"
+
+
+def live_parts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files in force of a table written in batches, as one DataFrame per place: for
+    each month those of its latest merge, and the batches which that did not hold."""
+    merges = read_if_exists(spark, merges_path(path))
+    # At most one row per month of the calendar.
+    latest = [] if merges is None else merges.groupBy(schemas.FACT_PARTITION).agg(
+        F.max_by(F.struct("merge", "batches"), "merge").alias("m")).select(schemas.FACT_PARTITION, "m.*").collect()
+    batches = read_if_exists(spark, path)
+    if batches is None:
+        return []
+    month = F.col(schemas.FACT_PARTITION)
+    held: dict[int, list[int]] = {}
+    for row in latest:
+        batches = batches.filter(~((month == row[0]) & F.col(BATCH).isin(row["batches"])))
+        held.setdefault(row["merge"], []).append(row[0])
+    return [batches, *(spark.read.parquet(merged_path(path, m)).filter(month.isin(months)) for m, months in held.items())]
+
+
+def live_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table written in batches, or None before the first."""
+    parts = live_parts(spark, path)
+    return reduce(DataFrame.unionByName, [p.select(parts[0].columns) for p in parts]) if parts else None
+
+
 class BatchExtent:
     """Where a micro-batch's sales lie: its month partitions and sale-id range.
     One small aggregate; the month list is bounded by the calendar."""
@@ -67,7 +105,7 @@ def earlier_rows(spark: SparkSession, path: str, extent: BatchExtent, batch_id:
     filter; files are written sorted by sale id). A copy of a sale has the
     same id and month, so it is always within both.
     """
-    existing = read_if_exists(spark, path)
+    existing = live_rows(spark, path)
     if existing is None or not extent.months:
         return None
     return existing.filter(

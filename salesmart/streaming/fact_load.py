@@ -18,7 +18,7 @@ from salesmart.functions import dates
 from salesmart.functions.joins import left_join_nullable_key
 from salesmart.operators import mart
 from salesmart.operators.keys import assign_surrogate_keys
-from salesmart.streaming.common import BATCH, BatchExtent, earlier_rows, read_if_exists, write_batch_partitions
+from salesmart.streaming.common import BATCH, BatchExtent, earlier_rows, live_rows, read_if_exists, write_batch_partitions
 
 KEY_BITS = 40
 
@@ -85,7 +85,7 @@ def start_fact_load(stream: DataFrame, target: str, checkpoint: str, dim_custome
 
 def loaded_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact as loaded so far, with its declared columns."""
-    df = read_if_exists(spark, fact_path(target))
+    df = live_rows(spark, fact_path(target))
     if df is None:
         return spark.createDataFrame([], schemas.FACT_SALES)
     return df.select(*[f.name for f in schemas.FACT_SALES.fields])
@@ -120,7 +120,7 @@ def loaded_star(spark: SparkSession, target: str, dim_customer: DataFrame, dim_p
     """The star as loaded by the stream, ready for the star queries."""
     from salesmart.operators.star import Star
 
-    fact = read_if_exists(spark, fact_path(target))
+    fact = live_rows(spark, fact_path(target))
     if fact is None:
         raise LookupError(f"nothing loaded under {target}")
     return Star(fact=fact.drop(BATCH), dim_date=loaded_dim_date(spark, target), dim_customer=dim_customer,

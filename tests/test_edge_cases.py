@@ -129,7 +129,9 @@ def test_ensure_mart_without_sales_creates_empty_tables(spark, t):
     assert (row.ready, row.rebuilt, row.sales_rows, row.fact_rows) == (False, False, 0, 0)
     row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"]).first()
     assert (row.ready, row.rebuilt, row.sales_rows, row.fact_rows) == (True, True, 10, 7)
-    row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"]).first()
+    at = dt.datetime(2025, 2, 1)
+    row = ensure_mart(wh, t["shoppers"], t["products"], t["stores"], t["purchases"], load_time=at).first()
+    assert wh.current("mart")["load_time"] == at
     assert row.rebuilt  # 7 fact rows never equal 10 purchases rows
 
 
