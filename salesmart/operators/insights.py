@@ -76,9 +76,11 @@ def sales_cube(star: Star, countries: DataFrame) -> DataFrame:
     to month). A store's country that ``countries`` does not name is in the
     region 'Unknown'.
 
-    Sales are summed per store, month and customer before they are spread over
-    the levels. Each level then has one row per customer, which makes the exact
-    count of buyers a plain count.
+    Sales, units and revenue are summed per store and month, then per level. Buyers
+    do not add up, so each customer's visits (the months in which they bought at a
+    store) are gathered, which are never more than stores x months, and turned into
+    the groups of every level that the customer belongs to, each once. Only counts
+    per group leave the tasks that do so.
     """
     regions = countries.groupBy(F.col("country_name").alias("country")).agg(
         F.min_by(F.struct("country_region", "country_subregion"), "country_id").alias("place"))
@@ -86,13 +88,14 @@ def sales_cube(star: Star, countries: DataFrame) -> DataFrame:
         "location_key", "country", "city",
         *[F.when(F.col("place").isNull(), "Unknown").otherwise(F.col(f"place.country_{c}")).alias(c)
           for c in ("region", "subregion")])
+    # A place of any level is known by the smallest key among its stores.
+    places = [f"{c}_key" for c in GEO_LEVELS]
+    stores = stores.withColumns({
+        name: F.min("location_key").over(Window.partitionBy(*GEO_LEVELS[:n])) for n, name in enumerate(places, 1)})
     day = F.col("sale_timestamp")
-    monthly = star.fact.groupBy(
-        "location_key", "customer_key", F.year(day).alias("year_number"), F.quarter(day).alias("quarter_number"),
-        F.month(day).alias("month_number"),
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("amount"))
-    sets = [[*GEO_LEVELS[:g], *TIME_LEVELS[:t], "customer_key"]
-            for g in range(len(GEO_LEVELS) + 1) for t in range(len(TIME_LEVELS) + 1)]
+    sales = star.fact.select(
+        "location_key", "customer_key", "quantity", "total_amount", F.year(day).alias("year_number"),
+        F.quarter(day).alias("quarter_number"), F.month(day).alias("month_number"))
 
     def level(names: list[str], columns: list[str]):
         found = F.lit("total")
@@ -100,14 +103,37 @@ def sales_cube(star: Star, countries: DataFrame) -> DataFrame:
             found = F.when(F.grouping(column) == 0, name).otherwise(found)
         return found
 
-    per_customer = monthly.join(stores, "location_key").groupingSets(
-        [[F.col(c) for c in s] for s in sets], *GEO_LEVELS, *TIME_LEVELS, "customer_key"
-    ).agg(
+    sets = [[*GEO_LEVELS[:g], *TIME_LEVELS[:t]] for g in range(len(GEO_LEVELS) + 1) for t in range(len(TIME_LEVELS) + 1)]
+    sums = sales.groupBy("location_key", *TIME_LEVELS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("amount"),
+    ).join(stores, "location_key").groupingSets([[F.col(c) for c in s] for s in sets], *GEO_LEVELS, *TIME_LEVELS).agg(
         level(GEO_LEVELS, GEO_LEVELS).alias("geo_level"), level(["year", "quarter", "month"], TIME_LEVELS).alias("time_level"),
-        F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
-    return per_customer.groupBy("geo_level", *GEO_LEVELS, "time_level", *TIME_LEVELS).agg(
         F.sum("n").alias("transactions"), F.sum("units").cast("bigint").alias("units_sold"),
-        F.sum("amount").cast("decimal(22,2)").alias("revenue"), F.count("customer_key").alias("buyers"))
+        F.sum("amount").cast("decimal(22,2)").alias("revenue"), *[F.min(p).alias(p) for p in places])
+
+    # A group is known by one number, made of its place and its period. ``row`` looks up a column by name.
+    def place(row, depth: int):
+        return row(places[depth - 1]) * 5 + depth if depth else F.lit(0).cast("long")
+
+    def period(row, depth: int):
+        year = row("year_number") * 1000
+        return [F.lit(0), year, year + row("quarter_number") * 100, year + row("month_number")][depth]
+
+    def groups(geo: int, time: int):
+        return F.array_distinct(F.transform(
+            "visits", lambda visit: place(visit.getField, geo) * 100_000_000 + period(visit.getField, time)))
+
+    visits = sales.filter("customer_key IS NOT NULL").join(stores, "location_key").groupBy("customer_key").agg(
+        F.collect_set(F.struct(*places, *TIME_LEVELS)).alias("visits"))
+    per_customer = F.flatten(F.array(*[
+        groups(g, t) for g in range(len(GEO_LEVELS) + 1) for t in range(len(TIME_LEVELS) + 1)]))
+    buyers = visits.select(F.explode(per_customer).alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("buyers"))
+
+    own_place = F.coalesce(*[F.when(F.col("geo_level") == c, place(F.col, g)) for g, c in enumerate(GEO_LEVELS, 1)], place(F.col, 0))
+    own_period = F.coalesce(*[period(F.col, t) for t in (3, 2, 1, 0)])
+    return sums.withColumn("group", own_place * 100_000_000 + own_period).join(buyers, "group", "left").select(
+        "geo_level", *GEO_LEVELS, "time_level", *TIME_LEVELS, "transactions", "units_sold", "revenue",
+        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
 
 
 def period_change(star: Star, as_of: dt.date = dt.date(2024, 12, 31), days: int = 30) -> DataFrame:

@@ -29,6 +29,13 @@ def test_matches_reference_sql(spark, scale, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, folder), sql, folder)
 
 
+def test_cube_does_not_repeat_customers_for_every_level(spark):
+    folder = data_dir("sf0.01")
+    plan = jobs.sales_cube(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand " in line]
+    assert repeated and not any("customer_key" in line for line in repeated)
+
+
 def test_stale_sales_by_hand(spark):
     t = tables(spark)
     columns = ["sale_id", *monitoring.COMPARED]
