@@ -21,20 +21,27 @@ from salesmart.config import ensure_checkpoint_dir
 _PART = "_sk_range"
 _ROW = "_sk_row"
 _BEFORE = "_sk_before"
+_COPY = "_sk_copy"
 
 
-def number_rows(df: DataFrame, order: str, out: str, offset: int = 0, ranges: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: str, out: str, offset: int = 0, ranges: int | None = None,
+                distinct: bool = False) -> DataFrame:
     """Every row of ``df`` with ``out`` = ``offset`` + its 1-based position in
-    ascending ``order``; rows that are equal in it get successive numbers.
+    ascending ``order``; rows that are equal in it get successive numbers or, where
+    they count as copies (``distinct``), only one of them is kept.
 
     The rows are checkpointed to the session's checkpoint folder by the call.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(n, order)
+    if distinct:
+        # Copies lie in the same range, so they are found where the range is sorted anyway.
+        copy = F.row_number().over(Window.partitionBy(order).orderBy(order))
+        ranged = ranged.withColumn(_COPY, copy).filter(F.col(_COPY) == 1).drop(_COPY)
     ranged = (
-        df.repartitionByRange(n, order)
-        .sortWithinPartitions(order)
+        ranged.sortWithinPartitions(order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -61,10 +68,10 @@ def assign_surrogate_keys(
     """One row per distinct ``key`` (the first copy of repeated rows) with
     ``out`` = ``offset`` + its 1-based position in ascending ``key`` order.
 
-    NULL keys are dropped: a NULL has no place in the order. Copies of a key
-    are removed before the range shuffle, most of them on the map side.
+    NULL keys are dropped: a NULL has no place in the order. Rows are shuffled
+    once, with their copies; where a key has very many, remove them before.
     """
-    return number_rows(df.filter(F.col(key).isNotNull()).dropDuplicates([key]), key, out, offset, ranges)
+    return number_rows(df.filter(F.col(key).isNotNull()), key, out, offset, ranges, distinct=True)
 
 
 def extend_surrogate_keys(

@@ -46,3 +46,17 @@ def test_composite_keys_with_nulls_are_dense(spark):
     rows = rows.withColumn("o", F.struct("c", "s"))
     keys = {tuple(r[0]): r[1] for r in assign_surrogate_keys(rows, "o", "k").select("o", "k").collect()}
     assert sorted(keys.values()) == list(range(1, len(keys) + 1))
+
+
+def test_rows_are_shuffled_once(spark, monkeypatch):
+    plans, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    rows = spark.range(0, 90).select((F.col("id") % 30).alias("k"), F.lit("wide").alias("text"))
+    keyed = assign_surrogate_keys(rows, "k", "sk").collect()
+    assert sorted((r.k, r.sk) for r in keyed) == [(k, k + 1) for k in range(30)]
+    assert [p.count("Exchange ") for p in plans] == [1]
