@@ -146,11 +146,9 @@ def fact_sales(
     its size asks for, instead of one from every task.
     """
     customers = dim_customer.select(F.col("customer_id_nk").alias("customer_id"), "customer_key")
-    with_customer = left_join_nullable_key(
-        loadable_sales(purchases, dim_product, dim_location), customers, "customer_id"
-    )
-    keyed = assign_surrogate_keys(with_customer, "sale_id", "sales_key")
-    return clustered(_conform(keyed.withColumns({
+    keyed = assign_surrogate_keys(loadable_sales(purchases, dim_product, dim_location), "sale_id", "sales_key")
+    with_customer = left_join_nullable_key(keyed, customers, "customer_id")
+    return clustered(_conform(with_customer.withColumns({
         "sale_id_nk": F.col("sale_id"), "date_key": dates.date_key(F.col("sale_timestamp"))}), schemas.FACT_SALES))
 
 
