@@ -8,7 +8,7 @@ joined row by row and written again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -45,12 +45,20 @@ def _state(columns: list[str]) -> list:
     return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("hashes")]
 
 
-def current_sales(purchases: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """The fact rows that the sources support now, without ``sales_key``."""
+def current_sales(purchases: DataFrame, given: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                  dim_location: DataFrame) -> DataFrame:
+    """The fact rows that the sources support now. ``given`` holds the keys that sales
+    ever got (``sale_id_nk``, ``sales_key``); a new sale has none yet.
+
+    Copies are removed and keys looked up in the same shuffle by sale.
+    """
     customers = dim_customer.select(F.col("customer_id_nk").alias("customer_id"), "customer_key")
-    sales = mart.loadable_sales(purchases, dim_product, dim_location).dropDuplicates(["sale_id"])
-    return left_join_nullable_key(sales, customers, "customer_id").select(
-        F.col("sale_id").alias("sale_id_nk"), dates.date_key(F.col("sale_timestamp")).alias("date_key"),
+    copy = F.row_number().over(Window.partitionBy("sale_id").orderBy("sale_id"))
+    sales = mart.loadable_sales(purchases, dim_product, dim_location).repartition("sale_id").withColumn(
+        "_copy", copy).filter("_copy = 1").drop("_copy")
+    keyed = sales.join(given.select(F.col("sale_id_nk").alias("sale_id"), "sales_key"), "sale_id", "left")
+    return left_join_nullable_key(keyed, customers, "customer_id").select(
+        "sales_key", F.col("sale_id").alias("sale_id_nk"), dates.date_key(F.col("sale_timestamp")).alias("date_key"),
         *MEASURES[2:], dates.month_key(F.col("sale_timestamp")).alias(MONTH))
 
 
@@ -64,14 +72,13 @@ def changed_months(stored: DataFrame, current: DataFrame) -> list[int]:
 
 
 def keyed_sales(stored: DataFrame, current: DataFrame, retired: DataFrame, highest: int) -> tuple[DataFrame, DataFrame]:
-    """The current sales of some months with their keys, and the keys now without a
+    """The current sales of some months, all with a key, and the keys now without a
     sale. ``stored`` holds the fact rows of the same months, ``retired`` the keys of
-    sales removed before; a sale that comes back gets its own again. New sales go on
+    sales removed before; a sale that comes back has its own again. New sales go on
     after ``highest`` in the order of their numbers."""
     given = stored.select("sale_id_nk", "sales_key").unionByName(retired)
-    joined = current.join(given, "sale_id_nk", "left")
-    new = assign_surrogate_keys(joined.filter("sales_key IS NULL").drop("sales_key"), "sale_id_nk", "sales_key", offset=highest)
-    fact = joined.filter("sales_key IS NOT NULL").unionByName(new).select(*schemas.FACT_SALES.fieldNames())
+    new = assign_surrogate_keys(current.filter("sales_key IS NULL").drop("sales_key"), "sale_id_nk", "sales_key", offset=highest)
+    fact = current.filter("sales_key IS NOT NULL").unionByName(new).select(*schemas.FACT_SALES.fieldNames())
     return mart.clustered(fact), given.join(current.select("sale_id_nk"), "sale_id_nk", "left_anti")
 
 
@@ -83,7 +90,7 @@ def adopted_star(sales: DataFrame, products: DataFrame, stores: DataFrame) -> di
     whose product or store is not in the catalogue stays, without that key.
     """
     buyers = assign_surrogate_keys(
-        sales.select(F.col("customer_id").alias("customer_id_nk")), "customer_id_nk", "customer_key")
+        sales.select(F.col("customer_id").alias("customer_id_nk")).distinct(), "customer_id_nk", "customer_key")
     unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DIM_CUSTOMER.fields[2:]]
 
     def fact(written: dict[str, DataFrame]) -> DataFrame:

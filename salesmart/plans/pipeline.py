@@ -110,9 +110,11 @@ def refresh_mart(warehouse: Warehouse, shoppers, products, stores, purchases) ->
     dims = {name: refresh.refreshed_dimension(*args).checkpoint() for name, args in members.items()}
     # Members that left the sources keep their keys, but sales no longer refer to them.
     known = [dims[name].join(current.select(natural), natural, "left_semi") for name, (_, current, natural, _) in members.items()]
+    retired = (warehouse.table("mart", "retired_sales", commit=commit) if "retired_sales" in commit["row_counts"]
+               else spark.createDataFrame([], stored_schema("retired_sales")))
+    given = star.fact.select("sale_id_nk", "sales_key").unionByName(retired.select("sale_id_nk", "sales_key"))
     path = scratch_path(spark, "current-sales")
-    # Gathered by month, so that not every task writes a file for each.
-    refresh.current_sales(purchases, *known).hint("rebalance", F.col(refresh.MONTH)).write.partitionBy(refresh.MONTH).parquet(path)
+    refresh.current_sales(purchases, given, *known).write.parquet(path)
     current = spark.read.parquet(path)
 
     months = refresh.changed_months(star.fact, current)
@@ -121,9 +123,7 @@ def refresh_mart(warehouse: Warehouse, shoppers, products, stores, purchases) ->
     if not months and not any(refresh.differs(stored[name], dims[name]) for name in dims):
         return None
 
-    retired = (warehouse.table("mart", "retired_sales", commit=commit) if "retired_sales" in commit["row_counts"]
-               else spark.createDataFrame([], stored_schema("retired_sales")))
-    highest = star.fact.select("sales_key").unionByName(retired.select("sales_key")).agg(F.max("sales_key")).first()[0] or 0
+    highest = given.agg(F.max("sales_key")).first()[0] or 0
     changed = F.col(refresh.MONTH).isin(months)
     fact, without_sale = refresh.keyed_sales(star.fact.filter(changed), current.filter(changed), retired, highest)
     held = commit["month_versions"]

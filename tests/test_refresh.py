@@ -5,8 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import analytics
-from salesmart.operators.refresh import REFRESHED_FACT_SQL
+from salesmart.operators import analytics, mart
+from salesmart.operators.refresh import REFRESHED_FACT_SQL, current_sales
 from salesmart.operators.star import Star
 from salesmart.plans import jobs, pipeline
 from salesmart.plans.warehouse import Warehouse
@@ -69,6 +69,15 @@ def test_only_changed_months_are_written_and_keys_stay(spark):
     assert now[1] == (1, None, 1)  # its buyer is no longer registered
 
 
+def test_current_sales_hold_the_keys_given_out(spark):
+    t = fixtures.tables(spark, [*fixtures.SALES, fixtures.SALES[0]])
+    given = spark.createDataFrame([(1, 41), (3, 43), (99, 44)], "sale_id_nk long, sales_key long")
+    dims = (mart.dim_customer(t["shoppers"]), mart.dim_product(t["products"]), mart.dim_location(t["stores"]))
+    rows = current_sales(t["purchases"], given, *dims).select("sale_id_nk", "sales_key").collect()
+    assert sorted(tuple(r) for r in rows if r.sales_key) == [(1, 41), (3, 43)]
+    assert len(rows) == len({r.sale_id_nk for r in rows}) == mart.fact_sales(t["purchases"], *dims).count()
+
+
 def test_reports_on_a_refreshed_star_equal_those_on_a_new_one(spark):
     folder, wh = data_dir("sf0.001"), fresh(spark)
     jobs.refresh_mart(spark, folder, warehouse=wh)
