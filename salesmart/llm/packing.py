@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import ensure_checkpoint_dir
-from salesmart.llm.tokens import word_ids
+from salesmart.llm.tokens import text_slices, word_ids
 
 GROUP_PIECES = 10_000
 
@@ -58,16 +58,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = 2048) -> DataFra
         ids = word_ids(tokenizer)
         for batch in batches:
             owners, pieces, starts, lengths, sums = [], [], [], [], []
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                texts = ids.documents(part.column("text").to_pylist())
-                for doc_id, coded in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                    for piece, at in enumerate(range(0, len(coded), 4 * tokens)):
-                        held = coded[at:at + 4 * tokens]
+            for part in text_slices(batch):
+                sizes, coded = ids.documents(part.column("text"))
+                ends = np.cumsum(sizes)
+                bounds = zip(part.column("doc_id").to_pylist(), (ends - sizes).tolist(), ends.tolist(), strict=True)
+                for doc_id, first, last in bounds:
+                    for piece, at in enumerate(range(first, last, tokens)):
+                        held = coded[at:min(at + tokens, last)]
                         owners.append(doc_id)
                         pieces.append(piece)
-                        starts.append(at // 4)
-                        lengths.append(len(held) // 4)
+                        starts.append(at - first)
+                        lengths.append(len(held))
                         sums.append(zlib.crc32(held))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(owners, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),

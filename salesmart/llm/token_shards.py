@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import scratch_path
-from salesmart.llm.tokens import word_ids
+from salesmart.llm.tokens import text_slices, word_ids
 
 ROUNDS = 6
 ID_BYTES = 2
@@ -86,17 +86,19 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, layout: Layou
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, task, place = word_ids(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                coded = [np.frombuffer(x, "<u4") for x in ids.documents(part.column("text").to_pylist())]
-                if max(int(x.max()) for x in coded) >= 1 << 8 * ID_BYTES:
+            for part in text_slices(batch):
+                lengths, coded = ids.documents(part.column("text"))
+                if int(coded.max()) >= 1 << 8 * ID_BYTES:
                     raise ValueError("the tokenizer has ids that do not fit into 16 bits")
-                lengths = np.array([len(x) for x in coded], np.int64)
-                places = place + np.cumsum(lengths) - lengths
-                place += int(lengths.sum())
+                ends = np.cumsum(lengths)
+                bounds = pa.array(ID_BYTES * np.concatenate([[0], ends])).cast(pa.int32())
+                held = pa.Array.from_buffers(
+                    pa.binary(), len(part), [None, bounds.buffers()[1], pa.py_buffer(coded.astype("<u2"))])
+                places = place + ends - lengths
+                place += int(ends[-1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.full(len(part), task, np.int64)), pa.array(places),
-                     pa.array(lengths), pa.array([x.astype("<u2").tobytes() for x in coded], pa.binary())],
+                     pa.array(lengths), held],
                     ["doc_id", "task", "place", "length", "ids"])
 
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
